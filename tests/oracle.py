@@ -28,7 +28,7 @@ def _canon(v):
     if isinstance(v, float):
         if math.isnan(v):
             return None
-        return ("f", round(v, 6))
+        return ("f", v)
     if isinstance(v, decimal.Decimal):
         return ("d", v.normalize() if v == v else None)
     if isinstance(v, dt.datetime):
@@ -46,8 +46,28 @@ def _canon(v):
     return v
 
 
+def _sort_key(v):
+    if isinstance(v, tuple) and len(v) == 2 and v[0] == "f":
+        return ("f", round(v[1], 2))
+    if isinstance(v, tuple):
+        return tuple(_sort_key(x) for x in v)
+    return v
+
+
 def canon_rows(rows) -> list:
-    return sorted((tuple(_canon(x) for x in r) for r in rows), key=repr)
+    return sorted((tuple(_canon(x) for x in r) for r in rows), key=lambda r: repr(_sort_key(r)))
+
+
+def _close(a, b) -> bool:
+    if isinstance(a, tuple) and isinstance(b, tuple) and len(a) == len(b):
+        if len(a) == 2 and a[0] == "f" and b[0] == "f":
+            return math.isclose(a[1], b[1], rel_tol=1e-9, abs_tol=1e-9)
+        return all(_close(x, y) for x, y in zip(a, b))
+    return a == b
+
+
+def rows_match(got: list, want: list) -> bool:
+    return len(got) == len(want) and all(_close(g, w) for g, w in zip(got, want))
 
 
 def spark_rows(df) -> list:
@@ -72,7 +92,7 @@ def assert_same(df, sql: str, tables_dir: str, columns: list[str] | None = None)
     assert df.columns == duck_cols, (df.columns, duck_cols)
     got = canon_rows(spark_rows(df))
     want = canon_rows(expected)
-    if got != want:
+    if not rows_match(got, want):
         gs, ws = set(got), set(want)
         extra = [r for r in got if r not in ws][:5]
         missing = [r for r in want if r not in gs][:5]
