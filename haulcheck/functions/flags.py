@@ -55,3 +55,10 @@ def invalid_flag_values(df: DataFrame, key_columns: list[str],
         for c in flag_columns])
     return (df.select(*key_columns, F.inline(cells))
             .where(~flag_is_valid(F.col("raw_value"))))
+
+
+def quarantine_rows(df: DataFrame, flag_columns: list[str]) -> DataFrame:
+    """Rows with at least one invalid flag, raw, plus ``invalid_columns`` naming the faults."""
+    faults = F.filter(F.array(*[F.when(~flag_is_valid(F.col(c)), F.lit(c)) for c in flag_columns]),
+                      lambda x: x.isNotNull())
+    return df.withColumn("invalid_columns", faults).where(F.size("invalid_columns") > 0)
