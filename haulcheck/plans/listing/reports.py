@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from haulcheck.functions import text
 from haulcheck.session import read_table
+from haulcheck.sources.listing import list_files
 
 SMALL_FILE_BYTES = 134_217_728  # 128 MiB
 
@@ -54,3 +55,11 @@ def incomplete_lake_writes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lake folders with data files but no success marker."""
     return lake_folder_stats(spark, tables_dir).where(~F.col("has_success")).select(
         "folder", "files", "bytes")
+
+
+def lake_file_listing(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The Parquet files under a folder with name, stem and size, from metadata only."""
+    files = list_files(spark, tables_dir, "*.parquet")
+    name = text.base_name(F.col("object_key"))
+    return files.select("object_key", name.alias("file_name"), text.stem(name).alias("stem"),
+                        "size", "last_modified")

@@ -54,6 +54,14 @@ def ingest_table_to_lake(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_sink(spark, sink)
 
 
+def webhook_run_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ingest the payments table and return its run records in the webhook shape."""
+    src = SourceSpec(kind="databricks", relation=register_source(spark, tables_dir))
+    root, audit_path = _run_paths(spark)
+    ingest.ingest(spark, src, _lake_sink(root), audit_path, run_id="webhook_run_payloads")
+    return audit.webhook_payload(audit.read_audit(spark, audit_path))
+
+
 def ingest_query_to_lake(spark: SparkSession, tables_dir: str,
                          since: str = QUERY_SINCE) -> DataFrame:
     """Land the result of a query evaluated by the source (payments since a time)."""
