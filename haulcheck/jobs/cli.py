@@ -79,7 +79,7 @@ def parser() -> argparse.ArgumentParser:
                  "targetSourceType", "targetDbTable", "targetDatabase", "targetWriteMode",
                  "targetHost", "targetUrl", "targetUserName", "targetRoot",
                  "targetSchemaCheckEnabled", "targetTableLock", "targetEncrypt",
-                 "etlSqlQuery", "inputSpark", "performETL", "src", "tgt"):
+                 "etlSqlQuery", "inputSpark", "performETL", "src", "tgt", "ansi"):
         p.add_argument(f"--{name}")
     for name in ("inputNumPartitions", "inputFetchSize", "inputLowerBound", "inputUpperBound"):
         p.add_argument(f"--{name}", type=int)
@@ -96,10 +96,11 @@ def main(argv: list[str] | None = None) -> int:
     from pyspark.sql import SparkSession
 
     from haulcheck.jobs.ingest import ingest
-    from haulcheck.jobs.sql import compare_sql, etl_sql, sql_result_to_sink
+    from haulcheck.jobs.sql import run_sql_job
 
     a = parser().parse_args(argv)
     sink = sink_from_args(a)
+    ansi = None if a.ansi is None else text_bool(a.ansi)
     spark = SparkSession.builder.appName(f"haulcheck-{a.job}").getOrCreate()
     run_id = a.submission_id
     if a.job == "ingest":
@@ -107,10 +108,10 @@ def main(argv: list[str] | None = None) -> int:
     elif a.job == "compare" and text_bool(a.inputSpark, True):
         if not (a.src and a.tgt and a.lakeRoot):
             raise ValueError("compare needs --src, --tgt and --lakeRoot")
-        result = compare_sql(spark, a.lakeRoot, a.etlSqlQuery, a.src, a.tgt)
-        sql_result_to_sink(result, sink, a.auditPath, run_id or "compare")
+        run_sql_job(spark, a.etlSqlQuery, sink, a.auditPath, run_id or "compare",
+                    lake_pair=(a.lakeRoot, a.src, a.tgt), ansi=ansi)
     else:
-        sql_result_to_sink(etl_sql(spark, a.etlSqlQuery), sink, a.auditPath, run_id or "etl")
+        run_sql_job(spark, a.etlSqlQuery, sink, a.auditPath, run_id or "etl", ansi=ansi)
     return 0
 
 

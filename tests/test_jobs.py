@@ -122,3 +122,26 @@ def test_same_table_on_both_sides(spark, run_dir):
                       "same.t", "same.t").first()
     assert row.n == 4
     assert os.path.isdir(f"{run_dir}/same/t")
+
+
+def test_legacy_dialect_holds_for_the_job(spark, run_dir):
+    from haulcheck.jobs.sql import run_sql_job
+    before = spark.conf.get("spark.sql.ansi.enabled")
+    sink = SinkSpec(kind="lake", root=run_dir, database="db", table="casts")
+    run_sql_job(spark, "SELECT CAST('x' AS INT) AS bad, 1 / 0 AS div", sink, f"{run_dir}/audit",
+                "legacy", ansi=False)
+    row = read_sink(spark, sink).first()
+    assert row.bad is None and row.div is None
+    assert spark.conf.get("spark.sql.ansi.enabled") == before
+
+
+def test_cli_parses_request_flags():
+    from haulcheck.jobs.cli import parser, sink_from_args, source_from_args
+    a = parser().parse_args(["ingest", "--auditPath", "/a", "--inputSourceType", "postgresql",
+                             "--inputUrl", "jdbc:postgresql://h/d", "--inputDbTable", "t",
+                             "--inputQueryOrTableFlag", "table", "--targetSourceType", "s3",
+                             "--targetRoot", "/lake", "--targetDatabase", "db",
+                             "--targetDbTable", "t", "--targetWriteMode", "Append"])
+    assert source_from_args(a).kind == "postgresql"
+    sink = sink_from_args(a)
+    assert (sink.kind, sink.mode, sink.num_partitions, sink.batch_size) == ("lake", "overwrite", 5, 50_000)
