@@ -16,11 +16,13 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import StructType
 
+from haulcheck import fs
 from haulcheck.operators import merge
+from haulcheck.sinks.lake import write_lake_table
 from haulcheck.plans.listing.reports import inventory
 from haulcheck.plans.metrics.reports import THRESHOLDS, step_of, threshold_of, usable
 from haulcheck.plans.runs.reports import FINAL_STATES, RECORD_FIELDS, shape_driver_status
-from haulcheck.streaming.tables import KeyedUpdateLog, VersionedTable
+from haulcheck.streaming.tables import KeyedUpdateLog
 
 PERIOD = "300 seconds"
 LATENESS = "3 hours"
@@ -76,37 +78,40 @@ SET_COLUMNS = ["status", "amount", "payer_email"]
 
 
 def start_cdc_merge(spark: SparkSession, source_dir: str, schema: StructType,
-                    base: DataFrame, target_dir: str, checkpoint: str,
-                    available_now: bool = False,
+                    changes_dir: str, checkpoint: str, available_now: bool = False,
                     max_files_per_trigger: int | None = None) -> StreamingQuery:
-    """Merge change records into a copy of ``base`` as they arrive.
+    """Merge change records as they arrive (merge on read).
 
     The streaming aggregation keeps each key's deciding change (latest changed_at,
-    then largest change_id) in the state store, so a late-arriving older change can
-    never override a newer one from an earlier batch. Each micro-batch emits the keys
-    whose deciding change moved and merges them into the previous complete version.
+    then largest change_id) in the state store, so an older change arriving late can
+    never override a newer one from an earlier batch. Each micro-batch writes only the
+    keys whose deciding change moved, so its cost follows the batch, not the target;
+    :func:`read_merged` applies the deciding changes to the target when read, and
+    :func:`compact_merged` materialises that into a new table.
     """
-    table = VersionedTable(target_dir)
+    log = KeyedUpdateLog(changes_dir, ["payment_id"])
     changes = file_stream(spark, source_dir, schema, max_files_per_trigger)
     deciding = changes.groupBy("payment_id").agg(
         F.max_by(F.struct(*[F.col(c) for c in CHANGE_COLUMNS]),
                  F.struct("changed_at", "change_id")).alias("d"))
     updates = deciding.select(*[F.col(f"d.{c}").alias(c) for c in CHANGE_COLUMNS])
+    writer = updates.writeStream.outputMode("update").foreachBatch(log.upsert)
+    return _start(writer, checkpoint, available_now, "cdc_merge")
 
-    def merge_batch(batch: DataFrame, batch_id: int) -> None:
-        prev = table.latest_before(batch.sparkSession, batch_id)
-        current = base if prev is None else table.read_version(batch.sparkSession, prev)
-        merged = merge.upsert(current, batch, "payment_id", SET_COLUMNS,
-                              order_by=["changed_at", "change_id"])
-        table.write_version(merged, batch_id)
 
-    writer = updates.writeStream.outputMode("update").foreachBatch(merge_batch)
-    return _start(writer, checkpoint, available_now, "cdc_merge")
+def read_merged(spark: SparkSession, changes_dir: str, target: DataFrame) -> DataFrame:
+    """The target with every deciding change applied so far."""
+    if not fs.exists(spark, changes_dir):
+        return target
+    deciding = KeyedUpdateLog(changes_dir, ["payment_id"]).current(spark)
+    return merge.upsert(target, deciding, "payment_id", SET_COLUMNS,
+                        order_by=["changed_at", "change_id"])
 
 
-def read_merged(spark: SparkSession, target_dir: str, base: DataFrame) -> DataFrame:
-    current = VersionedTable(target_dir).current(spark)
-    return base if current is None else current
+def compact_merged(spark: SparkSession, changes_dir: str, target: DataFrame, root: str,
+                   database: str, table: str) -> str:
+    """Write the merged table as a lake table (staged, then published)."""
+    return write_lake_table(read_merged(spark, changes_dir, target), root, database, table)
 
 
 # --- metric windows and alarms -----------------------------------------------------

@@ -3,11 +3,8 @@
 ``KeyedUpdateLog``: each micro-batch writes the rows it changed to its own folder
 ``batch_id=<n>`` (replacing that folder if the batch is replayed after a failure, so a
 replay is idempotent). The current table is the row of the latest batch per key,
-resolved with one aggregation when read; ``compact`` folds the log into a snapshot.
-
-``VersionedTable``: each micro-batch writes a complete new version ``v=<n>`` computed
-from the latest committed version before it. A replayed batch recomputes the same
-version from the same predecessor; readers always see a complete version.
+resolved with one aggregation when read. The log grows with the number of changed
+rows, not with the table, so each micro-batch costs what it changed.
 """
 
 from __future__ import annotations
@@ -15,10 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from haulcheck import fs
-
 BATCH = "batch_id"
-SUCCESS = "_SUCCESS"
 
 
 class KeyedUpdateLog:
@@ -35,29 +29,3 @@ class KeyedUpdateLog:
         best = log.groupBy(*self.keys).agg(
             F.max_by(F.struct(*[F.col(c) for c in cols]), F.col(BATCH)).alias("__r"))
         return best.select(*[F.col(f"__r.{c}").alias(c) for c in cols])
-
-
-class VersionedTable:
-    def __init__(self, path: str):
-        self.path = path.rstrip("/")
-
-    def _versions(self, spark: SparkSession) -> list[int]:
-        out = []
-        for name in fs.list_names(spark, self.path):
-            if name.startswith("v=") and fs.exists(spark, f"{self.path}/{name}/{SUCCESS}"):
-                out.append(int(name[2:]))
-        return sorted(out)
-
-    def latest_before(self, spark: SparkSession, batch_id: int) -> int | None:
-        earlier = [v for v in self._versions(spark) if v < batch_id]
-        return earlier[-1] if earlier else None
-
-    def read_version(self, spark: SparkSession, version: int) -> DataFrame:
-        return spark.read.parquet(f"{self.path}/v={version}")
-
-    def write_version(self, df: DataFrame, batch_id: int) -> None:
-        df.write.mode("overwrite").parquet(f"{self.path}/v={batch_id}")
-
-    def current(self, spark: SparkSession) -> DataFrame | None:
-        versions = self._versions(spark)
-        return self.read_version(spark, versions[-1]) if versions else None

@@ -80,3 +80,29 @@ def test_threshold_alarms_emit_once_for_adjacent_breaches(spark):
     jobs.start_threshold_alarms(spark, src, schema, out, ckpt, available_now=True).awaitTermination()
     got = sorted((r.period_start.replace(tzinfo=None), r.step) for r in spark.read.parquet(out).collect())
     assert got == [(dt.datetime(2026, 3, 2, 10, 5), 2), (dt.datetime(2026, 3, 2, 10, 10), 3)]
+
+
+CHANGE_SCHEMA = ("change_id long, payment_id long, status string, amount decimal(18,2), "
+                 "payer_email string, changed_at timestamp")
+
+
+def test_cdc_merge_keeps_the_latest_change_whatever_the_arrival_order(spark):
+    from decimal import Decimal
+    base = tempfile.mkdtemp(prefix="run-")
+    src, changes_dir, ckpt = f"{base}/in", f"{base}/changes", f"{base}/ckpt"
+    target = spark.createDataFrame([(1, "pending", Decimal("1.00"), "a@x"), (1, "pending", Decimal("1.00"), "a@x"),
+                                    (None, "keyless", None, None), (2, "pending", Decimal("2.00"), None)],
+                                   "payment_id long, status string, amount decimal(18,2), payer_email string")
+    schema = spark.createDataFrame([], CHANGE_SCHEMA).schema
+    late = T0 + dt.timedelta(hours=1)
+    _land(spark, [(10, 1, "captured", Decimal("1.50"), None, late)], CHANGE_SCHEMA, src)
+    jobs.start_cdc_merge(spark, src, schema, changes_dir, ckpt, available_now=True).awaitTermination()
+    # An older change for key 1 arrives after the newer one; key 3 is new.
+    _land(spark, [(9, 1, "refunded", Decimal("9.99"), "old@x", T0), (11, 3, "", None, "", T0)],
+          CHANGE_SCHEMA, src)
+    jobs.start_cdc_merge(spark, src, schema, changes_dir, ckpt, available_now=True).awaitTermination()
+    rows = sorted(((r.payment_id, r.status, r.amount, r.payer_email)
+                   for r in jobs.read_merged(spark, changes_dir, target).collect()), key=repr)
+    assert rows == sorted([(1, "captured", Decimal("1.50"), None), (1, "captured", Decimal("1.50"), None),
+                           (None, "keyless", None, None), (2, "pending", Decimal("2.00"), None),
+                           (3, "", None, "")], key=repr)
