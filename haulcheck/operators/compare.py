@@ -80,14 +80,29 @@ def compare_keys(s: DataFrame, t: DataFrame, keys: list[str]) -> DataFrame:
 
 def per_key_summary(s: DataFrame, t: DataFrame, keys: list[str],
                     columns: list[str] | None = None,
-                    sum_column: str | None = None) -> DataFrame:
+                    sum_column: str | None = None, method: str = "exact") -> DataFrame:
     """Per key: rows on each side, whether the row multisets differ, optional sums.
 
     Two aggregations: the first groups full rows (spreading a hot key's distinct rows
     over all tasks), the second folds the small per-row counts into per-key results.
+
+    ``method="fingerprint"`` groups by the key and two 64-bit row hashes instead of the
+    full row, so the first shuffle moves 16 bytes per row plus the key instead of every
+    column: the choice for very wide tables. Rows that differ are reported equal only
+    if both hashes collide for the same key.
     """
     s, t, cols = align(s, t, columns)
-    per_row = tagged_union(s, t).groupBy(*cols).agg(*_counts())
+    both = tagged_union(s, t)
+    if method == "fingerprint":
+        h1, h2 = row_hashes(both, cols)
+        extra = [F.col(sum_column)] if sum_column and sum_column not in keys else []
+        both = both.select(*keys, *extra, h1.alias("__h1"), h2.alias("__h2"), SIDE)
+        group = [*keys, *[c for c in ([sum_column] if extra else [])], "__h1", "__h2"]
+    elif method == "exact":
+        group = cols
+    else:
+        raise ValueError(f"unknown comparison method: {method!r}")
+    per_row = both.groupBy(*group).agg(*_counts())
     aggs = [F.sum("source_count").alias("source_rows"),
             F.sum("target_count").alias("target_rows"),
             F.max(F.col("source_count") != F.col("target_count")).alias("differs")]
@@ -106,13 +121,13 @@ def outcome_of(source_rows: Column, target_rows: Column, differs: Column) -> Col
 
 
 def compare_rows(s: DataFrame, t: DataFrame, keys: list[str],
-                 columns: list[str] | None = None) -> DataFrame:
+                 columns: list[str] | None = None, method: str = "exact") -> DataFrame:
     """Label each key ``equal``, ``changed``, ``source_only`` or ``target_only``.
 
     A key is equal when both sides hold the same multiset of rows for it, so a key
     repeated on one side only is changed.
     """
-    summary = per_key_summary(s, t, keys, columns)
+    summary = per_key_summary(s, t, keys, columns, method=method)
     return summary.select(
         *keys,
         outcome_of(F.col("source_rows"), F.col("target_rows"), F.col("differs")).alias("outcome"),
@@ -120,9 +135,9 @@ def compare_rows(s: DataFrame, t: DataFrame, keys: list[str],
 
 
 def reconcile(s: DataFrame, t: DataFrame, keys: list[str], amount: str,
-              columns: list[str] | None = None) -> DataFrame:
+              columns: list[str] | None = None, method: str = "exact") -> DataFrame:
     """One row per outcome label (all four, zeros included): keys, rows and amounts."""
-    summary = per_key_summary(s, t, keys, columns, sum_column=amount)
+    summary = per_key_summary(s, t, keys, columns, sum_column=amount, method=method)
     labelled = summary.select(
         outcome_of(F.col("source_rows"), F.col("target_rows"), F.col("differs")).alias("outcome"),
         "source_rows", "target_rows", "source_amount", "target_amount")

@@ -9,12 +9,12 @@ which combines map-side, so a run with many records never lands whole in one tas
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from haulcheck.functions import flags, text
 from haulcheck.functions.time import utc_date_of_epoch_millis, whole_seconds_between
-from haulcheck.operators import asof, graph, sketch
+from haulcheck.operators import asof, graph, sequence, sketch
 from haulcheck.session import read_table
 
 FINAL_STATES = ("success", "failed")
@@ -284,16 +284,21 @@ def enrich_run_status(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def driver_state_transitions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Each change of a driver's state, with the previous state and seconds since."""
-    polls = read_table(spark, tables_dir, "driver_status").distinct()
-    w = Window.partitionBy("driver_id").orderBy("polled_at", "driverState")
-    withprev = polls.select("driver_id", "polled_at", "driverState",
-                            F.lag("driverState").over(w).alias("prev_state"),
-                            F.lag("polled_at").over(w).alias("prev_at"))
-    first_or_change = F.col("prev_at").isNull() | ~F.col("driverState").eqNullSafe(F.col("prev_state"))
+    """Each change of a driver's state, with the previous state and seconds since.
+
+    The previous poll comes from a window per driver and hour plus a carry from the
+    driver's previous hour, so even a driver with most of the polls is spread over
+    many tasks.
+    """
+    polls = read_table(spark, tables_dir, "driver_status").select(
+        "driver_id", "polled_at", "driverState").distinct()
+    withprev = sequence.with_previous(polls, "driver_id", "polled_at",
+                                      ["polled_at", "driverState"], ["driverState", "polled_at"])
+    first_or_change = (F.col("prev_polled_at").isNull()
+                       | ~F.col("driverState").eqNullSafe(F.col("prev_driverState")))
     return withprev.where(first_or_change).select(
-        "driver_id", "polled_at", "driverState", "prev_state",
-        whole_seconds_between(F.col("polled_at"), F.col("prev_at")).alias("seconds_since"))
+        "driver_id", "polled_at", "driverState", F.col("prev_driverState").alias("prev_state"),
+        whole_seconds_between(F.col("polled_at"), F.col("prev_polled_at")).alias("seconds_since"))
 
 
 def driver_host_asof(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -6,6 +6,7 @@ from __future__ import annotations
 import datetime as dt
 
 from hypothesis import given, settings
+from pyspark.sql import functions as F
 from hypothesis import strategies as st
 
 from haulcheck.operators import asof, compare, graph, merge
@@ -142,3 +143,32 @@ def test_totals_by_group_match_flag(spark):
     s, t = _pair(spark)
     out = {r.v: r.matches for r in compare.compare_totals_by(s, t, ["v"], "x").collect()}
     assert out["same"] is True and out["new"] is False
+
+
+def test_fingerprint_method_agrees_with_exact(spark, odd):
+    from haulcheck.session import read_table
+    s = read_table(spark, odd, "source_payments")
+    t = read_table(spark, odd, "lake_payments")
+    exact = sorted(map(tuple, compare.compare_rows(s, t, ["payment_id"]).collect()), key=repr)
+    quick = sorted(map(tuple, compare.compare_rows(s, t, ["payment_id"], method="fingerprint").collect()),
+                   key=repr)
+    assert exact == quick
+    a = sorted(map(tuple, compare.reconcile(s, t, ["payment_id"], "amount").collect()))
+    b = sorted(map(tuple, compare.reconcile(s, t, ["payment_id"], "amount", method="fingerprint").collect()))
+    assert a == b
+
+
+def test_previous_row_across_buckets_matches_a_plain_lag(spark):
+    from pyspark.sql import Window
+
+    from haulcheck.operators import sequence
+    t0 = dt.datetime(2026, 3, 1)
+    # One hot key over many hours with gaps, plus small keys and equal times.
+    rows = [("hot", t0 + dt.timedelta(minutes=7 * i), f"s{i % 3}") for i in range(200) if i % 17 != 5]
+    rows += [("k1", t0, "a"), ("k1", t0, "b"), ("k2", t0 + dt.timedelta(days=3), "x")]
+    df = spark.createDataFrame(rows, "k string, at timestamp, s string")
+    got = sequence.with_previous(df, "k", "at", ["at", "s"], ["s", "at"]).select(
+        "k", "at", "s", "prev_s", "prev_at")
+    w = Window.partitionBy("k").orderBy("at", "s")
+    want = df.select("k", "at", "s", F.lag("s").over(w).alias("prev_s"), F.lag("at").over(w).alias("prev_at"))
+    assert sorted(map(tuple, got.collect()), key=repr) == sorted(map(tuple, want.collect()), key=repr)
