@@ -3,12 +3,11 @@
 from __future__ import annotations
 
 import os
-import sys
 import tempfile
 
 import pytest
 
-sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
+from haulcheck.session import checkpoint_root
 
 
 def data_root() -> str:
@@ -28,10 +27,12 @@ def spark():
                .config("spark.ui.enabled", "false")
                .config("spark.sql.session.timeZone", "UTC")
                .config("spark.sql.adaptive.enabled", "true")
-               .config("spark.checkpoint.dir", f"{scratch}/checkpoints")
                .config("spark.sql.warehouse.dir", f"{scratch}/warehouse")
                .getOrCreate())
     session.sparkContext.setLogLevel("ERROR")
+    # Checkpoints go to the shared folder the session names in spark.checkpoint.dir;
+    # only a session without one gets a fresh temporary folder.
+    checkpoint_root(session)
     yield session
     session.stop()
 
