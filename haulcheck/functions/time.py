@@ -14,30 +14,45 @@ MICROS_PER_SECOND = 1_000_000
 MICROS_PER_DAY = 86_400 * MICROS_PER_SECOND
 
 
+def floor_div(value: Column, step: int) -> Column:
+    """Integer floor division of a long column, exact for any long (no double rounding)."""
+    return ((value - F.pmod(value, F.lit(step))) / F.lit(step)).cast("long")
+
+
 def utc_date(ts: Column) -> Column:
     """UTC calendar date of an instant."""
-    return F.date_from_unix_date(F.floor(F.unix_micros(ts) / MICROS_PER_DAY).cast("int"))
+    return F.date_from_unix_date(floor_div(F.unix_micros(ts), MICROS_PER_DAY).cast("int"))
 
 
 def utc_date_of_epoch_millis(ms: Column) -> Column:
     """UTC calendar date of epoch milliseconds."""
-    return F.date_from_unix_date(F.floor(ms / 86_400_000).cast("int"))
+    return F.date_from_unix_date(floor_div(ms.cast("long"), 86_400_000).cast("int"))
 
 
 def period_start(ts: Column, seconds: int) -> Column:
     """Start of the epoch-aligned period of ``seconds`` holding the instant."""
     step = seconds * MICROS_PER_SECOND
-    return F.timestamp_micros(F.floor(F.unix_micros(ts) / step).cast("long") * step)
+    return F.timestamp_micros(floor_div(F.unix_micros(ts), step) * step)
 
 
 def whole_seconds_between(later: Column, earlier: Column) -> Column:
     """Whole seconds from ``earlier`` to ``later``, truncated toward zero."""
     diff = F.unix_micros(later) - F.unix_micros(earlier)
-    return F.when(diff >= 0, F.floor(diff / MICROS_PER_SECOND)).otherwise(
-        F.ceil(diff / MICROS_PER_SECOND)).cast("long")
+    whole = floor_div(F.abs(diff), MICROS_PER_SECOND)
+    return F.when(diff >= 0, whole).otherwise(-whole)
 
 
 def utc_text(ts: Column) -> Column:
-    """``yyyy-MM-dd HH:mm:ss[.ffffff]`` in UTC with trailing fraction zeros dropped."""
-    wall = F.convert_timezone(F.current_timezone(), F.lit("UTC"), ts.cast("timestamp_ntz"))
+    """``yyyy-MM-dd HH:mm:ss[.ffffff]`` in UTC with trailing fraction zeros dropped.
+
+    Built from epoch microseconds and a UTC calendar date, so no time-zone conversion
+    (and no daylight-saving ambiguity) is involved.
+    """
+    micros = F.unix_micros(ts)
+    day = utc_date(ts)
+    of_day = F.pmod(micros, F.lit(MICROS_PER_DAY))
+    hour = floor_div(of_day, 3_600_000_000).cast("int")
+    minute = floor_div(of_day % 3_600_000_000, 60_000_000).cast("int")
+    second = ((of_day % 60_000_000).cast("decimal(20,0)") / F.lit(1_000_000)).cast("decimal(8,6)")
+    wall = F.make_timestamp_ntz(F.year(day), F.month(day), F.dayofmonth(day), hour, minute, second)
     return wall.cast("string")

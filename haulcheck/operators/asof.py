@@ -20,6 +20,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from haulcheck.functions.time import floor_div
+
 DAY_SECONDS = 86_400
 
 
@@ -39,12 +41,12 @@ def asof_join(left: DataFrame, right: DataFrame, left_key: str, left_time: str,
         *[F.col(c).alias(f"__p_{c}") for c in payload])
 
     def bucket_of(c):
-        return F.floor(F.unix_micros(c) / step).cast("long")
+        return floor_div(F.unix_micros(c), step)
 
     closed = (r.where(F.col("__re").isNotNull())
               .withColumn("__b", F.explode(F.sequence(
                   bucket_of(F.col("__rs")),
-                  F.floor((F.unix_micros(F.col("__re")) - 1) / step).cast("long")))))
+                  floor_div(F.unix_micros(F.col("__re")) - 1, step)))))
     open_ = r.where(F.col("__re").isNull()).select(
         F.col("__rk").alias("__ok"), F.col("__rs").alias("__os"),
         *[F.col(f"__p_{c}").alias(f"__o_{c}") for c in payload])

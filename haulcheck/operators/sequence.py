@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from haulcheck.functions.time import floor_div
+
 HOUR_SECONDS = 3_600
 
 
@@ -24,7 +26,7 @@ def with_previous(df: DataFrame, key: str, time_col: str, order: list[str], valu
     if not order or order[0] != time_col:
         raise ValueError("the ordering must start with the time column")
     step = bucket_seconds * 1_000_000
-    b = F.floor(F.unix_micros(F.col(time_col)) / step).cast("long")
+    b = floor_div(F.unix_micros(F.col(time_col)), step)
     rows = df.withColumn("__b", b)
     w = Window.partitionBy(key, "__b").orderBy(*order)
     inner = rows.select("*", *[F.lag(c).over(w).alias(f"__in_{c}") for c in values],

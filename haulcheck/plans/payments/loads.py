@@ -18,7 +18,6 @@ from haulcheck.operators import compare
 from haulcheck.sinks import read_sink
 from haulcheck.sinks.lake import write_lake_table
 from haulcheck.sources.catalog import read_catalog_query, read_catalog_table
-from haulcheck.sources.lake import read_lake_table
 from haulcheck.session import read_table, run_folder
 from haulcheck.specs import SinkSpec, SourceSpec
 
@@ -181,7 +180,3 @@ def etl_sql_to_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
     sql_result_to_sink(etl_sql(spark, ETL_SQL.format(view=view)), sink, audit_path,
                        "etl_sql_to_sink")
     return read_sink(spark, sink)
-
-
-def lake_table(spark: SparkSession, root: str, table: str = LAKE_TABLE) -> DataFrame:
-    return read_lake_table(spark, root, LAKE_DATABASE, table)

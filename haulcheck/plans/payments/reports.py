@@ -7,7 +7,7 @@ operational table, ``lake_payments`` the copy an earlier load left in the lake.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from haulcheck.functions import flags, text
@@ -63,6 +63,14 @@ def compare_totals_by_merchant(spark: SparkSession, tables_dir: str) -> DataFram
     return compare.compare_totals_by(s, t, ["merchant_id"], "amount")
 
 
+def compare_totals_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Row counts and amount totals per UTC creation day on both sides, to place drift in time."""
+    s, t = _pair(spark, tables_dir)
+    day = utc_date(F.col("created_at")).alias("day")
+    return compare.compare_totals_by(s.select(day, "amount"), t.select(day, "amount"), ["day"],
+                                     "amount")
+
+
 def reconcile_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Keys, rows and amounts per comparison outcome, all four outcomes present."""
     s, t = _pair(spark, tables_dir)
@@ -139,7 +147,7 @@ def top_merchants_by_amount(spark: SparkSession, tables_dir: str, k: int = 10) -
     p = read_table(spark, tables_dir, "source_payments").where(F.col("status") == "captured")
     totals = p.groupBy("merchant_id").agg(F.sum("amount").cast("decimal(38,2)").alias("amount"))
     top = totals.orderBy(F.col("amount").desc_nulls_last(), F.col("merchant_id").asc()).limit(k)
-    from pyspark.sql import Window
+    # The ranking window sees only the k rows left after the top-k step.
     w = Window.orderBy(F.col("amount").desc_nulls_last(), F.col("merchant_id").asc())
     return top.select(F.row_number().over(w).cast("int").alias("rank"), "merchant_id", "amount")
 
@@ -219,7 +227,3 @@ def spot_check_sample(spark: SparkSession, tables_dir: str, fraction: float = 0.
     """A reproducible Bernoulli sample of lake rows (each row kept with ``fraction``)."""
     return read_table(spark, tables_dir, "lake_payments").sample(
         withReplacement=False, fraction=fraction, seed=seed)
-
-
-def read_catalog_query_text(view: str) -> str:
-    return f"SELECT merchant_id, count(*) AS payments FROM {view} GROUP BY merchant_id"

@@ -6,6 +6,8 @@ import io
 from contextlib import redirect_stdout
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from haulcheck.functions import cipher
@@ -71,3 +73,12 @@ def test_gcm_round_trip(spark, key):
     rows = [r[0] for r in enc.collect()]
     assert rows[0] != rows[1]
     assert [r[0] for r in enc.select(cipher.decrypt_gcm(F.col("c"), key)).collect()] == ["same"] * 2
+
+
+@settings(max_examples=5, deadline=None)
+@given(st.lists(st.one_of(st.none(), st.text(max_size=60)), min_size=1, max_size=20))
+def test_decrypt_inverts_encrypt(spark, key, values):
+    df = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "i int, s string")
+    enc = cipher.encrypt_columns(df, ["s"], key)
+    dec = cipher.decrypt_columns(enc, ["s"], key).orderBy("i")
+    assert [r.s for r in dec.collect()] == values
