@@ -168,9 +168,10 @@ def as_text(c: Column, dtype: T.DataType) -> Column:
     if isinstance(dtype, (T.ArrayType, T.MapType, T.StructType)):
         return F.to_json(c)
     if isinstance(dtype, (T.FloatType, T.DoubleType)):
-        return F.when(F.isnan(c) | (F.abs(c) == float("inf")), c.cast("string")).otherwise(
-            F.regexp_replace(F.regexp_replace(c.cast("decimal(38,18)").cast("string"),
-                                              "0+$", ""), "\\.$", ""))
+        # Plain notation where a decimal can hold the value, Spark's text otherwise.
+        plain = F.regexp_replace(F.regexp_replace(
+            c.try_cast("decimal(38,18)").cast("string"), "(\\.[0-9]*?)0+$", "$1"), "\\.$", "")
+        return F.coalesce(plain, c.cast("string"))
     return c.cast("string")
 
 

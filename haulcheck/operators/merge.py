@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from haulcheck.operators.joins import anti_join_by_key
+
 _LONG_MAX = 9_223_372_036_854_775_807
 
 
@@ -57,7 +59,8 @@ def upsert(target: DataFrame, changes: DataFrame, key: str, set_columns: list[st
     Plan: null-key target rows bypass the joins (they never match, and as one hash
     value they would pile into one task). Matched rows come from a left join of the
     target with one deciding row per key, so a skewed target key can be split by
-    AQE; inserts are the deciding rows anti-joined with the target's distinct keys.
+    AQE; inserts are the deciding rows whose key the target lacks, found without
+    shuffling the target's keys when the changes are small.
     """
     d = deciding_rows(changes, key, order_by).select(
         key, *[F.col(c).alias(f"__new_{c}") for c in set_columns])
@@ -68,8 +71,7 @@ def upsert(target: DataFrame, changes: DataFrame, key: str, set_columns: list[st
     updated = (keyed.join(d.withColumn("__hit", F.lit(True)), on=key, how="left")
                .select(*[F.when(present, F.col(f"__new_{c}")).otherwise(F.col(c)).alias(c)
                          if c in set_columns else F.col(c) for c in cols]))
-    target_keys = keyed.select(key).distinct()
-    inserts = d.join(target_keys, on=key, how="left_anti").select(
+    inserts = anti_join_by_key(d, keyed, key).select(
         *[F.col(key) if c == key
           else F.col(f"__new_{c}").alias(c) if c in set_columns
           else F.lit(None).cast(target.schema[c].dataType).alias(c)

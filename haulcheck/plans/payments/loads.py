@@ -15,7 +15,7 @@ from haulcheck.functions import cipher, flags
 from haulcheck.jobs import audit, ingest
 from haulcheck.jobs.sql import etl_sql, sql_result_to_sink
 from haulcheck.operators import compare
-from haulcheck.sinks import read_sink
+from haulcheck.sinks import read_sink, sink_count
 from haulcheck.sinks.lake import write_lake_table
 from haulcheck.sources.catalog import read_catalog_query, read_catalog_table
 from haulcheck.session import read_table, run_folder
@@ -108,17 +108,21 @@ def ingest_with_flag_cleaning(spark: SparkSession, tables_dir: str) -> DataFrame
     quarantine = flags.quarantine_rows(source, FLAG_COLUMNS)
     sink = _lake_sink(root)
     quarantine_sink = _lake_sink(root, f"{LAKE_TABLE}_quarantine")
+    before = None
     try:
+        before = sink_count(spark, sink)
         written = ingest.counted_write(clean, sink)
         rejected_rows = ingest.counted_write(quarantine, quarantine_sink)
+        after = sink_count(spark, sink)
         record = audit.RunRecord.build(
             "ingest_with_flag_cleaning", "success", start,
             f"Ingestion complete; {rejected_rows} rows with invalid flags quarantined",
-            source_row_count=written + rejected_rows, before_target_count=0,
-            after_target_count=written, rejected_row_count=rejected_rows)
+            source_row_count=written + rejected_rows, before_target_count=before,
+            after_target_count=after, rejected_row_count=rejected_rows)
     except Exception as err:
         audit.append_audit(spark, audit_path, audit.RunRecord.build(
-            "ingest_with_flag_cleaning", "failed", start, str(err)))
+            "ingest_with_flag_cleaning", "failed", start, f"{type(err).__name__}: {err}",
+            before_target_count=before))
         raise
     audit.append_audit(spark, audit_path, record)
     return read_sink(spark, sink)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from haulcheck.functions import flags, text
 from haulcheck.functions.time import utc_date
-from haulcheck.operators import compare, merge, sketch
+from haulcheck.operators import compare, joins, merge, sketch
 from haulcheck.jobs.sql import run_sql
 from haulcheck.session import read_table
 
@@ -121,9 +121,8 @@ def large_refunds(spark: SparkSession, tables_dir: str) -> DataFrame:
 def changes_without_lake_row(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Change records whose payment_id has no row in the lake copy (anti join)."""
     changes = read_table(spark, tables_dir, "payment_changes")
-    lake_keys = read_table(spark, tables_dir, "lake_payments").select(KEY).where(F.col(KEY).isNotNull())
-    return (changes.join(lake_keys, on=KEY, how="left_anti")
-            .select("change_id", KEY, "changed_at"))
+    lake = read_table(spark, tables_dir, "lake_payments")
+    return joins.anti_join_by_key(changes, lake, KEY).select("change_id", KEY, "changed_at")
 
 
 def merchant_day_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
