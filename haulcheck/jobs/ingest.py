@@ -39,9 +39,11 @@ def counted_write(df: DataFrame, sink: SinkSpec) -> int:
 def write_with_counts(df: DataFrame, sink: SinkSpec) -> tuple[int, int]:
     """(rows read, rows written) for one write, in one pass where the write happens."""
     spark = df.sparkSession
-    if sink.mode == "ignore" and sink_exists(spark, sink):
+    # A catalog sink is dropped and recreated whatever the mode.
+    honours_mode = sink.kind != "catalog"
+    if honours_mode and sink.mode == "ignore" and sink_exists(spark, sink):
         return df.count(), 0
-    if sink.mode == "error" and sink_exists(spark, sink):
+    if honours_mode and sink.mode == "error" and sink_exists(spark, sink):
         raise FileExistsError(f"sink table already exists: {sink.table}")
     n = counted_write(df, sink)
     return n, n

@@ -73,14 +73,23 @@ def ingest_query_to_lake(spark: SparkSession, tables_dir: str,
     return read_sink(spark, sink)
 
 
+CATALOG_DATABASE = "payments_catalog"
+
+
 def ingest_to_catalog_table(spark: SparkSession, tables_dir: str,
                             table: str = "payments_copy", mode: str = "append") -> DataFrame:
-    """Load the payments table into a catalog table, replacing it whatever the mode."""
+    """Load the payments table into a catalog table, replacing it whatever the mode.
+
+    The managed table lives in its own catalog database whose folder is under this
+    run's folder, so a table left by an earlier session cannot block the load.
+    """
     src = SourceSpec(kind="databricks", relation=register_source(spark, tables_dir))
-    _, audit_path = _run_paths(spark)
-    sink = SinkSpec(kind="catalog", table=table, mode=mode)
-    ingest.ingest(spark, src, sink, audit_path, run_id="ingest_to_catalog_table")
-    return read_catalog_table(spark, table)
+    run = run_folder(spark, "catalog")
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {CATALOG_DATABASE} LOCATION '{run}/warehouse'")
+    name = f"{CATALOG_DATABASE}.{table}"
+    sink = SinkSpec(kind="catalog", table=name, mode=mode)
+    ingest.ingest(spark, src, sink, f"{run}/audit", run_id="ingest_to_catalog_table")
+    return read_catalog_table(spark, name)
 
 
 def ingest_with_encryption(spark: SparkSession, tables_dir: str,

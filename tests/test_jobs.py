@@ -145,3 +145,19 @@ def test_cli_parses_request_flags():
     assert source_from_args(a).kind == "postgresql"
     sink = sink_from_args(a)
     assert (sink.kind, sink.mode, sink.num_partitions, sink.batch_size) == ("lake", "overwrite", 5, 50_000)
+
+
+def test_catalog_sink_replaces_whatever_the_mode(spark, run_dir):
+    from haulcheck.sinks.catalog import replace_catalog_table
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS replace_test LOCATION '{run_dir}/wh'")
+    name = "replace_test.t"
+    replace_catalog_table(_rows(spark, 3), name)
+    other = spark.createDataFrame([("x", 1.5)], "label string, score double")
+    replace_catalog_table(other, name)
+    assert spark.table(name).columns == ["label", "score"] and spark.table(name).count() == 1
+    _rows(spark, 2).createOrReplaceTempView("catalog_src")
+    for mode in ("append", "ignore", "error", "overwrite"):
+        sink = SinkSpec(kind="catalog", table=name, mode=mode)
+        rec = ingest.ingest(spark, SourceSpec(kind="databricks", relation="catalog_src"), sink,
+                            f"{run_dir}/audit")
+        assert rec.after_target_count == 2 and spark.table(name).count() == 2
