@@ -8,7 +8,7 @@ before the small per-period aggregation, so no group's samples meet in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from haulcheck.functions.time import period_start, utc_date, whole_seconds_between
@@ -25,14 +25,25 @@ def usable(value: Column) -> Column:
     return value.isNotNull() & ~F.isnan(value)
 
 
-def period_averages(samples: DataFrame, seconds: int = PERIOD_SECONDS) -> DataFrame:
-    """Per group, metric and epoch-aligned period: usable samples and their average."""
-    distinct = samples.distinct()
+def period_windows(samples: DataFrame, lateness: str | None = None) -> DataFrame:
+    """Per group, metric and epoch-aligned 300-second window: usable samples and average.
+
+    Exactly repeated rows count once. The same plan serves batches and streams; with
+    ``lateness`` (a stream) the watermark bounds de-duplication and window state.
+    """
+    if lateness:
+        samples = samples.withWatermark("ts", lateness)
     v = F.col("value")
-    return distinct.groupBy("group_name", "metric",
-                            period_start(F.col("ts"), seconds).alias("period_start")).agg(
-        F.count_if(usable(v)).alias("samples"),
-        F.avg(F.when(usable(v), v)).alias("avg_value"))
+    return samples.dropDuplicates().groupBy(
+        "group_name", "metric", F.window("ts", f"{PERIOD_SECONDS} seconds").alias("window")).agg(
+        F.count_if(usable(v)).alias("samples"), F.avg(F.when(usable(v), v)).alias("avg_value"))
+
+
+def period_averages(samples: DataFrame) -> DataFrame:
+    """Per group, metric and period: usable samples and their average."""
+    return period_windows(samples).select(
+        "group_name", "metric", F.col("window.start").alias("period_start"), "samples",
+        "avg_value")
 
 
 def threshold_of(metric: Column) -> Column:
@@ -48,23 +59,28 @@ def step_of(excess: Column) -> Column:
             .otherwise(F.lit(1))).cast("int")
 
 
-def alarms_from_periods(periods: DataFrame, seconds: int = PERIOD_SECONDS) -> DataFrame:
-    """Breached periods whose directly preceding period is also breached.
+def alarms(samples: DataFrame, lateness: str | None = None) -> DataFrame:
+    """Alarms from two adjacent breached periods, as chained event-time windows.
 
-    Works on the per-period table (one row per key and period), so the window below
-    sorts periods, not samples; a missing period breaks the run.
+    Periods come from :func:`period_windows`; a second window of two periods slides by
+    one period, and a window holding two breached periods raises the alarm of the
+    later one. A period without rows breaks the run, because its pair window then
+    holds one period only. In a stream both windows run in append mode, so each alarm
+    is emitted once.
     """
+    periods = period_windows(samples.where(F.col("metric").isin(*THRESHOLDS)), lateness)
     thr = threshold_of(F.col("metric"))
-    breach = (F.col("avg_value") >= thr) & thr.isNotNull()
-    p = periods.where(thr.isNotNull()).withColumn("__breach", F.coalesce(breach, F.lit(False)))
-    w = Window.partitionBy("group_name", "metric").orderBy("period_start")
-    prev_start = F.lag("period_start").over(w)
-    prev_breach = F.lag("__breach").over(w)
-    adjacent = (F.unix_micros(F.col("period_start")) - F.unix_micros(prev_start)) == seconds * 1_000_000
-    flagged = p.select("*", adjacent.alias("__adj"), prev_breach.alias("__pb"))
-    return flagged.where(F.col("__breach") & F.col("__adj") & F.col("__pb")).select(
+    marked = periods.select("group_name", "metric", "window", "avg_value",
+                            F.coalesce(F.col("avg_value") >= thr, F.lit(False)).alias("breach"))
+    pair = F.window(F.window_time("window"), f"{2 * PERIOD_SECONDS} seconds",
+                    f"{PERIOD_SECONDS} seconds")
+    pairs = marked.groupBy("group_name", "metric", pair.alias("pair")).agg(
+        F.count_if("breach").alias("breaches"),
+        F.max_by("avg_value", F.col("window.start")).alias("avg_value"),
+        F.max(F.col("window.start")).alias("period_start"))
+    return pairs.where(F.col("breaches") == 2).select(
         "group_name", "metric", "period_start", "avg_value",
-        step_of(F.col("avg_value") - thr).alias("step"))
+        step_of(F.col("avg_value") - threshold_of(F.col("metric"))).alias("step"))
 
 
 def metric_period_averages(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -74,9 +90,7 @@ def metric_period_averages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def threshold_alarms(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Alarms: two adjacent 300-second periods at or above the metric's threshold."""
-    samples = read_table(spark, tables_dir, "metric_samples").where(
-        F.col("metric").isin(*THRESHOLDS))
-    return alarms_from_periods(period_averages(samples))
+    return alarms(read_table(spark, tables_dir, "metric_samples"))
 
 
 def running_per_snapshot(hosts: DataFrame) -> DataFrame:
@@ -87,9 +101,9 @@ def running_per_snapshot(hosts: DataFrame) -> DataFrame:
 
 def alarms_with_capacity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each alarm with its group's running instances at the latest snapshot before it."""
-    alarms = threshold_alarms(spark, tables_dir)
+    found = threshold_alarms(spark, tables_dir)
     snaps = running_per_snapshot(read_table(spark, tables_dir, "hosts"))
-    joined = asof.asof_join(alarms, snaps, "group_name", "period_start", "group_name",
+    joined = asof.asof_join(found, snaps, "group_name", "period_start", "group_name",
                             "observed_at", ["running"])
     return joined.select("group_name", "metric", "period_start", "step",
                          F.col("running").cast("long"))

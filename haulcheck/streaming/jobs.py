@@ -20,11 +20,10 @@ from haulcheck import fs
 from haulcheck.operators import merge
 from haulcheck.sinks.lake import write_lake_table
 from haulcheck.plans.listing.reports import inventory
-from haulcheck.plans.metrics.reports import THRESHOLDS, step_of, threshold_of, usable
+from haulcheck.plans.metrics.reports import alarms, period_windows
 from haulcheck.plans.runs.reports import FINAL_STATES, RECORD_FIELDS, shape_driver_status
 from haulcheck.streaming.tables import KeyedUpdateLog
 
-PERIOD = "300 seconds"
 LATENESS = "3 hours"
 
 
@@ -116,51 +115,23 @@ def compact_merged(spark: SparkSession, changes_dir: str, target: DataFrame, roo
 
 # --- metric windows and alarms -----------------------------------------------------
 
-def period_stream(samples: DataFrame) -> DataFrame:
-    """Closed 300-second periods per group and metric; repeats count once."""
-    distinct = samples.withWatermark("ts", LATENESS).dropDuplicates()
-    v = F.col("value")
-    return distinct.groupBy("group_name", "metric", F.window("ts", PERIOD).alias("window")).agg(
-        F.count_if(usable(v)).alias("samples"), F.avg(F.when(usable(v), v)).alias("avg_value"))
-
-
 def start_metric_windows(spark: SparkSession, source_dir: str, schema: StructType,
                          output_dir: str, checkpoint: str, available_now: bool = False,
                          max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Emit each period's average once, when the watermark (3 hours) closes it."""
-    periods = period_stream(file_stream(spark, source_dir, schema, max_files_per_trigger))
-    out = periods.select("group_name", "metric", F.col("window.start").alias("period_start"),
-                         "samples", "avg_value")
+    samples = file_stream(spark, source_dir, schema, max_files_per_trigger)
+    out = period_windows(samples, LATENESS).select(
+        "group_name", "metric", F.col("window.start").alias("period_start"), "samples",
+        "avg_value")
     writer = out.writeStream.outputMode("append").format("parquet").option("path", output_dir)
     return _start(writer, checkpoint, available_now, "metric_windows")
 
 
-def alarm_stream(samples: DataFrame) -> DataFrame:
-    """Alarms from two adjacent breached periods, as chained event-time windows.
-
-    The second aggregation slides a 600-second window by 300 seconds over the closed
-    periods; a window holding two breached periods raises the alarm of the later one.
-    Both stages run in append mode, so each alarm is emitted exactly once.
-    """
-    periods = period_stream(samples.where(F.col("metric").isin(*THRESHOLDS)))
-    thr = threshold_of(F.col("metric"))
-    marked = periods.select("group_name", "metric", "window", "avg_value",
-                            F.coalesce(F.col("avg_value") >= thr, F.lit(False)).alias("breach"))
-    pairs = marked.groupBy("group_name", "metric",
-                           F.window(F.window_time("window"), "600 seconds", PERIOD).alias("pair")).agg(
-        F.count_if("breach").alias("breaches"),
-        F.max_by("avg_value", F.col("window.start")).alias("avg_value"),
-        F.max(F.col("window.start")).alias("period_start"))
-    return pairs.where(F.col("breaches") == 2).select(
-        "group_name", "metric", "period_start", "avg_value",
-        step_of(F.col("avg_value") - threshold_of(F.col("metric"))).alias("step"))
-
-
 def start_threshold_alarms(spark: SparkSession, source_dir: str, schema: StructType,
                            output_dir: str, checkpoint: str, available_now: bool = False,
                            max_files_per_trigger: int | None = None) -> StreamingQuery:
-    alarms = alarm_stream(file_stream(spark, source_dir, schema, max_files_per_trigger))
-    writer = alarms.writeStream.outputMode("append").format("parquet").option("path", output_dir)
+    found = alarms(file_stream(spark, source_dir, schema, max_files_per_trigger), LATENESS)
+    writer = found.writeStream.outputMode("append").format("parquet").option("path", output_dir)
     return _start(writer, checkpoint, available_now, "threshold_alarms")
 
 
