@@ -22,6 +22,8 @@ SOURCE_TYPES = ("postgresql", "redshift", "snowflake", "mssql", "databricks")
 WRITE_MODES = ("overwrite", "append", "ignore", "error")
 RECORD_FIELDS = ("sourceRowCount", "beforeTargetCount", "afterTargetCount", "statusMessage",
                  "jobStatus", "startTime", "endTime")
+RUN_STATE_COLUMNS = ("runId", "jobStatus", "startTime", "endTime", "sourceRowCount",
+                     "afterTargetCount", "records")
 
 
 # --- shared building blocks ------------------------------------------------------------
@@ -76,8 +78,7 @@ def _source_types(spark: SparkSession, tables_dir: str) -> DataFrame:
 def run_state(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Current state per run (the batch form of the run-state stream)."""
     d = deciding_records(read_table(spark, tables_dir, "run_records"))
-    return d.select("runId", "jobStatus", "startTime", "endTime", "sourceRowCount",
-                    "afterTargetCount", "records")
+    return d.select(*RUN_STATE_COLUMNS)
 
 
 def run_history(spark: SparkSession, tables_dir: str) -> DataFrame:

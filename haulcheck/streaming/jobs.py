@@ -21,7 +21,8 @@ from haulcheck.operators import merge
 from haulcheck.sinks.lake import write_lake_table
 from haulcheck.plans.listing.reports import inventory
 from haulcheck.plans.metrics.reports import alarms, period_windows
-from haulcheck.plans.runs.reports import FINAL_STATES, RECORD_FIELDS, shape_driver_status
+from haulcheck.plans.runs.reports import (FINAL_STATES, RUN_STATE_COLUMNS, deciding_records,
+                                          shape_driver_status)
 from haulcheck.streaming.tables import KeyedUpdateLog
 
 LATENESS = "3 hours"
@@ -45,16 +46,9 @@ def _start(writer, checkpoint: str, available_now: bool, name: str) -> Streaming
 # --- run state ----------------------------------------------------------------------
 
 def run_state_updates(records: DataFrame) -> DataFrame:
-    """Per run: the deciding record so far and the rows received, as a streaming aggregation."""
-    flat = records.select("runId", *[F.col(f"notebookData.{f}").alias(f) for f in RECORD_FIELDS],
-                          "received_at")
-    fields = ["jobStatus", "startTime", "endTime", "sourceRowCount", "afterTargetCount"]
-    priority = F.struct(F.col("jobStatus").isin(*FINAL_STATES).alias("final"),
-                        F.col("received_at"), F.col("endTime"))
-    agg = flat.groupBy("runId").agg(
-        F.max_by(F.struct(*[F.col(c) for c in fields]), priority).alias("d"),
-        F.count(F.lit(1)).alias("records"))
-    return agg.select("runId", *[F.col(f"d.{c}").alias(c) for c in fields], "records")
+    """Per run: the deciding record so far and the rows received (a streaming aggregation
+    with the same plan as the batch run-state report)."""
+    return deciding_records(records).select(*RUN_STATE_COLUMNS)
 
 
 def start_run_state(spark: SparkSession, source_dir: str, schema: StructType, state_dir: str,
