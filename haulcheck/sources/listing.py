@@ -11,8 +11,8 @@ def list_files(spark: SparkSession, path: str, pattern: str | None = None) -> Da
 
     Uses the binary file source with only metadata columns selected, so file
     contents are never read. Like every Spark file source it skips files whose name
-    starts with '_' or '.'; listings that must see those come from the store's own
-    inventory instead.
+    starts with '_' or '.', and it skips empty files; listings that must see those
+    come from the store's own inventory instead.
     """
     reader = spark.read.format("binaryFile").option("recursiveFileLookup", "true")
     if pattern:
