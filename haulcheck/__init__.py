@@ -1,0 +1 @@
+"""haulcheck: move tables between systems with Spark and check that they arrived intact."""

@@ -29,11 +29,6 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     return [s.getPath().getName() for s in fs.listStatus(p)]
 
 
-def mkdirs(spark: SparkSession, path: str) -> None:
-    fs, p = _fs_and_path(spark, path)
-    fs.mkdirs(p)
-
-
 def rename(spark: SparkSession, src: str, dst: str) -> bool:
     """Move ``src`` to ``dst``; atomic on HDFS and local disks, a copy on object stores."""
     fs, s = _fs_and_path(spark, src)
@@ -53,24 +48,3 @@ def delete_own(spark: SparkSession, path: str) -> None:
     fs, p = _fs_and_path(spark, path)
     if fs.exists(p):
         fs.delete(p, True)
-
-
-def write_text(spark: SparkSession, path: str, text: str) -> None:
-    fs, p = _fs_and_path(spark, path)
-    out = fs.create(p, True)
-    try:
-        out.write(bytearray(text.encode("utf-8")))
-    finally:
-        out.close()
-
-
-def read_text(spark: SparkSession, path: str) -> str | None:
-    fs, p = _fs_and_path(spark, path)
-    if not fs.exists(p):
-        return None
-    stream = fs.open(p)
-    try:
-        jvm = spark.sparkContext._jvm
-        return jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
-    finally:
-        stream.close()

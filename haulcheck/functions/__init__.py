@@ -1,0 +1 @@
+"""Column expressions: flags, ciphers, text cleaning and UTC time arithmetic."""

@@ -1,0 +1 @@
+"""Jobs: ingest, caller SQL, run records and the command line."""

@@ -1,0 +1 @@
+"""Table operators built from DataFrame aggregations, joins and windows."""

@@ -1,0 +1 @@
+"""Reports over the integration bucket listing."""

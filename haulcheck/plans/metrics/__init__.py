@@ -1,0 +1 @@
+"""Reports over worker utilisation samples."""

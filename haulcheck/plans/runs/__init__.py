@@ -1,0 +1 @@
+"""Reports over job requests, the run ledger, run records, driver polls and hosts."""

@@ -1,0 +1 @@
+"""Structured Streaming jobs and the keyed tables they maintain."""
