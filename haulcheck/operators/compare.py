@@ -237,6 +237,44 @@ def compare_totals(s: DataFrame, t: DataFrame, columns: list[str] | None = None,
         "source_sum", "target_sum")
 
 
+def compare_profiles(s: DataFrame, t: DataFrame, columns: list[str] | None = None,
+                     lg_k: int = 14) -> DataFrame:
+    """Per column, side by side: nulls, estimated distinct values, smallest and largest.
+
+    One global aggregation over both tables. Distinct counts are HLL sketches of a
+    64-bit hash of each non-null value (any type, exact for small counts, about 1%
+    off otherwise); smallest and largest values are exact and reported as text.
+    """
+    s, t, cols = align(s, t, columns)
+    both = tagged_union(s, t)
+    types = {f.name: f.dataType for f in both.schema.fields}
+    orderable = {c for c in cols if not isinstance(types[c], T.MapType)}
+    aggs = []
+    for i, c in enumerate(cols):
+        for side, tag in ((0, "s"), (1, "t")):
+            mine = F.col(SIDE) == side
+            value = F.when(mine, F.col(c))
+            hashed = F.when(mine & F.col(c).isNotNull(), F.xxhash64(F.col(c)))
+            aggs += [F.count_if(mine & F.col(c).isNull()).alias(f"{tag}_n{i}"),
+                     F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(hashed, lg_k)),
+                                F.lit(0)).cast("long").alias(f"{tag}_d{i}")]
+            if c in orderable:
+                aggs += [F.min(value).alias(f"{tag}_lo{i}"), F.max(value).alias(f"{tag}_hi{i}")]
+    wide = both.agg(*aggs)
+
+    def text_of(name: str, c: str):
+        return as_text(F.col(name), types[c]) if c in orderable else F.lit(None).cast("string")
+
+    entries = F.array(*[
+        F.struct(F.lit(c).alias("column_name"),
+                 F.col(f"s_n{i}").alias("source_nulls"), F.col(f"t_n{i}").alias("target_nulls"),
+                 F.col(f"s_d{i}").alias("source_distinct"), F.col(f"t_d{i}").alias("target_distinct"),
+                 text_of(f"s_lo{i}", c).alias("source_min"), text_of(f"t_lo{i}", c).alias("target_min"),
+                 text_of(f"s_hi{i}", c).alias("source_max"), text_of(f"t_hi{i}", c).alias("target_max"))
+        for i, c in enumerate(cols)])
+    return wide.select(F.inline(entries))
+
+
 def compare_totals_by(s: DataFrame, t: DataFrame, by: list[str], amount: str) -> DataFrame:
     """Row counts and exact amount sums per group on both sides, with a match flag."""
     dec = "decimal(38,2)"

@@ -57,6 +57,12 @@ def compare_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     return compare.compare_totals(s, t, sum_columns=["payment_id", "merchant_id", "amount"])
 
 
+def compare_column_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Nulls, estimated distinct values, smallest and largest value of every column."""
+    s, t = _pair(spark, tables_dir)
+    return compare.compare_profiles(s, t)
+
+
 def compare_totals_by_merchant(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Row counts and amount totals per merchant on both sides."""
     s, t = _pair(spark, tables_dir)

@@ -124,3 +124,18 @@ def test_spot_check_sample_is_reproducible_and_fair(spark, sf001):
     for m, n in per.items():
         mean, sd = 0.01 * n, math.sqrt(n * 0.01 * 0.99)
         assert abs(kept.get(m, 0) - mean) <= 4 * sd + 1e-9
+
+
+def test_column_profiles_within_bounds(spark, odd):
+    rows = {r.column_name: r for r in payments.compare_column_profiles(spark, odd).collect()}
+    con = duck(odd)
+    for col in ("payment_id", "merchant_id", "payer_email", "amount", "created_at", "tags"):
+        for side, table in (("source", "source_payments"), ("target", "lake_payments")):
+            nulls, distinct = con.execute(
+                f"SELECT count(*) FILTER (WHERE {col} IS NULL), count(DISTINCT {col}) FROM {table}").fetchone()
+            r = rows[col]
+            assert getattr(r, f"{side}_nulls") == nulls
+            est = getattr(r, f"{side}_distinct")
+            assert est == distinct if distinct < 100 else abs(est - distinct) <= 0.05 * distinct
+    lo, hi = con.execute("SELECT min(amount), max(amount) FROM source_payments").fetchone()
+    assert rows["amount"].source_min == str(lo) and rows["amount"].source_max == str(hi)
