@@ -45,14 +45,11 @@ def whole_seconds_between(later: Column, earlier: Column) -> Column:
 def utc_text(ts: Column) -> Column:
     """``yyyy-MM-dd HH:mm:ss[.ffffff]`` in UTC with trailing fraction zeros dropped.
 
-    Built from epoch microseconds and a UTC calendar date, so no time-zone conversion
-    (and no daylight-saving ambiguity) is involved.
+    The epoch as a zone-less timestamp plus the instant's exact microseconds, so no
+    time-zone conversion (and no daylight-saving ambiguity) is involved.
     """
-    micros = F.unix_micros(ts)
-    day = utc_date(ts)
-    of_day = F.pmod(micros, F.lit(MICROS_PER_DAY))
-    hour = floor_div(of_day, 3_600_000_000).cast("int")
-    minute = floor_div(of_day % 3_600_000_000, 60_000_000).cast("int")
-    second = ((of_day % 60_000_000).cast("decimal(20,0)") / F.lit(1_000_000)).cast("decimal(8,6)")
-    wall = F.make_timestamp_ntz(F.year(day), F.month(day), F.dayofmonth(day), hour, minute, second)
+    seconds = (F.unix_micros(ts).cast("decimal(20,0)") / F.lit(MICROS_PER_SECOND)).cast(
+        "decimal(18,6)")
+    wall = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz") + F.make_dt_interval(
+        F.lit(0), F.lit(0), F.lit(0), seconds)
     return wall.cast("string")

@@ -19,6 +19,11 @@ from pyspark.sql import types as T
 from haulcheck.functions.time import utc_text
 
 SIDE = "__side"
+
+
+def quote(name: str) -> str:
+    """A column name as a SQL identifier."""
+    return "`" + name.replace("`", "``") + "`"
 OUTCOMES = ("equal", "changed", "source_only", "target_only")
 
 
@@ -216,15 +221,16 @@ def compare_totals(s: DataFrame, t: DataFrame, columns: list[str] | None = None,
     if sum_columns is None:
         sum_columns = [f.name for f in s.schema.fields if isinstance(f.dataType, exact)]
     dec = "decimal(38,2)"
-    src, tgt = F.col(SIDE) == 0, F.col(SIDE) == 1
-    aggs = [F.count_if(src).alias("source_rows"), F.count_if(tgt).alias("target_rows")]
+    # Wide aggregations are written as SQL expressions: one call per aggregate
+    # instead of one per column operation keeps plan building fast for wide tables.
+    aggs = [f"count_if({SIDE} = 0) AS source_rows", f"count_if({SIDE} = 1) AS target_rows"]
     for i, c in enumerate(cols):
-        aggs += [F.count_if(src & F.col(c).isNull()).alias(f"s_n{i}"),
-                 F.count_if(tgt & F.col(c).isNull()).alias(f"t_n{i}")]
+        aggs += [f"count_if({SIDE} = 0 AND {quote(c)} IS NULL) AS s_n{i}",
+                 f"count_if({SIDE} = 1 AND {quote(c)} IS NULL) AS t_n{i}"]
         if c in sum_columns:
-            v = F.col(c).cast(dec)
-            aggs += [F.sum(F.when(src, v)).cast(dec).alias(f"s_s{i}"),
-                     F.sum(F.when(tgt, v)).cast(dec).alias(f"t_s{i}")]
+            aggs += [f"CAST(sum(CASE WHEN {SIDE} = 0 THEN CAST({quote(c)} AS {dec}) END) AS {dec}) AS s_s{i}",
+                     f"CAST(sum(CASE WHEN {SIDE} = 1 THEN CAST({quote(c)} AS {dec}) END) AS {dec}) AS t_s{i}"]
+    aggs = [F.expr(a) for a in aggs]
     wide = tagged_union(s, t).agg(*aggs)
     entries = F.array(*[
         F.struct(F.lit(c).alias("column_name"),
@@ -238,12 +244,13 @@ def compare_totals(s: DataFrame, t: DataFrame, columns: list[str] | None = None,
 
 
 def compare_profiles(s: DataFrame, t: DataFrame, columns: list[str] | None = None,
-                     lg_k: int = 14) -> DataFrame:
+                     lg_k: int = 12) -> DataFrame:
     """Per column, side by side: nulls, estimated distinct values, smallest and largest.
 
     One global aggregation over both tables. Distinct counts are HLL sketches of a
     64-bit hash of each non-null value (any type, exact for small counts, about 1%
-    off otherwise); smallest and largest values are exact and reported as text.
+    off otherwise at the default size); smallest and largest values are exact and reported
+    as text.
     """
     s, t, cols = align(s, t, columns)
     both = tagged_union(s, t)
@@ -252,14 +259,14 @@ def compare_profiles(s: DataFrame, t: DataFrame, columns: list[str] | None = Non
     aggs = []
     for i, c in enumerate(cols):
         for side, tag in ((0, "s"), (1, "t")):
-            mine = F.col(SIDE) == side
-            value = F.when(mine, F.col(c))
-            hashed = F.when(mine & F.col(c).isNotNull(), F.xxhash64(F.col(c)))
-            aggs += [F.count_if(mine & F.col(c).isNull()).alias(f"{tag}_n{i}"),
-                     F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(hashed, lg_k)),
-                                F.lit(0)).cast("long").alias(f"{tag}_d{i}")]
+            mine, col = f"{SIDE} = {side}", quote(c)
+            aggs += [f"count_if({mine} AND {col} IS NULL) AS {tag}_n{i}",
+                     f"CAST(coalesce(hll_sketch_estimate(hll_sketch_agg(CASE WHEN {mine} AND "
+                     f"{col} IS NOT NULL THEN xxhash64({col}) END, {lg_k})), 0) AS BIGINT) AS {tag}_d{i}"]
             if c in orderable:
-                aggs += [F.min(value).alias(f"{tag}_lo{i}"), F.max(value).alias(f"{tag}_hi{i}")]
+                aggs += [f"min(CASE WHEN {mine} THEN {col} END) AS {tag}_lo{i}",
+                         f"max(CASE WHEN {mine} THEN {col} END) AS {tag}_hi{i}"]
+    aggs = [F.expr(a) for a in aggs]
     wide = both.agg(*aggs)
 
     def text_of(name: str, c: str):
