@@ -172,3 +172,20 @@ def test_previous_row_across_buckets_matches_a_plain_lag(spark):
     w = Window.partitionBy("k").orderBy("at", "s")
     want = df.select("k", "at", "s", F.lag("s").over(w).alias("prev_s"), F.lag("at").over(w).alias("prev_at"))
     assert sorted(map(tuple, got.collect()), key=repr) == sorted(map(tuple, want.collect()), key=repr)
+
+
+def test_a_key_holding_a_third_of_the_rows(spark):
+    # Key 0 holds a third of both tables; results are checked against plain Python.
+    n = 30_000
+    src = spark.range(n).select(
+        F.when(F.col("id") % 3 == 0, F.lit(0)).otherwise(F.col("id")).alias("k"),
+        (F.col("id") % 7).cast("string").alias("v")).repartition(8)
+    tgt = src.where("NOT (k = 0 AND v = '3')")
+    out = {r.k: r for r in compare.compare_rows(src, tgt, ["k"]).collect()}
+    hot = out[0]
+    expected_src = n // 3 + (1 if n % 3 else 0)
+    assert hot.outcome == "changed" and hot.source_rows == expected_src
+    assert hot.target_rows == expected_src - sum(1 for i in range(0, n, 3) if i % 7 == 3)
+    assert sum(1 for r in out.values() if r.outcome == "equal") == len(out) - 1
+    latest = merge.latest_per_key(src.withColumn("at", F.lit(None).cast("timestamp")), ["k"], "at")
+    assert latest.where("k = 0").first().v == "0"
