@@ -14,8 +14,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 # Settings a deployment should carry for these jobs. AQE re-plans joins at run time
 # (broadcast only when the measured side is small, split skewed partitions, coalesce
-# small shuffle outputs); the session time zone pins every text rendering of time.
+# small shuffle outputs); the session time zone pins every text rendering of time;
+# turning off Python call-site capture saves several round trips to the JVM for every
+# column expression while a plan is built (error messages lose the Python line).
 RECOMMENDED_CONF = {
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
