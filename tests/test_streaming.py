@@ -106,3 +106,24 @@ def test_cdc_merge_keeps_the_latest_change_whatever_the_arrival_order(spark):
     assert rows == sorted([(1, "captured", Decimal("1.50"), None), (1, "captured", Decimal("1.50"), None),
                            (None, "keyless", None, None), (2, "pending", Decimal("2.00"), None),
                            (3, "", None, "")], key=repr)
+
+
+def test_stuck_run_alerts_fire_once_when_no_outcome_arrives_in_time(spark):
+    base = tempfile.mkdtemp(prefix="run-")
+    src, out, ckpt = f"{base}/in", f"{base}/out", f"{base}/ckpt"
+    schema = spark.createDataFrame([], RECORD_SCHEMA).schema
+    # a: outcome after 30 minutes (no alert); b: outcome after 90 minutes (alert);
+    # c: never finishes (alert once the watermark passes its deadline);
+    # d: a repeated running record and an early outcome (no alert).
+    first = [_rec("a", "running", 1, None, 0), _rec("b", "running", 2, None, 0),
+             _rec("c", "running", 3, None, 5), _rec("d", "running", 4, None, 0),
+             _rec("d", "running", 4, None, 0)]
+    _land(spark, first, RECORD_SCHEMA, src)
+    jobs.start_stuck_run_alerts(spark, src, schema, out, ckpt, 3600, available_now=True).awaitTermination()
+    later = [_rec("a", "success", 1, 9, 30), _rec("d", "failed", 4, 9, 10), _rec("b", "success", 2, 9, 90),
+             _rec("zz-marker", "running", 0, None, 60 * 48)]
+    _land(spark, later, RECORD_SCHEMA, src)
+    jobs.start_stuck_run_alerts(spark, src, schema, out, ckpt, 3600, available_now=True).awaitTermination()
+    rows = sorted((r.runId, r.startTime, r.alert_at.replace(tzinfo=None))
+                  for r in spark.read.parquet(out).collect())
+    assert rows == [("b", 2, dt.datetime(2026, 3, 2, 11, 0)), ("c", 3, dt.datetime(2026, 3, 2, 11, 5))]
