@@ -42,5 +42,8 @@ def test_no_python_in_the_plan(spark, sf001, report):
     assert "MapInPandas" not in plan
 
 
-def test_heavy_hitters_is_the_only_python_step(spark, sf001):
-    assert "MapInPandas" in plan_of(payments.heavy_merchants(spark, sf001))
+def test_heavy_hitters_run_python_once_over_the_input(spark, sf001):
+    # The per-task summaries are computed and checkpointed when the report is built;
+    # the returned plan only merges the checkpointed summaries.
+    plan = plan_of(payments.heavy_merchants(spark, sf001))
+    assert "MapInPandas" not in plan and "ExistingRDD" in plan
