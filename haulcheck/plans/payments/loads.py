@@ -154,15 +154,18 @@ def reconcile_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     start = audit.now_ms()
     sink = _lake_sink(root, "reconcile_report")
     report = compare.reconcile(s, t, ["payment_id"], "amount")
+    before = sink_count(spark, sink)
     write_lake_table(report, root, LAKE_DATABASE, "reconcile_report")
     written = read_sink(spark, sink)
     totals = written.agg(F.sum("source_rows").alias("s"), F.sum("target_rows").alias("t"),
-                         F.sum(F.when(F.col("outcome") != "equal", F.col("keys"))).alias("bad")).first()
+                         F.sum(F.when(F.col("outcome") != "equal", F.col("keys"))).alias("bad"),
+                         F.count(F.lit(1)).alias("rows")).first()
     audit.append_audit(spark, audit_path, audit.RunRecord.build(
         "reconcile_ingest", "success", start,
-        f"Reconciliation complete; {totals['bad'] or 0} keys differ",
-        source_row_count=totals["s"], before_target_count=totals["t"],
-        after_target_count=totals["t"]))
+        f"Reconciliation complete; {totals['bad'] or 0} keys differ; "
+        f"{totals['s']} source rows, {totals['t']} target rows",
+        source_row_count=totals["s"], before_target_count=before,
+        after_target_count=totals["rows"]))
     return written
 
 
