@@ -161,3 +161,28 @@ def test_catalog_sink_replaces_whatever_the_mode(spark, run_dir):
         rec = ingest.ingest(spark, SourceSpec(kind="databricks", relation="catalog_src"), sink,
                             f"{run_dir}/audit")
         assert rec.after_target_count == 2 and spark.table(name).count() == 2
+
+
+def test_merge_into_lake_replaces_in_place_and_survives_a_failed_write(spark, run_dir):
+    import datetime as dt
+
+    from haulcheck.jobs.merge import REPEATED_SUFFIX, merge_into_lake
+    target = spark.createDataFrame([(1, "old"), (2, "old"), (None, "keyless")], "id long, status string")
+    write_lake_table(target, run_dir, "db", "t")
+    t0 = dt.datetime(2026, 3, 1)
+    changes = spark.createDataFrame([(1, 1, "new", t0), (2, 1, "newer", t0 + dt.timedelta(1)),
+                                     (3, 9, "added", t0)],
+                                    "change_id long, id long, status string, changed_at timestamp")
+    rec = merge_into_lake(spark, changes, run_dir, "db", "t", "id", ["status"],
+                          ["changed_at", "change_id"], f"{run_dir}/audit", "m1")
+    rows = sorted(((r.id, r.status) for r in spark.read.parquet(f"{run_dir}/db/t").collect()), key=repr)
+    assert rows == sorted([(1, "newer"), (2, "old"), (None, "keyless"), (9, "added")], key=repr)
+    assert "1 keys repeat" in rec.status_message
+    assert [r.id for r in spark.read.parquet(f"{run_dir}/db/t{REPEATED_SUFFIX}").collect()] == [1]
+    bad = changes.where(F.coalesce(F.raise_error(F.lit("stop")).cast("boolean"), F.lit(True)))
+    with pytest.raises(Exception):
+        merge_into_lake(spark, bad, run_dir, "db", "t", "id", ["status"],
+                        ["changed_at", "change_id"], f"{run_dir}/audit", "m2")
+    assert spark.read.parquet(f"{run_dir}/db/t").count() == 4
+    statuses = {r.run_id: r.job_status for r in audit.read_audit(spark, f"{run_dir}/audit").collect()}
+    assert statuses == {"m1": "success", "m2": "failed"}
