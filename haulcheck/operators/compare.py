@@ -16,7 +16,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from haulcheck.functions.time import utc_text
 
 SIDE = "__side"
 
@@ -24,6 +23,13 @@ SIDE = "__side"
 def quote(name: str) -> str:
     """A column name as a SQL identifier."""
     return "`" + name.replace("`", "``") + "`"
+
+
+def literal(text: str) -> str:
+    """A text as a SQL string literal."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 OUTCOMES = ("equal", "changed", "source_only", "target_only")
 
 
@@ -162,22 +168,27 @@ def reconcile(s: DataFrame, t: DataFrame, keys: list[str], amount: str,
         F.coalesce(F.sum("target_amount"), F.lit(0)).cast(dec).alias("target_amount"))
 
 
-def as_text(c: Column, dtype: T.DataType) -> Column:
-    """A value as comparison text: numbers plain, instants in UTC, arrays as JSON."""
+def text_sql(expr: str, dtype: T.DataType) -> str:
+    """SQL rendering a value as comparison text: numbers plain, instants in UTC, arrays
+    as JSON, null staying null.
+
+    Instants are the epoch as a zone-less timestamp plus their exact microseconds, so
+    the text does not depend on the session time zone.
+    """
     if isinstance(dtype, T.StringType):
-        return c
+        return expr
     if isinstance(dtype, T.TimestampType):
-        return utc_text(c)
-    if isinstance(dtype, T.TimestampNTZType):
-        return c.cast("string")
+        micros = f"CAST(CAST(unix_micros({expr}) AS DECIMAL(20,0)) / 1000000 AS DECIMAL(18,6))"
+        return (f"CAST(TIMESTAMP_NTZ'1970-01-01 00:00:00' + make_dt_interval(0, 0, 0, {micros})"
+                " AS STRING)")
     if isinstance(dtype, (T.ArrayType, T.MapType, T.StructType)):
-        return F.to_json(c)
+        return f"to_json({expr})"
     if isinstance(dtype, (T.FloatType, T.DoubleType)):
         # Plain notation where a decimal can hold the value, Spark's text otherwise.
-        plain = F.regexp_replace(F.regexp_replace(
-            c.try_cast("decimal(38,18)").cast("string"), "(\\.[0-9]*?)0+$", "$1"), "\\.$", "")
-        return F.coalesce(plain, c.cast("string"))
-    return c.cast("string")
+        plain = (f"regexp_replace(regexp_replace(CAST(try_cast({expr} AS DECIMAL(38,18)) AS STRING),"
+                 r" '(\\.[0-9]*?)0+$', '$1'), '\\.$', '')")
+        return f"coalesce({plain}, CAST({expr} AS STRING))"
+    return f"CAST({expr} AS STRING)"
 
 
 def compare_cells(s: DataFrame, t: DataFrame, keys: list[str],
@@ -199,13 +210,13 @@ def compare_cells(s: DataFrame, t: DataFrame, keys: list[str],
         F.first(F.when(F.col(SIDE) == 1, row), ignorenulls=True).alias("tv"))
         .where((F.col("sc") == 1) & (F.col("tc") == 1)))
     original_types = {f.name: f.dataType for f in s.schema.fields}
-    cells = F.array(*[
-        F.struct(F.lit(c).alias("column_name"),
-                 as_text(F.col("sv")[c], original_types[c]).alias("source_value"),
-                 as_text(F.col("tv")[c], original_types[c]).alias("target_value"),
-                 (~F.col("sv")[c].eqNullSafe(F.col("tv")[c])).alias("differs"))
-        for c in values])
-    return (paired.select(*keys, F.inline(cells))
+    cells = ", ".join(
+        f"named_struct('column_name', {literal(c)}, "
+        f"'source_value', {text_sql(f'sv.{quote(c)}', original_types[c])}, "
+        f"'target_value', {text_sql(f'tv.{quote(c)}', original_types[c])}, "
+        f"'differs', NOT (sv.{quote(c)} <=> tv.{quote(c)}))"
+        for c in values)
+    return (paired.select(*keys, F.expr(f"inline(array({cells}))"))
             .where("differs").drop("differs"))
 
 
@@ -269,17 +280,16 @@ def compare_profiles(s: DataFrame, t: DataFrame, columns: list[str] | None = Non
     aggs = [F.expr(a) for a in aggs]
     wide = both.agg(*aggs)
 
-    def text_of(name: str, c: str):
-        return as_text(F.col(name), types[c]) if c in orderable else F.lit(None).cast("string")
+    def text_of(name: str, c: str) -> str:
+        return text_sql(name, types[c]) if c in orderable else "CAST(NULL AS STRING)"
 
-    entries = F.array(*[
-        F.struct(F.lit(c).alias("column_name"),
-                 F.col(f"s_n{i}").alias("source_nulls"), F.col(f"t_n{i}").alias("target_nulls"),
-                 F.col(f"s_d{i}").alias("source_distinct"), F.col(f"t_d{i}").alias("target_distinct"),
-                 text_of(f"s_lo{i}", c).alias("source_min"), text_of(f"t_lo{i}", c).alias("target_min"),
-                 text_of(f"s_hi{i}", c).alias("source_max"), text_of(f"t_hi{i}", c).alias("target_max"))
-        for i, c in enumerate(cols)])
-    return wide.select(F.inline(entries))
+    entries = ", ".join(
+        f"named_struct('column_name', {literal(c)}, 'source_nulls', s_n{i}, 'target_nulls', t_n{i}, "
+        f"'source_distinct', s_d{i}, 'target_distinct', t_d{i}, "
+        f"'source_min', {text_of(f's_lo{i}', c)}, 'target_min', {text_of(f't_lo{i}', c)}, "
+        f"'source_max', {text_of(f's_hi{i}', c)}, 'target_max', {text_of(f't_hi{i}', c)})"
+        for i, c in enumerate(cols))
+    return wide.select(F.expr(f"inline(array({entries}))"))
 
 
 def compare_totals_by(s: DataFrame, t: DataFrame, by: list[str], amount: str) -> DataFrame:
