@@ -186,3 +186,12 @@ def test_merge_into_lake_replaces_in_place_and_survives_a_failed_write(spark, ru
     assert spark.read.parquet(f"{run_dir}/db/t").count() == 4
     statuses = {r.run_id: r.job_status for r in audit.read_audit(spark, f"{run_dir}/audit").collect()}
     assert statuses == {"m1": "success", "m2": "failed"}
+
+
+def test_partitioned_lake_write_prunes_on_read(spark, run_dir):
+    df = spark.range(20).select(F.col("id"), (F.col("id") % 4).alias("part"))
+    write_lake_table(df, run_dir, "db", "parts", partition_by=("part",))
+    back = spark.read.parquet(f"{run_dir}/db/parts").where("part = 2")
+    plan = back._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(part" in plan
+    assert sorted(r.id for r in back.collect()) == [2, 6, 10, 14, 18]
