@@ -195,3 +195,16 @@ def test_partitioned_lake_write_prunes_on_read(spark, run_dir):
     plan = back._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(part" in plan
     assert sorted(r.id for r in back.collect()) == [2, 6, 10, 14, 18]
+
+
+def test_command_line_runs_an_sql_job(spark, run_dir):
+    from haulcheck.jobs.cli import main
+    _rows(spark, 3).createOrReplaceTempView("cli_src")
+    code = main(["etl", "--auditPath", f"{run_dir}/audit", "--etlSqlQuery",
+                 "SELECT id, v FROM cli_src WHERE id > 0", "--targetSourceType", "s3",
+                 "--targetRoot", run_dir, "--targetDatabase", "db", "--targetDbTable", "cli_out",
+                 "--submission_id", "submission_20260301000000", "--ansi", "false"])
+    assert code == 0
+    assert spark.read.parquet(f"{run_dir}/db/cli_out").count() == 2
+    rec = audit.read_audit(spark, f"{run_dir}/audit").first()
+    assert (rec.run_id, rec.job_status, rec.source_row_count) == ("submission_20260301000000", "success", 2)
