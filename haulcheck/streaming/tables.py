@@ -5,14 +5,24 @@
 replay is idempotent). The current table is the row of the latest batch per key,
 resolved with one aggregation when read. The log grows with the number of changed
 rows, not with the table, so each micro-batch costs what it changed.
+
+``compact`` writes the current table as a snapshot in a new folder; reads then take the
+latest snapshot plus the batches after it (pruned on ``batch_id``), so a long-running
+stream is read in proportion to its state, not its history. Nothing is deleted: older
+batch folders stay for the retention policy of the store to remove.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from haulcheck import fs
+
 BATCH = "batch_id"
+SNAPSHOT = "upto"
 
 
 class KeyedUpdateLog:
@@ -23,9 +33,47 @@ class KeyedUpdateLog:
     def upsert(self, updates: DataFrame, batch_id: int) -> None:
         updates.write.mode("overwrite").parquet(f"{self.path}/{BATCH}={batch_id}")
 
-    def current(self, spark: SparkSession) -> DataFrame:
+    @property
+    def snapshots(self) -> str:
+        return f"{self.path}_snapshots"
+
+    def _complete_snapshots(self, spark: SparkSession) -> dict[int, str]:
+        out: dict[int, str] = {}
+        for name in fs.list_names(spark, self.snapshots):
+            if name.startswith(f"{SNAPSHOT}=") and fs.exists(spark, f"{self.snapshots}/{name}/_SUCCESS"):
+                out[int(name.split("=", 1)[1].split("-", 1)[0])] = name
+        return out
+
+    def latest_snapshot(self, spark: SparkSession) -> int | None:
+        done = self._complete_snapshots(spark)
+        return max(done) if done else None
+
+    def _rows(self, spark: SparkSession) -> DataFrame:
         log = spark.read.parquet(self.path)
-        cols = [c for c in log.columns if c != BATCH]
-        best = log.groupBy(*self.keys).agg(
+        done = self._complete_snapshots(spark)
+        if not done:
+            return log
+        upto = max(done)
+        snap = spark.read.parquet(f"{self.snapshots}/{done[upto]}").withColumn(
+            BATCH, F.lit(upto).cast(log.schema[BATCH].dataType))
+        return snap.unionByName(log.where(F.col(BATCH) > upto))
+
+    def current(self, spark: SparkSession) -> DataFrame:
+        rows = self._rows(spark)
+        cols = [c for c in rows.columns if c != BATCH]
+        best = rows.groupBy(*self.keys).agg(
             F.max_by(F.struct(*[F.col(c) for c in cols]), F.col(BATCH)).alias("__r"))
         return best.select(*[F.col(f"__r.{c}").alias(c) for c in cols])
+
+    def compact(self, spark: SparkSession) -> int | None:
+        """Write the current table as a snapshot of every batch so far; returns its batch id.
+
+        Each attempt writes a new folder, so an interrupted compaction never blocks the
+        next; readers use only snapshots whose write finished.
+        """
+        upto = spark.read.parquet(self.path).agg(F.max(BATCH)).first()[0]
+        if upto is None or upto == self.latest_snapshot(spark):
+            return upto
+        folder = f"{self.snapshots}/{SNAPSHOT}={upto}-{uuid.uuid4().hex}"
+        self.current(spark).write.mode("errorifexists").parquet(folder)
+        return upto

@@ -127,3 +127,17 @@ def test_stuck_run_alerts_fire_once_when_no_outcome_arrives_in_time(spark):
     rows = sorted((r.runId, r.startTime, r.alert_at.replace(tzinfo=None))
                   for r in spark.read.parquet(out).collect())
     assert rows == [("b", 2, dt.datetime(2026, 3, 2, 11, 0)), ("c", 3, dt.datetime(2026, 3, 2, 11, 5))]
+
+
+def test_update_log_compaction_keeps_the_current_table(spark):
+    from haulcheck.streaming.tables import KeyedUpdateLog
+    log = KeyedUpdateLog(tempfile.mkdtemp(prefix="run-") + "/state", ["k"])
+    log.upsert(spark.createDataFrame([("a", 1), ("b", 1)], "k string, v int"), 0)
+    log.upsert(spark.createDataFrame([("a", 2)], "k string, v int"), 1)
+    assert log.compact(spark) == 1 and log.latest_snapshot(spark) == 1
+    log.upsert(spark.createDataFrame([("b", 3), ("c", 3)], "k string, v int"), 2)
+    assert sorted(map(tuple, log.current(spark).collect())) == [("a", 2), ("b", 3), ("c", 3)]
+    plan = log.current(spark)._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters" in plan and "batch_id" in plan
+    assert log.compact(spark) == 2
+    assert sorted(map(tuple, log.current(spark).collect())) == [("a", 2), ("b", 3), ("c", 3)]
