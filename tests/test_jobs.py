@@ -208,3 +208,20 @@ def test_command_line_runs_an_sql_job(spark, run_dir):
     assert spark.read.parquet(f"{run_dir}/db/cli_out").count() == 2
     rec = audit.read_audit(spark, f"{run_dir}/audit").first()
     assert (rec.run_id, rec.job_status, rec.source_row_count) == ("submission_20260301000000", "success", 2)
+
+
+@pytest.mark.parametrize("mode", ["overwrite", "append", "ignore", "error"])
+def test_modes_on_an_absent_table_and_empty_input(spark, run_dir, mode):
+    sink = SinkSpec(kind="lake", root=run_dir, database="db", table=f"new_{mode}", mode=mode)
+    read, written = ingest.write_with_counts(_rows(spark, 0), sink)
+    assert (read, written) == (0, 0)
+    back = read_sink(spark, sink)
+    assert back.count() == 0 and back.columns == ["id", "v"]
+
+
+def test_unknown_query_or_table_flag_is_rejected():
+    from haulcheck.jobs.cli import parser, source_from_args
+    a = parser().parse_args(["ingest", "--auditPath", "/a", "--inputSourceType", "postgresql",
+                             "--inputDbTable", "t", "--inputQueryOrTableFlag", "view"])
+    with pytest.raises(ValueError):
+        source_from_args(a)

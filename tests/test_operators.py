@@ -189,3 +189,24 @@ def test_a_key_holding_a_third_of_the_rows(spark):
     assert sum(1 for r in out.values() if r.outcome == "equal") == len(out) - 1
     latest = merge.latest_per_key(src.withColumn("at", F.lit(None).cast("timestamp")), ["k"], "at")
     assert latest.where("k = 0").first().v == "0"
+
+
+def test_alarm_steps_at_the_band_edges(spark):
+    from haulcheck.plans.metrics.reports import alarms
+    t0 = dt.datetime(2026, 3, 1)
+    # Memory threshold 70: excess 0, 10 and 20 exactly, then 9.999.
+    values = [70.0, 80.0, 90.0, 79.999]
+    rows = [("g", "i", "MemoryUtilization", t0 + dt.timedelta(minutes=5 * k), v, t0)
+            for k, v in enumerate(values)]
+    df = spark.createDataFrame(rows, "group_name string, InstanceId string, metric string, "
+                                     "ts timestamp, value double, received_at timestamp")
+    got = sorted((r.period_start, r.step) for r in alarms(df).collect())
+    assert got == [(t0 + dt.timedelta(minutes=5), 2), (t0 + dt.timedelta(minutes=10), 3),
+                   (t0 + dt.timedelta(minutes=15), 1)]
+
+
+def test_comparisons_reject_a_missing_column(spark):
+    import pytest
+    s, t = _pair(spark)
+    with pytest.raises(ValueError):
+        compare.compare_rows(s, t.drop("v"), ["k"])
