@@ -210,3 +210,31 @@ def test_comparisons_reject_a_missing_column(spark):
     s, t = _pair(spark)
     with pytest.raises(ValueError):
         compare.compare_rows(s, t.drop("v"), ["k"])
+
+
+def test_driver_status_shaping(spark):
+    from haulcheck.plans.runs.reports import shape_driver_status
+    t0 = dt.datetime(2026, 3, 1)
+    t1 = t0 + dt.timedelta(hours=1)
+    polls = spark.createDataFrame(
+        [("d1", "FINISHED", "10.0.0.1:7078", t1), ("d2", "finished", "10.0.0.2:1", t1),
+         ("d3", "RUNNING", None, t1), ("d4", "FAILED", "10.0.0.9:1", t1),
+         ("d5", "UNKNOWN", "10.0.0.3", t1), ("d5", "UNKNOWN", "10.0.0.3", t1)],
+        "driver_id string, driverState string, workerHostPort string, polled_at timestamp")
+    hosts = spark.createDataFrame(
+        [("i-1", "10.0.0.1", "100.64.0.9", "running", "g", t0),
+         ("i-1", "10.0.0.1", "100.64.0.1", "running", "g", t1),
+         ("i-2", "10.0.0.1", "100.64.0.0", "stopped", "g", t1),
+         ("i-3", "10.0.0.2", None, "running", "g", t1),
+         ("i-4", "10.0.0.3", "100.64.0.5", "running", "g", t0),
+         ("i-5", "10.0.0.3", "100.64.0.4", "stopped", "g", t1)],
+        "InstanceId string, PrivateIpAddress string, PublicIpAddress string, state string, "
+        "group_name string, observed_at timestamp")
+    got = sorted((r.driver_id, r.state, r.worker_host, r.public_ip)
+                 for r in shape_driver_status(polls, hosts).collect())
+    assert got == sorted([("d1", "COMPLETED", "10.0.0.1", "100.64.0.1"),
+                          ("d2", "finished", "10.0.0.2", None),
+                          ("d3", "RUNNING", None, None),
+                          ("d4", "FAILED", "10.0.0.9", None),
+                          ("d5", "UNKNOWN", "10.0.0.3", None),
+                          ("d5", "UNKNOWN", "10.0.0.3", None)], key=repr)
