@@ -238,3 +238,21 @@ def test_driver_status_shaping(spark):
                           ("d4", "FAILED", "10.0.0.9", None),
                           ("d5", "UNKNOWN", "10.0.0.3", None),
                           ("d5", "UNKNOWN", "10.0.0.3", None)], key=repr)
+
+
+def test_file_inventory_names(spark):
+    from haulcheck.plans.listing.reports import folder_stats, inventory
+    t0 = dt.datetime(2026, 3, 1)
+    rows = [("scripts/a.b.py", "b", 10), ("scripts/a.b.py", "b", 10), ("up/no_dot", "b", 5),
+            ("up/ünï côdé.tar.gz", "b", 7), ("up/.hidden", "b", 3), ("up/_tmp", "b", 3),
+            ("up/empty.txt", "b", 0), ("lake/db/t/part-0.parquet", "b", 200_000_000),
+            ("lake/db/t/_SUCCESS", "b", 0), ("lake/db/u/part-0.parquet", "b", 5)]
+    listing = spark.createDataFrame([(k, bk, sz, t0, "0" * 32) for k, bk, sz in rows],
+                                    "object_key string, bucket string, size long, "
+                                    "last_modified timestamp, etag string")
+    inv = sorted((r.file_name, r.stem) for r in inventory(listing).collect())
+    assert inv == sorted([("a.b.py", "a"), ("no_dot", "no_dot"), ("ünï côdé.tar.gz", "ünï côdé"),
+                          ("part-0.parquet", "part-0"), ("part-0.parquet", "part-0")])
+    stats = {r.folder: (r.files, r.bytes, r.small_files, r.has_success)
+             for r in folder_stats(listing).collect()}
+    assert stats == {"lake/db/t": (1, 200_000_000, 0, True), "lake/db/u": (1, 5, 1, False)}
