@@ -256,3 +256,33 @@ def test_file_inventory_names(spark):
     stats = {r.folder: (r.files, r.bytes, r.small_files, r.has_success)
              for r in folder_stats(listing).collect()}
     assert stats == {"lake/db/t": (1, 200_000_000, 0, True), "lake/db/u": (1, 5, 1, False)}
+
+
+def test_request_parsing_rules(spark, tmp_path):
+    from haulcheck.plans.runs import reports as runs
+    t0 = dt.datetime(2026, 3, 1)
+    # Invented requests; the password values are made up for the test.
+    reqs = [("s1", t0, {"inputSourceType": "postgresql", "inputNumPartitions": "8", "inputSpark": "Yes",
+                        "inputPassword": "made-up-1"}),
+            ("s2", t0, {"inputSourceType": "PostgreSQL", "targetWriteMode": "Append"}),
+            ("s3", t0, {"inputSourceType": "mssql", "targetWriteMode": "append", "inputNumPartitions": "0"}),
+            ("s4", t0, {"inputSourceType": "snowflake", "inputNumPartitions": "１２", "performETL": " on"}),
+            ("s5", t0, {"inputSourceType": "redshift", "targetWriteMode": "ignore", "performETL": "off"}),
+            ("s5", t0, {"inputSourceType": "redshift", "targetWriteMode": "ignore", "performETL": "off"})]
+    df = spark.createDataFrame(reqs, "submission_id string, requested_at timestamp, "
+                                     "notebook_params map<string,string>")
+    path = str(tmp_path / "job_requests.parquet")
+    df.write.parquet(path)
+    parsed = {r.submission_id: r for r in runs.parse_job_requests(spark, str(tmp_path)).collect()}
+    assert len(parsed) == 5
+    assert (parsed["s1"].source_type, parsed["s1"].write_mode, parsed["s1"].num_partitions,
+            parsed["s1"].input_spark, parsed["s1"].valid) == ("postgresql", "overwrite", 8, True, True)
+    assert parsed["s2"].source_type is None and parsed["s2"].write_mode is None and not parsed["s2"].valid
+    assert parsed["s3"].num_partitions is None and not parsed["s3"].valid
+    assert parsed["s4"].num_partitions is None and parsed["s4"].perform_etl is None
+    assert parsed["s5"].perform_etl is False and parsed["s5"].valid
+    assert "made-up-1" not in str([tuple(r) for r in parsed.values()])
+    reasons = {r.submission_id: r.reasons for r in runs.invalid_job_requests(spark, str(tmp_path)).collect()}
+    assert set(reasons) == {"s2", "s3", "s4"}
+    pairs = runs.job_param_pairs(spark, str(tmp_path)).where("param_key = 'inputPassword'").collect()
+    assert [r.param_value for r in pairs] == ["***"]
