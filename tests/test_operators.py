@@ -286,3 +286,21 @@ def test_request_parsing_rules(spark, tmp_path):
     assert set(reasons) == {"s2", "s3", "s4"}
     pairs = runs.job_param_pairs(spark, str(tmp_path)).where("param_key = 'inputPassword'").collect()
     assert [r.param_value for r in pairs] == ["***"]
+
+
+def test_secret_scrubbing_rules(spark):
+    from haulcheck.functions.text import scrub_message, scrub_message_text
+    # Invented connection strings; the passwords are made up for the test.
+    msgs = ["url=jdbc:x;user=u;password=abc123;encrypt=false",
+            "login failed password=zz9 at line 3",
+            "trailing PASSWORD=endsecret",
+            "x" * 495 + " password=cutsecret",
+            None]
+    df = spark.createDataFrame([(m,) for m in msgs], "m string")
+    out = [r[0] for r in df.select(scrub_message(F.col("m"))).collect()]
+    assert out[0] == "url=jdbc:x;user=u;password=***;encrypt=false"
+    assert out[1] == "login failed password=*** at line 3"
+    assert out[2] == "trailing PASSWORD=***"
+    assert len(out[3]) == 500 and "cutsecret" not in out[3]
+    assert out[4] is None
+    assert [scrub_message_text(m) for m in msgs] == out
