@@ -304,3 +304,13 @@ def test_secret_scrubbing_rules(spark):
     assert len(out[3]) == 500 and "cutsecret" not in out[3]
     assert out[4] is None
     assert [scrub_message_text(m) for m in msgs] == out
+
+
+def test_bucket_checksums_tell_null_from_empty_and_moved_nulls(spark):
+    schema = "k long, a string, b string"
+    s = spark.createDataFrame([(1, None, "x"), (2, "p", None)], schema)
+    t = spark.createDataFrame([(1, "", "x"), (2, None, "p")], schema)
+    out = {r.bucket: r.matches for r in compare.compare_bucket_checksums(s, t, "k", 8).collect()}
+    assert out == {1: False, 2: False}
+    same = {r.bucket: r.matches for r in compare.compare_bucket_checksums(s, s, "k", 8).collect()}
+    assert same == {1: True, 2: True}
