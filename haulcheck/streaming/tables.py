@@ -26,11 +26,14 @@ SNAPSHOT = "upto"
 
 
 class KeyedUpdateLog:
+    """A table with one current row per key, kept as per-batch update folders."""
+
     def __init__(self, path: str, keys: list[str]):
         self.path = path.rstrip("/")
         self.keys = keys
 
     def upsert(self, updates: DataFrame, batch_id: int) -> None:
+        """Record a micro-batch's changed rows (use as ``foreachBatch``); replays replace."""
         updates.write.mode("overwrite").parquet(f"{self.path}/{BATCH}={batch_id}")
 
     @property
@@ -59,6 +62,7 @@ class KeyedUpdateLog:
         return snap.unionByName(log.where(F.col(BATCH) > upto))
 
     def current(self, spark: SparkSession) -> DataFrame:
+        """The current row of every key: its row from the latest batch that changed it."""
         rows = self._rows(spark)
         cols = [c for c in rows.columns if c != BATCH]
         best = rows.groupBy(*self.keys).agg(
