@@ -141,3 +141,19 @@ def test_update_log_compaction_keeps_the_current_table(spark):
     assert "PartitionFilters" in plan and "batch_id" in plan
     assert log.compact(spark) == 2
     assert sorted(map(tuple, log.current(spark).collect())) == [("a", 2), ("b", 3), ("c", 3)]
+
+
+def test_cdc_compaction_writes_the_merged_table(spark):
+    from decimal import Decimal
+    base = tempfile.mkdtemp(prefix="run-")
+    src, changes_dir, ckpt = f"{base}/in", f"{base}/changes", f"{base}/ckpt"
+    target = spark.createDataFrame([(1, "pending", Decimal("1.00"), "a@x")],
+                                   "payment_id long, status string, amount decimal(18,2), payer_email string")
+    schema = spark.createDataFrame([], CHANGE_SCHEMA).schema
+    _land(spark, [(10, 1, "captured", Decimal("1.50"), None, T0), (11, 2, "new", None, None, T0)],
+          CHANGE_SCHEMA, src)
+    jobs.start_cdc_merge(spark, src, schema, changes_dir, ckpt, available_now=True).awaitTermination()
+    path = jobs.compact_merged(spark, changes_dir, target, f"{base}/lake", "db", "payments")
+    written = sorted(map(tuple, spark.read.parquet(path).collect()), key=repr)
+    merged = sorted(map(tuple, jobs.read_merged(spark, changes_dir, target).collect()), key=repr)
+    assert written == merged and len(written) == 2
