@@ -82,3 +82,25 @@ def test_decrypt_inverts_encrypt(spark, key, values):
     enc = cipher.encrypt_columns(df, ["s"], key)
     dec = cipher.decrypt_columns(enc, ["s"], key).orderBy("i")
     assert [r.s for r in dec.collect()] == values
+
+
+def test_encrypting_ingest_writes_no_plain_text(spark, key, tmp_path):
+    import os
+
+    from haulcheck.jobs.ingest import ingest
+    from haulcheck.specs import SinkSpec, SourceSpec
+    # An invented name that must not appear in any written file.
+    spark.createDataFrame([(1, "Zyxwv Plaintextname", "zyxwv@example.org")],
+                          "id long, payer_name string, payer_email string").createOrReplaceTempView(
+        "cipher_src")
+    root = str(tmp_path / "lake")
+    sink = SinkSpec(kind="lake", root=root, database="db", table="t")
+    ingest(spark, SourceSpec(kind="databricks", relation="cipher_src"), sink, str(tmp_path / "audit"),
+           transform=lambda df: cipher.encrypt_columns(df, ["payer_name", "payer_email"], key))
+    for folder, _, files in os.walk(str(tmp_path)):
+        for name in files:
+            with open(os.path.join(folder, name), "rb") as fh:
+                data = fh.read()
+            assert b"Plaintextname" not in data and b"zyxwv@" not in data
+    back = cipher.decrypt_columns(spark.read.parquet(f"{root}/db/t"), ["payer_name", "payer_email"], key)
+    assert back.first().payer_name == "Zyxwv Plaintextname"
