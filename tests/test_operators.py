@@ -314,3 +314,13 @@ def test_bucket_checksums_tell_null_from_empty_and_moved_nulls(spark):
     assert out == {1: False, 2: False}
     same = {r.bucket: r.matches for r in compare.compare_bucket_checksums(s, s, "k", 8).collect()}
     assert same == {1: True, 2: True}
+
+
+def test_reconciliation_covers_every_row(spark, odd):
+    from haulcheck.session import read_table
+    s = read_table(spark, odd, "source_payments")
+    t = read_table(spark, odd, "lake_payments")
+    rows = compare.reconcile(s, t, ["payment_id"], "amount").collect()
+    assert {r.outcome for r in rows} == set(compare.OUTCOMES)
+    assert sum(r.source_rows for r in rows) == s.count()
+    assert sum(r.target_rows for r in rows) == t.count()
