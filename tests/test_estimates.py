@@ -139,3 +139,14 @@ def test_column_profiles_within_bounds(spark, odd):
             assert est == distinct if distinct < 100 else abs(est - distinct) <= 0.05 * distinct
     lo, hi = con.execute("SELECT min(amount), max(amount) FROM source_payments").fetchone()
     assert rows["amount"].source_min == str(lo) and rows["amount"].source_max == str(hi)
+
+
+def test_heavy_hitters_on_text_keys_with_nulls(spark):
+    n = 50_000
+    df = spark.range(n).select(
+        F.when(F.col("id") % 4 == 0, F.lit(None).cast("string"))
+        .when(F.col("id") % 10 == 1, F.lit("hot"))
+        .otherwise(F.concat(F.lit("k"), (F.col("id") % 5000).cast("string"))).alias("k")).repartition(6)
+    est = {r.k: r.estimate for r in sketch.heavy_hitters(df, "k", 0.02, capacity=500).collect()}
+    assert set(est) == {None, "hot"}
+    assert abs(est[None] - n // 4) <= 0.005 * n and abs(est["hot"] - n // 10) <= 0.005 * n
