@@ -14,6 +14,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from haulcheck.llm.words import mix
+
 # The filter of repeated hashes takes 2**FILTER_BITS bits (16 MB), whatever the input. The
 # fuller it gets, the more unique hashes pass it; exact steps after it sort them out.
 FILTER_BITS = 27
@@ -86,12 +88,24 @@ def _repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         _, parts = held.popitem()
         hashes = np.sort(np.concatenate([np.frombuffer(x, np.uint64) for x in parts]))
         again = np.unique(hashes[1:][hashes[1:] == hashes[:-1]])
-        if len(again):
-            at = _filter_byte(again)
-            bits = np.zeros(int(at[-1] - at[0]) + 1, np.uint8)
-            np.bitwise_or.at(bits, at - at[0], _bit(again))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([int(at[0])]), pa.array([bits.tobytes()], pa.binary())], ["at", "bits"])
+        yield from _table_parts(again)
+
+
+def _table_parts(hashes: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """The table's bytes that sorted ``hashes`` set: positions and values."""
+    if len(hashes):
+        at = _filter_byte(hashes)
+        heads = np.flatnonzero(np.append(True, at[1:] != at[:-1]))
+        bits = np.bitwise_or.reduceat(_bit(hashes), heads)
+        yield pa.RecordBatch.from_arrays([pa.array([at[heads].astype(np.int32).tobytes()], pa.binary()),
+                                          pa.array([bits.tobytes()], pa.binary())], ["at", "bits"])
+
+
+def _joined(parts: DataFrame) -> np.ndarray:
+    table = np.zeros(1 << (FILTER_BITS - 3), np.uint8)
+    for at, bits in parts.toLocalIterator():
+        table[np.frombuffer(at, np.int32)] |= np.frombuffer(bits, np.uint8)
+    return table
 
 
 def _bit(hashes: np.ndarray) -> np.ndarray:
@@ -108,12 +122,18 @@ def repeated_filter(docs: DataFrame, text: str, hashes_of) -> np.ndarray:
     buckets = bucket_count(docs.sparkSession)
     packed = docs.select(F.col(text).alias("text")).mapInArrow(
         lambda batches: _pack(hashes_of(batches), buckets), "bucket int, hashes binary")
-    table = np.zeros(1 << (FILTER_BITS - 3), np.uint8)
-    for at, bits in by_bucket(packed, buckets).mapInArrow(
-            _repeated, "at long, bits binary").toLocalIterator():
-        table[at:at + len(bits)] |= np.frombuffer(bits, np.uint8)
-    return table
+    return _joined(by_bucket(packed, buckets).mapInArrow(_repeated, "at binary, bits binary"))
 
 
 def passes(table: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     return (table[_filter_byte(hashes)] & _bit(hashes)) != 0
+
+
+def filter_of(ids: DataFrame) -> np.ndarray:
+    """A bit table that the mixed hash of every id in the single long column passes."""
+    def bits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = [np.asarray(b.column(0)).view(np.uint64) for b in batches]
+        hashes = np.sort(mix(np.concatenate(held))) if held else np.zeros(0, np.uint64)
+        yield from _table_parts(hashes)
+
+    return _joined(ids.mapInArrow(bits, "at binary, bits binary"))
