@@ -16,14 +16,14 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from haulcheck.llm import blocks
 from haulcheck.llm import words as W
 from haulcheck.operators.graph import connected_components
-from haulcheck.session import read_table
+from haulcheck.session import checkpoint_root, read_table
 
 SHINGLE_WORDS = 5
 PERCENT = 80
@@ -38,9 +38,9 @@ _CHUNKS = 64
 # Shingles that more sets than this share are compared as a dense matrix.
 _DENSE = 16
 
-SIMILAR = T.StructType([
+SIGNED = T.StructType([
     T.StructField("n_shingles", T.LongType(), False),
-    T.StructField("component", T.LongType()),
+    T.StructField("own", T.BinaryType()),
 ])
 
 
@@ -71,7 +71,7 @@ def signature(shingles: np.ndarray) -> bytes | None:
     """Sixteen bytes that tell sets apart; null for an empty set."""
     if not len(shingles):
         return None
-    halves = W.mix(shingles).sum(dtype=np.uint64), W.mix(shingles + np.uint64(1)).sum(dtype=np.uint64)
+    halves = shingles.sum(dtype=np.uint64), (shingles * shingles).sum(dtype=np.uint64)
     return np.array(halves, np.uint64).tobytes()
 
 
@@ -142,7 +142,7 @@ def _postings(batches: Iterator[pa.RecordBatch], counts: np.ndarray, table: np.n
         part = np.empty(sum(lengths), _POSTING)
         part["token"] = np.concatenate(tokens)
         part["group"] = np.repeat(groups, lengths)
-        part["set"] = np.repeat([W.mix(s).sum(dtype=np.uint64) for s in sets], lengths)
+        part["set"] = np.repeat([s.sum(dtype=np.uint64) for s in sets], lengths)
         part["size"] = np.repeat([len(s) for s in sets], lengths)
         held.append(part[blocks.passes(table, part["token"])])
     if held:
@@ -306,35 +306,70 @@ def _signed(batches: Iterator[pa.RecordBatch], text: str, k: int, out: str) -> I
             "own": pa.array([signature(s) for s in sets], pa.binary())})
 
 
-def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
-                    rule: Rule = Rule(), out: str = "similar") -> DataFrame:
-    """``docs`` with a struct column ``out``, in place of any column of that name.
-
-    It holds ``n_shingles``, the number of distinct shingles, and ``component``, the
-    smallest id among the documents reachable over links. Two documents are linked when
-    their shingle sets are similar enough. Texts that are null or without words have no
-    shingles, are linked with nothing and have their own id as component.
-    """
+def signed(docs: DataFrame, text: str, k: int, out: str) -> DataFrame:
+    """``docs`` with a struct column ``out``: number of shingles and signature of their set."""
     docs = docs.drop(out)
-    rest = [f for f in docs.schema.fields]
-    signed = docs.mapInArrow(lambda b: _signed(b, text, rule.words, out), T.StructType(
-        [*rest, T.StructField(out, T.StructType([T.StructField("n_shingles", T.LongType()),
-                                                 T.StructField("own", T.BinaryType())]))]))
+    return docs.mapInArrow(lambda b: _signed(b, text, k, out),
+                           T.StructType([*docs.schema.fields, T.StructField(out, SIGNED)]))
+
+
+def _components(thin: DataFrame, docs: DataFrame, text: str, rule: Rule) -> DataFrame:
+    """For each signature: its component's ``first``, the least id with the set it stands for."""
     roots = similar_sets(docs.select(F.col(text).alias("text")), rule)
-    own = F.col(f"{out}.own")
-    known = (signed.where(own.isNotNull()).groupBy(own.alias("own")).agg(F.min(doc_id).alias("least"))
+    known = (thin.where("own is not null").groupBy("own").agg(F.min("id").alias("least"))
              .join(roots, F.col("own") == F.col("node"), "left")
-             .select("own", F.coalesce("root", "own").alias("root"), "least"))
-    least = known.groupBy("root").agg(F.min("least").alias("component"))
-    key, label = (f"{name}_{uuid.uuid4().hex}" for name in ("key", "label"))
-    labels = known.join(least, "root").select(F.col("own").alias(key), F.col("component").alias(label))
-    return signed.join(labels, own == F.col(key), "left").withColumn(out, F.struct(
-        F.col(f"{out}.n_shingles"), F.when(own.isNull(), F.col(doc_id)).otherwise(F.col(label)).alias(
-            "component"))).drop(key, label)
+             .select("own", F.coalesce("root", "own").alias("root"),
+                     F.struct(F.col("least").isNull(), "least", "own").alias("first")))
+    return known.join(known.groupBy("root").agg(F.min("first").alias("first")).select(
+        "root", F.col("first.least").alias("component"), F.col("first.own").alias("chosen")),
+        "root").select("own", "component", "chosen")
+
+
+def _thin(docs: DataFrame, doc_id: str, text: str, k: int) -> DataFrame:
+    rows = signed(docs.select(F.col(doc_id).alias("id"), F.col(text).alias("text")), "text", k, "set")
+    checkpoint_root(docs.sparkSession)
+    return rows.select("id", "set.*").checkpoint()
+
+
+def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
+                    rule: Rule = Rule()) -> DataFrame:
+    """``id``, ``n_shingles`` and ``component`` of every document, other columns left out.
+
+    ``n_shingles`` is the number of distinct shingles, ``component`` the smallest id among
+    the documents reachable over links. Two documents are linked when their shingle sets
+    are similar enough. Texts that are null or without words have no shingles, are linked
+    with nothing and have their own id as component. Repeated rows stay repeated; null ids
+    count only where a component has no other.
+    """
+    thin = _thin(docs, doc_id, text, rule.words)
+    labels = _components(thin, docs, text, rule).select("own", "component")
+    return thin.join(labels, "own", "left").select(
+        "id", "n_shingles", F.when(F.col("own").isNull(), F.col("id")).otherwise(
+            F.col("component")).alias("component"))
+
+
+def without_near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
+                            rule: Rule = Rule()) -> DataFrame:
+    """Of each component of near duplicates the document with the smallest id, whole rows.
+
+    Of rows with equal id and words one stays. Documents without words all stay.
+    """
+    thin = _thin(docs, doc_id, text, rule.words)
+    chosen = _components(thin, docs, text, rule).where("own = chosen")
+    tag, own, least = (f"{name}_{uuid.uuid4().hex}" for name in ("tag", "own", "least"))
+    rows = signed(docs, text, rule.words, tag).withColumn(tag, F.col(f"{tag}.own"))
+    kept = rows.join(chosen.select(F.col("own").alias(own), F.col("component").alias(least)),
+                     F.col(tag) == F.col(own), "left").where(
+        F.col(tag).isNull() | F.col(own).isNotNull() & F.col(doc_id).eqNullSafe(F.col(least)))
+    repeated = thin.where("own is not null").groupBy("id", "own").count().where("count > 1")
+    if not repeated.isEmpty():
+        apart = F.when(F.col(tag).isNull(), F.col(doc_id))
+        nth = F.row_number().over(Window.partitionBy(tag, apart).orderBy(F.col(text)))
+        kept = kept.withColumn(least, nth).where(F.col(tag).isNull() | (F.col(least) == 1))
+    return kept.select(*docs.columns)
 
 
 def document_components(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each document's near-duplicate component: 4-word shingles, similarity of 0.85 or more."""
-    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
-    return near_duplicates(docs, rule=Rule(4, 85)).select(
-        "doc_id", "similar.n_shingles", F.col("similar.component").alias("component_id"))
+    return near_duplicates(read_table(spark, tables_dir, "documents"), rule=Rule(4, 85)).select(
+        F.col("id").alias("doc_id"), "n_shingles", F.col("component").alias("component_id"))
