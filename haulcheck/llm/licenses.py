@@ -142,15 +142,15 @@ def find_licenses(docs: DataFrame, text: str = "text", phrases: dict[str, str] |
     """
     phrases = PHRASES if phrases is None else phrases
     docs = docs.drop(out)
-    key = f"{out}_key"
+    key, own = f"{out}_key", f"{out}_own"
     found = notices(docs, text, templates).groupBy(F.col("key").alias(key)).agg(
         F.array_sort(F.collect_set("label")).alias(f"{out}_labels"), F.max("coverage").alias(f"{out}_score"))
     based = docs.mapInArrow(lambda b: _phrases(b, text, out, phrases),
                             T.StructType([*docs.schema.fields, T.StructField(out, NOTICE)]))
-    return based.join(found, _key(text) == F.col(key), "left").withColumn(out, F.struct(
+    return based.withColumn(own, _key(text)).join(found, F.col(own) == F.col(key), "left").withColumn(out, F.struct(
         f"{out}.*", F.coalesce(f"{out}_labels", F.array().cast("array<string>")).alias("notices"),
         F.coalesce(f"{out}_score", F.lit(0.0)).alias("score"))).drop(
-        key, f"{out}_labels", f"{out}_score")
+        key, own, f"{out}_labels", f"{out}_score")
 
 
 def document_licenses(spark: SparkSession, tables_dir: str) -> DataFrame:

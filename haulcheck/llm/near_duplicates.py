@@ -292,7 +292,7 @@ def similar_sets(texts: DataFrame, rule: Rule) -> DataFrame:
     members = (texts.mapInArrow(lambda b: _members(b, counts.value, active.value, rule),
                                 "group long, own binary, shingles binary")
                .join(clusters, F.col("group") == F.col("node"))
-               .groupBy("cluster", "own").agg(F.first("shingles").alias("shingles")))
+               .groupBy("cluster", "own").agg(F.first("shingles").alias("shingles")).checkpoint())
     links = (_tasks(members).repartition("task").sortWithinPartitions("task")
              .mapInArrow(lambda b: _verify(b, rule.percent), "a binary, b binary"))
     return connected_components(links, "a", "b")

@@ -106,15 +106,16 @@ def find_secrets(docs: DataFrame, ledger: str, text: str = "text", rules: tuple[
     numbers = F.create_map(*(x for i, r in enumerate(rules) for x in (F.lit(r.name), F.lit(i))))
     spans = F.transform("found", lambda x: F.struct(
         x["start"].alias("start"), numbers[x["rule"]].alias("nth"), x["end"].alias("end")))
-    blob, found = f"{out}_blob", f"{out}_found"
+    # The address is a column before the join, so that a caller who drops the text moves none.
+    blob, own, found = f"{out}_blob", f"{out}_own", f"{out}_found"
     known = (read_ledger(docs.sparkSession, ledger).where(F.size("found") > 0)
              .select("blob", F.filter(spans, lambda x: x["nth"].isNotNull()).alias("spans"))
              .groupBy(F.col("blob").alias(blob)).agg(
                  F.array_sort(F.array_distinct(F.flatten(F.collect_list("spans")))).alias(found)))
     docs = docs.drop(out)
     empty = F.array().cast("array<struct<start:long,nth:int,end:long>>")
-    return docs.join(known, _blob(text) == F.col(blob), "left").withColumn(
-        out, F.coalesce(found, empty)).drop(blob, found)
+    return docs.withColumn(own, _blob(text)).join(known, F.col(own) == F.col(blob), "left").withColumn(
+        out, F.coalesce(found, empty)).drop(blob, own, found)
 
 
 def _masked(batches: Iterator[pa.RecordBatch], text: str, spans: str,
