@@ -7,20 +7,20 @@ Equal plain texts therefore give equal cipher texts (what makes joins on protect
 columns possible, and also what makes the mode weaker than :func:`encrypt_gcm`).
 
 All work is Spark's built-in ``aes_encrypt``/``aes_decrypt``; only the key derivation
-runs once on the driver. The derived key is a literal in the plan, so the session's
-``spark.sql.redaction.string.regex`` is extended to hide it from plans and logs.
+runs once on the driver. The key never is part of an expression, where plans and event
+logs would show it: it comes as the one row of a small table joined to the data.
 """
 
 from __future__ import annotations
 
 import hashlib
-import re
+from collections.abc import Callable
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_REDACTION_KEY = "spark.sql.redaction.string.regex"
+KEY, IV = "__cipher_key", "__cipher_iv"
 
 
 @dataclass(frozen=True)
@@ -43,54 +43,53 @@ class CipherKey:
         return cls(key, iv_bytes)
 
 
-def hide_key_material(spark: SparkSession, key: CipherKey) -> None:
-    """Add the key's plan rendering to the session's redaction pattern."""
-    pattern = re.escape("0x" + key.key.hex().upper())
-    current = spark.conf.get(_REDACTION_KEY, None)
-    if current and pattern in current:
-        return
-    spark.conf.set(_REDACTION_KEY, f"(?:{current})|(?:{pattern})" if current else pattern)
+def with_key(df: DataFrame, key: CipherKey) -> DataFrame:
+    """``df`` with the key and IV as columns for the functions below; drop them afterwards."""
+    spark = df.sparkSession
+    # From an RDD: the rows of a local table would be shown in plans.
+    row = spark.createDataFrame(spark.sparkContext.parallelize([(bytearray(key.key), bytearray(key.iv))], 1),
+                                f"{KEY} binary, {IV} binary")
+    return df.crossJoin(F.broadcast(row))  # exactly one row on that side
 
 
-def encrypt_text(c: Column, key: CipherKey) -> Column:
+def encrypt_text(c: Column) -> Column:
     """Compatibility-mode cipher text of a string column; null stays null."""
-    raw = F.aes_encrypt(c.cast("binary"), F.lit(key.key), F.lit("CBC"), F.lit("PKCS"),
-                        F.lit(key.iv))
-    body = F.substring(raw, 17, 1 << 30)  # drop the IV that aes_encrypt puts in front
+    raw = F.aes_encrypt(c.cast("binary"), F.col(KEY), F.lit("CBC"), F.lit("PKCS"), F.col(IV))
+    body = F.substr(raw, F.lit(17))  # drop the IV that aes_encrypt puts in front
     # base64 may break long output into lines; drop the breaks and switch to the
     # URL-safe alphabet in one pass.
     return F.translate(F.base64(body), "+/\r\n", "-_")
 
 
-def decrypt_text(c: Column, key: CipherKey) -> Column:
+def decrypt_text(c: Column) -> Column:
     """Plain text of a compatibility-mode cipher text; null for anything that is not valid."""
-    standard = F.translate(c, "-_", "+/")
-    body = F.try_to_binary(standard, F.lit("base64"))
-    plain = F.try_aes_decrypt(F.concat(F.lit(key.iv), body), F.lit(key.key), F.lit("CBC"),
-                              F.lit("PKCS"))
+    body = F.try_to_binary(F.translate(c, "-_", "+/"), F.lit("base64"))
+    whole = (F.octet_length(body) > 0) & (F.octet_length(body) % 16 == 0)
+    plain = F.try_aes_decrypt(F.concat(F.col(IV), body), F.col(KEY), F.lit("CBC"), F.lit("PKCS"))
+    return F.when(whole, F.try_validate_utf8(plain.cast("string")))
+
+
+def encrypt_gcm(c: Column) -> Column:
+    """Default mode for new data: AES-GCM with a random IV per value (base64 text)."""
+    return F.base64(F.aes_encrypt(c.cast("binary"), F.col(KEY), F.lit("GCM")))
+
+
+def decrypt_gcm(c: Column) -> Column:
+    """Inverse of :func:`encrypt_gcm`; null when authentication fails."""
+    plain = F.try_aes_decrypt(F.try_to_binary(c, F.lit("base64")), F.col(KEY), F.lit("GCM"))
     return F.try_validate_utf8(plain.cast("string"))
 
 
+def _replaced(df: DataFrame, columns: list[str], key: CipherKey, change: Callable[[Column], Column]) -> DataFrame:
+    return with_key(df, key).select(*[change(F.col(c)).alias(c) if c in columns else F.col(c)
+                                      for c in df.columns])
+
+
 def encrypt_columns(df: DataFrame, columns: list[str], key: CipherKey) -> DataFrame:
     """Replace ``columns`` by their cipher text, keeping every other column and the order."""
-    hide_key_material(df.sparkSession, key)
-    return df.select(*[encrypt_text(F.col(c), key).alias(c) if c in columns else F.col(c)
-                       for c in df.columns])
+    return _replaced(df, columns, key, encrypt_text)
 
 
 def decrypt_columns(df: DataFrame, columns: list[str], key: CipherKey) -> DataFrame:
     """Inverse of :func:`encrypt_columns`; invalid cipher text gives null."""
-    hide_key_material(df.sparkSession, key)
-    return df.select(*[decrypt_text(F.col(c), key).alias(c) if c in columns else F.col(c)
-                       for c in df.columns])
-
-
-def encrypt_gcm(c: Column, key: CipherKey) -> Column:
-    """Default mode for new data: AES-GCM with a random IV per value (base64 text)."""
-    return F.base64(F.aes_encrypt(c.cast("binary"), F.lit(key.key), F.lit("GCM")))
-
-
-def decrypt_gcm(c: Column, key: CipherKey) -> Column:
-    """Inverse of :func:`encrypt_gcm`; null when authentication fails."""
-    plain = F.try_aes_decrypt(F.try_to_binary(c, F.lit("base64")), F.lit(key.key), F.lit("GCM"))
-    return F.try_validate_utf8(plain.cast("string"))
+    return _replaced(df, columns, key, decrypt_text)

@@ -37,15 +37,23 @@ def align(s: DataFrame, t: DataFrame, columns: list[str] | None = None) -> tuple
     """Select the shared columns in the source's order from both sides.
 
     Raises when a requested column is missing from a side, so a renamed column is an
-    error rather than a silent difference.
+    error rather than a silent difference. Without ``columns``, neither side may have one
+    that the other lacks.
     """
-    cols = columns or [c for c in s.columns]
+    cols = columns or [*s.columns, *(c for c in t.columns if c not in s.columns)]
     missing = [c for c in cols if c not in t.columns or c not in s.columns]
     if missing:
         raise ValueError(f"columns missing from one side: {missing}")
     return s.select(*cols), t.select(*cols), cols
 
 
+def _sum_type(*frames: DataFrame, columns: list[str]) -> str:
+    """A decimal that holds sums of ``columns`` at their own scale, two decimals at least."""
+    scales = [f.dataType.scale for df in frames for f in df.schema.fields
+              if f.name in columns and isinstance(f.dataType, T.DecimalType)]
+    return f"decimal(38,{max([2, *scales])})"
+
+
 def _groupable(df: DataFrame) -> DataFrame:
     """Maps cannot be grouped; compare them as their sorted entries."""
     out = []
@@ -118,9 +126,10 @@ def per_key_summary(s: DataFrame, t: DataFrame, keys: list[str],
             F.sum("target_count").alias("target_rows"),
             F.max(F.col("source_count") != F.col("target_count")).alias("differs")]
     if sum_column:
-        v = F.col(sum_column).cast("decimal(38,2)")
-        aggs += [F.sum(v * F.col("source_count")).cast("decimal(38,2)").alias("source_amount"),
-                 F.sum(v * F.col("target_count")).cast("decimal(38,2)").alias("target_amount")]
+        dec = _sum_type(s, t, columns=[sum_column])
+        v = F.col(sum_column).cast(dec)
+        aggs += [F.sum(v * F.col("source_count")).cast(dec).alias("source_amount"),
+                 F.sum(v * F.col("target_count")).cast(dec).alias("target_amount")]
     return per_row.groupBy(*keys).agg(*aggs)
 
 
@@ -231,7 +240,7 @@ def compare_totals(s: DataFrame, t: DataFrame, columns: list[str] | None = None,
     exact = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.DecimalType)
     if sum_columns is None:
         sum_columns = [f.name for f in s.schema.fields if isinstance(f.dataType, exact)]
-    dec = "decimal(38,2)"
+    dec = _sum_type(s, t, columns=sum_columns)
     # Wide aggregations are written as SQL expressions: one call per aggregate
     # instead of one per column operation keeps plan building fast for wide tables.
     aggs = [f"count_if({SIDE} = 0) AS source_rows", f"count_if({SIDE} = 1) AS target_rows"]
@@ -294,7 +303,7 @@ def compare_profiles(s: DataFrame, t: DataFrame, columns: list[str] | None = Non
 
 def compare_totals_by(s: DataFrame, t: DataFrame, by: list[str], amount: str) -> DataFrame:
     """Row counts and exact amount sums per group on both sides, with a match flag."""
-    dec = "decimal(38,2)"
+    dec = _sum_type(s, t, columns=[amount])
     both = tagged_union(s.select(*by, amount), t.select(*by, amount))
     v = F.col(amount).cast(dec)
     out = both.groupBy(*by).agg(
@@ -308,9 +317,13 @@ def compare_totals_by(s: DataFrame, t: DataFrame, by: list[str], amount: str) ->
 
 def row_hashes(df: DataFrame, columns: list[str]) -> tuple[Column, Column]:
     """Two independent 64-bit hashes of a full row; null flags keep null and '' apart."""
+    types = {f.name: f.dataType for f in df.schema.fields}
     parts = []
     for c in columns:
-        parts += [F.col(c), F.col(c).isNull()]
+        nested = isinstance(types[c], (T.ArrayType, T.MapType, T.StructType))
+        # A hash passes over nulls within a value; its JSON text keeps them.
+        value = F.to_json(F.struct(c), {"ignoreNullFields": "false"}) if nested else F.col(c)
+        parts += [value, F.col(c).isNull()]
     return F.xxhash64(*parts), F.xxhash64(F.lit("second-hash"), *parts)
 
 

@@ -179,7 +179,7 @@ def _typed_specs(requests: DataFrame) -> DataFrame:
     source = param("inputSourceType", p)
     mode = param("targetWriteMode", p)
     parts = param("inputNumPartitions", p)
-    num = F.when(parts.rlike("^[0-9]+$"), F.expr(f"try_cast({p}['inputNumPartitions'] AS INT)"))
+    num = F.when(parts.rlike(r"^[0-9]+\z"), F.expr(f"try_cast({p}['inputNumPartitions'] AS INT)"))
     num = F.when(num > 0, num)
     spark_flag = flags.flag_to_boolean(param("inputSpark", p))
     etl_flag = flags.flag_to_boolean(param("performETL", p))

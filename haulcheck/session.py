@@ -52,6 +52,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     if current:
         # getCheckpointDir returns a per-application sub folder; its parent is ours.
         return current.rstrip("/").rsplit("/", 1)[0]
+    if not sc.master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
     local = tempfile.mkdtemp(prefix="haulcheck-ckpt-")
     spark.conf.set("spark.checkpoint.dir", local)
     sc.setCheckpointDir(local)

@@ -1,15 +1,24 @@
-"""Catalog tables: drop and recreate, so every mode replaces the table."""
+"""Catalog tables: written under a new name first, so every mode replaces the whole table."""
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame
 
 
 def replace_catalog_table(df: DataFrame, name: str, fmt: str = "parquet") -> None:
-    """Drop ``name`` if present and save ``df`` as a managed table of that name.
+    """Save ``df`` as the managed table ``name``, in place of any table of that name.
 
+    ``df`` may read the table it replaces, and a failed write leaves the old one alone.
     Parquet by default; pass ``fmt="delta"`` where Delta Lake is installed.
     """
     spark = df.sparkSession
+    new = f"{name.rstrip('`')}_{uuid.uuid4().hex}{'`' if name.endswith('`') else ''}"
+    try:
+        df.write.format(fmt).saveAsTable(new)
+    except Exception:
+        spark.sql(f"DROP TABLE IF EXISTS {new}")
+        raise
     spark.sql(f"DROP TABLE IF EXISTS {name}")
-    df.write.format(fmt).mode("overwrite").saveAsTable(name)
+    spark.sql(f"ALTER TABLE {new} RENAME TO {name}")

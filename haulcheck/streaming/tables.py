@@ -51,8 +51,19 @@ class KeyedUpdateLog:
         done = self._complete_snapshots(spark)
         return max(done) if done else None
 
+    def _batches(self, spark: SparkSession) -> list[int]:
+        """Ids of all batches before the first whose write hasn't finished."""
+        ids = sorted(int(name.split("=", 1)[1]) for name in fs.list_names(spark, self.path)
+                     if name.startswith(f"{BATCH}="))
+        done = [fs.exists(spark, f"{self.path}/{BATCH}={i}/_SUCCESS") for i in ids]
+        return ids[:done.index(False)] if False in done else ids
+
+    def _log(self, spark: SparkSession) -> DataFrame:
+        folders = [f"{self.path}/{BATCH}={i}" for i in self._batches(spark)]
+        return spark.read.option("basePath", self.path).parquet(*(folders or [self.path]))
+
     def _rows(self, spark: SparkSession) -> DataFrame:
-        log = spark.read.parquet(self.path)
+        log = self._log(spark)
         done = self._complete_snapshots(spark)
         if not done:
             return log
@@ -75,7 +86,7 @@ class KeyedUpdateLog:
         Each attempt writes a new folder, so an interrupted compaction never blocks the
         next; readers use only snapshots whose write finished.
         """
-        upto = spark.read.parquet(self.path).agg(F.max(BATCH)).first()[0]
+        upto = max(self._batches(spark), default=None)
         if upto is None or upto == self.latest_snapshot(spark):
             return upto
         folder = f"{self.snapshots}/{SNAPSHOT}={upto}-{uuid.uuid4().hex}"

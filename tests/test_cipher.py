@@ -30,19 +30,19 @@ def key():
 
 def test_vectors(spark, key):
     df = spark.createDataFrame([(p,) for p, _ in VECTORS], "s string")
-    got = [r[0] for r in df.select(cipher.encrypt_text(F.col("s"), key)).collect()]
+    got = [r[0] for r in cipher.with_key(df, key).select(cipher.encrypt_text(F.col("s"))).collect()]
     assert got == [c for _, c in VECTORS]
 
 
 def test_round_trip_long_unicode_and_null(spark, key):
     values = ["x" * 80, "ü光 \t trailing ", None, "a" * 1000]
     df = spark.createDataFrame([(v,) for v in values], "s string")
-    enc = df.select(cipher.encrypt_text(F.col("s"), key).alias("c"))
+    enc = cipher.with_key(df, key).select(cipher.encrypt_text(F.col("s")).alias("c"))
     texts = [r[0] for r in enc.collect()]
     assert texts[2] is None
     assert all("\n" not in t and "\r" not in t and "+" not in t and "/" not in t
                for t in texts if t is not None)
-    dec = enc.select(cipher.decrypt_text(F.col("c"), key)).collect()
+    dec = cipher.with_key(enc, key).select(cipher.decrypt_text(F.col("c"))).collect()
     assert [r[0] for r in dec] == values
 
 
@@ -51,7 +51,7 @@ def test_invalid_cipher_text_gives_null(spark, key):
     good = VECTORS[1][1]
     df = spark.createDataFrame([("not base64 !!",), ("AAAA",), (good[:-4] + "AAA=",), (good,)],
                                "c string")
-    out = [r[0] for r in df.select(cipher.decrypt_text(F.col("c"), other)).collect()]
+    out = [r[0] for r in cipher.with_key(df, other).select(cipher.decrypt_text(F.col("c"))).collect()]
     assert out[:3] == [None, None, None]
     assert out[3] != "hello"
 
@@ -62,17 +62,24 @@ def test_key_is_hidden_from_plans(spark, key):
     with redirect_stdout(buf):
         df.explain(True)
     plan = buf.getvalue()
-    assert key.key.hex().upper() not in plan.upper()
-    assert "REDACTED" in plan.upper()
+    for secret in (key.key, key.iv):
+        assert secret.hex().upper() not in plan.upper()
+        assert str(list(secret))[1:-1] not in plan
+    assert key.iv.decode() not in plan
+
+
+def test_empty_cipher_text_is_not_valid(spark, key):
+    df = spark.createDataFrame([("",), ("AAAA",)], "s string")
+    assert [r.s for r in cipher.decrypt_columns(df, ["s"], key).collect()] == [None, None]
     assert "fixture" not in repr(key)
 
 
 def test_gcm_round_trip(spark, key):
     df = spark.createDataFrame([("same",), ("same",)], "s string")
-    enc = df.select(cipher.encrypt_gcm(F.col("s"), key).alias("c"))
+    enc = cipher.with_key(df, key).select(cipher.encrypt_gcm(F.col("s")).alias("c"))
     rows = [r[0] for r in enc.collect()]
     assert rows[0] != rows[1]
-    assert [r[0] for r in enc.select(cipher.decrypt_gcm(F.col("c"), key)).collect()] == ["same"] * 2
+    assert [r[0] for r in cipher.with_key(enc, key).select(cipher.decrypt_gcm(F.col("c"))).collect()] == ["same"] * 2
 
 
 @settings(max_examples=5, deadline=None)

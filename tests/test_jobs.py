@@ -106,7 +106,8 @@ def test_binding_resolves_whole_names_only(spark, run_dir):
                     'srcdb.t stays text' AS lit,
                     (SELECT count(*) FROM _source_table) AS s2
              -- srcdb.t in a comment"""
-    bind_lake_tables(spark, run_dir, "srcdb.t", "tgtdb.t")
+    with bind_lake_tables(spark, run_dir, "srcdb.t", "tgtdb.t"):
+        assert spark.table("tgtdb.t").count() == 3
     row = compare_sql(spark, run_dir, sql, "srcdb.t", "tgtdb.t").first()
     assert (row.s, row.t, row.lit, row.s2) == (2, 3, "srcdb.t stays text", 2)
     assert split_name("cat.db.table") == ("cat", "table")
@@ -116,6 +117,28 @@ def test_binding_resolves_whole_names_only(spark, run_dir):
         split_name("db.../x")
 
 
+def test_binding_leaves_a_catalog_table_alone(spark, run_dir):
+    write_lake_table(_rows(spark, 2), run_dir, "ownedb", "t")
+    spark.sql("CREATE DATABASE IF NOT EXISTS ownedb")
+    _rows(spark, 7).write.mode("overwrite").saveAsTable("ownedb.t")
+    with pytest.raises(ValueError, match="already has a table"):
+        compare_sql(spark, run_dir, "SELECT * FROM ownedb.t", "ownedb.t", "ownedb.t")
+    assert spark.table("ownedb.t").count() == 7
+    spark.sql("DROP TABLE ownedb.t")
+
+
+def test_catalog_table_can_replace_itself_and_survives_a_failed_write(spark):
+    from haulcheck.sinks.catalog import replace_catalog_table
+    _rows(spark, 6).write.mode("overwrite").saveAsTable("replaced_by_itself")
+    replace_catalog_table(spark.table("replaced_by_itself").where("id < 4"), "replaced_by_itself")
+    kept = spark.table("replaced_by_itself").count()
+    assert 0 < kept < 6
+    with pytest.raises(Exception):
+        replace_catalog_table(_rows(spark, 3).selectExpr("raise_error('stop') AS x"), "replaced_by_itself")
+    assert spark.table("replaced_by_itself").count() == kept
+    spark.sql("DROP TABLE replaced_by_itself")
+
+
 def test_same_table_on_both_sides(spark, run_dir):
     write_lake_table(_rows(spark, 4), run_dir, "same", "t")
     row = compare_sql(spark, run_dir, "SELECT count(*) AS n FROM same.t a JOIN same.t b USING (id)",

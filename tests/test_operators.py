@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
 from hypothesis import given, settings
 from pyspark.sql import functions as F
 from hypothesis import strategies as st
@@ -324,3 +325,33 @@ def test_reconciliation_covers_every_row(spark, odd):
     assert {r.outcome for r in rows} == set(compare.OUTCOMES)
     assert sum(r.source_rows for r in rows) == s.count()
     assert sum(r.target_rows for r in rows) == t.count()
+
+
+def test_columns_of_one_side_are_no_silent_difference(spark):
+    s = spark.createDataFrame([(1, "a")], "id int, x string")
+    t = spark.createDataFrame([(1, "a", "b")], "id int, x string, y string")
+    for pair in ((s, t), (t, s)):
+        with pytest.raises(ValueError, match="missing"):
+            compare.compare_rows(*pair, ["id"])
+    assert compare.compare_rows(s, t, ["id"], ["id", "x"]).first().outcome == "equal"
+
+
+def test_totals_keep_all_decimals(spark):
+    s = spark.createDataFrame([(1,)], "id int").selectExpr("id", "CAST(0.0049 AS decimal(10,4)) AS v")
+    t = spark.createDataFrame([(1,)], "id int").selectExpr("id", "CAST(0.0001 AS decimal(10,4)) AS v")
+    row = compare.compare_totals(s, t).where("column_name = 'v'").first()
+    assert row.source_sum != row.target_sum
+
+
+def test_checksums_see_nulls_in_arrays(spark):
+    s = spark.createDataFrame([(1, ["a", None])], "id int, v array<string>")
+    t = spark.createDataFrame([(1, ["a"])], "id int, v array<string>")
+    assert not compare.compare_bucket_checksums(s, t, "id").first().matches
+
+
+def test_a_long_chain_is_one_component(spark):
+    from haulcheck.operators import graph
+    chain = spark.range(1500).selectExpr("id AS a", "id + 1 AS b")
+    roots = graph.connected_components(chain, "a", "b")
+    assert roots.count() == 1501
+    assert {r.root for r in roots.select("root").distinct().collect()} == {0}

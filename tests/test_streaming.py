@@ -157,3 +157,16 @@ def test_cdc_compaction_writes_the_merged_table(spark):
     written = sorted(map(tuple, spark.read.parquet(path).collect()), key=repr)
     merged = sorted(map(tuple, jobs.read_merged(spark, changes_dir, target).collect()), key=repr)
     assert written == merged and len(written) == 2
+
+
+def test_compaction_leaves_out_a_batch_still_being_written(spark, tmp_path):
+    from haulcheck.streaming.tables import KeyedUpdateLog
+    log = KeyedUpdateLog(str(tmp_path / "log"), ["k"])
+    for batch in (0, 1):
+        log.upsert(spark.createDataFrame([(batch, batch)], "k int, v int"), batch)
+    marker = next((tmp_path / "log").glob("*=1")) / "_SUCCESS"
+    marker.unlink()
+    assert log.compact(spark) == 0
+    assert {r.k for r in log.current(spark).collect()} == {0}
+    marker.touch()
+    assert {r.k for r in log.current(spark).collect()} == {0, 1}
