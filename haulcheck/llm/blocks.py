@@ -7,6 +7,7 @@ set ``spark.sql.shuffle.partitions`` so that a bucket fits a task's memory.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -78,33 +79,39 @@ def _packed(hashes: np.ndarray, buckets: int) -> pa.RecordBatch:
         ["bucket", "hashes"])
 
 
-def _repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Filter bytes, as position and value, set by hashes that occur more than once."""
+def _by_own_bucket(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+    """All hashes of each bucket, sorted."""
     held: dict[int, list[bytes]] = {}
     for batch in batches:
         for b, x in zip(batch.column("bucket").to_pylist(), batch.column("hashes").to_pylist()):
             held.setdefault(b, []).append(x)
     while held:
-        _, parts = held.popitem()
-        hashes = np.sort(np.concatenate([np.frombuffer(x, np.uint64) for x in parts]))
-        again = np.unique(hashes[1:][hashes[1:] == hashes[:-1]])
-        yield from _table_parts(again)
+        yield np.sort(np.concatenate([np.frombuffer(x, np.uint64) for x in held.popitem()[1]]))
+
+
+def _repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The table's bytes that hashes set which occur more than once."""
+    for hashes in _by_own_bucket(batches):
+        yield from _table_part(hashes[1:][hashes[1:] == hashes[:-1]])
 
 
-def _table_parts(hashes: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """The table's bytes that sorted ``hashes`` set: positions and values."""
+def _table_part(hashes: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """The stretch of the table that a bucket's sorted ``hashes`` set: its start and bytes."""
     if len(hashes):
         at = _filter_byte(hashes)
+        part = np.zeros(int(at[-1] - at[0]) + 1, np.uint8)
         heads = np.flatnonzero(np.append(True, at[1:] != at[:-1]))
-        bits = np.bitwise_or.reduceat(_bit(hashes), heads)
-        yield pa.RecordBatch.from_arrays([pa.array([at[heads].astype(np.int32).tobytes()], pa.binary()),
-                                          pa.array([bits.tobytes()], pa.binary())], ["at", "bits"])
+        part[at[heads] - at[0]] = np.bitwise_or.reduceat(_bit(hashes), heads)
+        yield pa.RecordBatch.from_arrays([pa.array([int(at[0])], pa.int64()),
+                                          pa.array([zlib.compress(part, 1)], pa.binary())], ["at", "bits"])
 
 
 def _joined(parts: DataFrame) -> np.ndarray:
+    """The whole table. Buckets share no byte of it, so its size bounds what is collected."""
     table = np.zeros(1 << (FILTER_BITS - 3), np.uint8)
-    for at, bits in parts.toLocalIterator():
-        table[np.frombuffer(at, np.int32)] |= np.frombuffer(bits, np.uint8)
+    for at, bits in parts.collect():
+        part = np.frombuffer(zlib.decompress(bits), np.uint8)
+        table[at:at + len(part)] = part
     return table
 
 
@@ -122,7 +129,7 @@ def repeated_filter(docs: DataFrame, text: str, hashes_of) -> np.ndarray:
     buckets = bucket_count(docs.sparkSession)
     packed = docs.select(F.col(text).alias("text")).mapInArrow(
         lambda batches: _pack(hashes_of(batches), buckets), "bucket int, hashes binary")
-    return _joined(by_bucket(packed, buckets).mapInArrow(_repeated, "at binary, bits binary"))
+    return _joined(by_bucket(packed, buckets).mapInArrow(_repeated, "at long, bits binary"))
 
 
 def passes(table: np.ndarray, hashes: np.ndarray) -> np.ndarray:
@@ -131,9 +138,14 @@ def passes(table: np.ndarray, hashes: np.ndarray) -> np.ndarray:
 
 def filter_of(ids: DataFrame) -> np.ndarray:
     """A bit table that the mixed hash of every id in the single long column passes."""
+    buckets = bucket_count(ids.sparkSession)
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return _pack((mix(np.asarray(b.column(0)).view(np.uint64)) for b in batches), buckets)
+
     def bits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = [np.asarray(b.column(0)).view(np.uint64) for b in batches]
-        hashes = np.sort(mix(np.concatenate(held))) if held else np.zeros(0, np.uint64)
-        yield from _table_parts(hashes)
+        for hashes in _by_own_bucket(batches):
+            yield from _table_part(hashes)
 
-    return _joined(ids.mapInArrow(bits, "at binary, bits binary"))
+    return _joined(by_bucket(ids.mapInArrow(pack, "bucket int, hashes binary"), buckets).mapInArrow(
+        bits, "at long, bits binary"))

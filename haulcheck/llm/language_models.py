@@ -1,66 +1,79 @@
 """Score documents by cross-entropy difference between two matched n-gram models.
 
 One model is counted on target documents, the other on the whole corpus. Both share one
-vocabulary of hashed words and word pairs and the same smoothing, so they differ in their
-counts alone. A document's score is the mean over its words of target loss minus
-background loss: the lower, the more it reads like the target.
+vocabulary (hashed words) and the same smoothing, so they differ in their counts alone. A
+document's score is the mean over its words of target loss minus background loss: the
+lower, the more it reads like the target.
+
+Word counts, and counts of pairs of the most common words, fit tables of fixed size that
+every task gets. All other pairs are counted exactly: each goes to a bucket with the texts
+that hold it, and the bucket sends back what it adds to their losses.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import uuid
+from collections.abc import Callable, Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
+from haulcheck.llm import blocks
 from haulcheck.llm import words as W
 from haulcheck.session import read_table
 
-# Slots for words and for pairs. They bound what the driver gathers and broadcasts (16 MB)
-# whatever the corpus; n-grams that share a slot share its count.
+# Words in the vocabulary; words that share a slot count as one.
 WORD_BITS = 18
-PAIR_BITS = 20
+# So many of the most common words have a table of their pairs (16 MB), which spares the
+# buckets the pairs that nearly every text holds.
+COMMON = 1024
 # Weight of the word model in a pair's probability, in observations.
 BACKOFF = 20.0
 
-_SIZE = (1 << WORD_BITS) + (1 << PAIR_BITS)
-_CHUNKS = 80
+_CHUNKS = 64
+# A posting is one number: a pair, scrambled so that buckets fill evenly, and its text's number.
+_TEXT_BITS = np.uint64(64 - 2 * WORD_BITS)
+_TEXT = (np.uint64(1) << _TEXT_BITS) - np.uint64(1)
+_SCRAMBLE = 0x9E3779B97F4A7C15
+_RESTORE = pow(_SCRAMBLE, -1, 1 << 64)
+_KEY = 16
 
-LOSSES = T.StructType([
-    T.StructField("n_words", T.LongType(), False),
-    T.StructField("target_loss", T.DoubleType()),
-    T.StructField("background_loss", T.DoubleType()),
-    T.StructField("score", T.DoubleType()),
-])
 
+class Model(NamedTuple):
+    """Counts in the target texts and in all, by word slot and by pair of common words."""
 
-def _slots(words: W.Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Each word's slot, its pair's slot and its history's, from word to word.
+    words: np.ndarray
+    place: np.ndarray
+    pairs: np.ndarray
 
-    A text's first word follows an empty word.
-    """
-    before = np.empty_like(words.hashes)
-    before[1:] = words.hashes[:-1]
-    heads = words.first[:-1][words.counts() > 0]
-    before[heads] = 0
-    pair = W.mix(before * np.uint64(31) + words.hashes)
+
+def _slots(words: W.Words) -> tuple[np.ndarray, np.ndarray]:
+    """Each word's slot and that of the word before it, -1 at the start of a text."""
     word = (words.hashes >> np.uint64(64 - WORD_BITS)).astype(np.int64)
-    history = (before >> np.uint64(64 - WORD_BITS)).astype(np.int64)
-    return word, (pair >> np.uint64(64 - PAIR_BITS)).astype(np.int64) + (1 << WORD_BITS), history
+    before = np.full_like(word, -1)
+    before[1:] = word[:-1]
+    before[words.first[:-1][words.counts() > 0]] = -1
+    return word, before
 
 
-def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    counts = np.zeros((2, _SIZE), np.uint32)
+def _common_pairs(place: np.ndarray, word: np.ndarray, before: np.ndarray) -> np.ndarray:
+    """Where the table of common pairs has each pair, or -1."""
+    known = (before >= 0) & (place[before] >= 0) & (place[word] >= 0)
+    return np.where(known, place[before] * COMMON + place[word], -1)
+
+
+def _count(batches: Iterator[pa.RecordBatch], size: int,
+           slots_of: Callable[[W.Words], np.ndarray]) -> Iterator[pa.RecordBatch]:
+    counts = np.zeros((2, size), np.uint32)
     for batch in W.slices(batches, "text"):
         words = W.split_words(batch.column("text"), W.SPACED_LOWER)
-        word, pair, _ = _slots(words)
-        target = np.repeat(np.asarray(batch.column("target").fill_null(False).cast(pa.int8())), words.counts()) > 0
-        for row, own in ((0, target), (1, slice(None))):
-            counts[row] += np.bincount(word[own], minlength=_SIZE).astype(np.uint32)
-            counts[row] += np.bincount(pair[own], minlength=_SIZE).astype(np.uint32)
+        slots = slots_of(words)
+        target = np.repeat(np.asarray(batch.column("target").cast(pa.int8())), words.counts()) > 0
+        for row, own in ((0, target & (slots >= 0)), (1, slots >= 0)):
+            counts[row] += np.bincount(slots[own], minlength=size).astype(np.uint32)
     parts = [x.tobytes() for x in np.split(counts, _CHUNKS, axis=1)]
     yield pa.RecordBatch.from_arrays(
         [pa.array(range(_CHUNKS), pa.int32()), pa.array(parts, pa.binary())], ["chunk", "counts"])
@@ -76,41 +89,133 @@ def _add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ["chunk", "counts"])
 
 
-def count_ngrams(docs: DataFrame) -> np.ndarray:
-    """Counts by slot, of the target texts and of all, over every row of ``text, target``."""
-    parts = docs.mapInArrow(_count, "chunk int, counts binary").repartition(
-        _CHUNKS, "chunk").mapInArrow(_add, "chunk int, counts binary")
-    counts = np.zeros((2, _SIZE), np.uint64)
-    width = _SIZE // _CHUNKS
-    for chunk, part in parts.toLocalIterator():
+def _counted(texts: DataFrame, size: int, slots_of: Callable[[W.Words], np.ndarray]) -> np.ndarray:
+    """Counts by slot over every text; the driver gets ``size`` numbers twice, no more."""
+    parts = texts.mapInArrow(lambda b: _count(b, size, slots_of), "chunk int, counts binary").repartition(
+        _CHUNKS, "chunk").mapInArrow(_add, "chunk int, counts binary").collect()
+    counts = np.zeros((2, size), np.uint64)
+    width = size // _CHUNKS
+    for chunk, part in parts:
         counts[:, chunk * width:(chunk + 1) * width] = np.frombuffer(part, np.uint64).reshape(2, width)
     return counts
 
 
-def _losses(counts: np.ndarray, slots: tuple[np.ndarray, np.ndarray, np.ndarray]) -> np.ndarray:
+def count_common(texts: DataFrame) -> Model:
+    """The tables of fixed size, over every row of ``text, target``."""
+    words = _counted(texts, 1 << WORD_BITS, lambda w: _slots(w)[0])
+    place = np.full(1 << WORD_BITS, -1)
+    place[np.argsort(words[1], kind="stable")[-COMMON:]] = np.arange(COMMON)
+    return Model(words, place, _counted(texts, COMMON ** 2, lambda w: _common_pairs(place, *_slots(w))))
+
+
+def _losses(words: np.ndarray, pairs: np.ndarray, word: np.ndarray, before: np.ndarray) -> np.ndarray:
     """Loss of each word in nats: a pair's share of its history, backed off to the word's."""
-    word, pair, history = slots
-    words = counts[:1 << WORD_BITS]
     alone = (words[word] + 1.0) / (words.sum() + float(1 << WORD_BITS))
-    seen = np.maximum(words[history].astype(float), counts[pair])
-    return -np.log((counts[pair] + BACKOFF * alone) / (seen + BACKOFF))
-
-
-def _score(batches: Iterator[pa.RecordBatch], counts: np.ndarray, text: str,
-           out: str) -> Iterator[pa.RecordBatch]:
-    for batch in W.slices(batches, text):
-        words = W.split_words(batch.column(text), W.SPACED_LOWER)
-        slots, n = _slots(words), words.counts()
-        means = []
-        for row in counts:
-            total = np.bincount(words.text_of(), _losses(row, slots), minlength=len(n))
-            means.append(total / np.maximum(n, 1))
-        none = n == 0
-        yield W.with_struct(batch, out, {
-            "n_words": pa.array(n, pa.int64()),
-            "target_loss": pa.array(means[0], mask=none),
-            "background_loss": pa.array(means[1], mask=none),
-            "score": pa.array(means[0] - means[1], mask=none)})
+    history = np.where(before >= 0, words[before], 0)
+    return -np.log((pairs + BACKOFF * alone) / (history + BACKOFF))
+
+
+_SUMS = "key binary, n_words long, copies long, target double, background double"
+
+
+def _sums(keys: pa.Array, n_words: pa.Array, copies: np.ndarray, losses: list[np.ndarray]) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([keys, n_words, pa.array(copies, pa.int64()), *map(pa.array, losses)],
+                                      ["key", "n_words", "copies", "target", "background"])
+
+
+def _common_losses(batches: Iterator[pa.RecordBatch], model: Model) -> Iterator[pa.RecordBatch]:
+    """What first words and pairs of common words add to each text's losses."""
+    for batch in W.slices(batches, "text"):
+        words = W.split_words(batch.column("text"), W.SPACED_LOWER)
+        word, before = _slots(words)
+        pair = _common_pairs(model.place, word, before)
+        own = (pair >= 0) | (before < 0)
+        word, before, pair, text = word[own], before[own], pair[own], words.text_of()[own]
+        losses = [np.bincount(text, _losses(model.words[i], np.where(pair >= 0, model.pairs[i][pair], 0),
+                                            word, before), batch.num_rows) for i in (0, 1)]
+        yield _sums(batch.column("key"), pa.array(words.counts(), pa.int64()),
+                    np.ones(batch.num_rows, np.int64), losses)
+
+
+_POSTINGS = "bucket int, keys binary, copies binary, postings binary"
+
+
+def _postings(batches: Iterator[pa.RecordBatch], place: np.ndarray, buckets: int,
+              flush: int = 1 << 22) -> Iterator[pa.RecordBatch]:
+    """All other pairs, with the texts that hold them; a task's copies of a text go once."""
+    held: list[np.ndarray] = []
+    copies: dict[bytes, list[int]] = {}
+    for batch in W.slices(batches, "text"):
+        new, first = [], len(copies)
+        for i, (key, target) in enumerate(zip(*(batch.column(c).to_pylist() for c in ("key", "target")))):
+            if key not in copies:
+                copies[key] = [0, 0]
+                new.append(i)
+            copies[key][0] += target
+            copies[key][1] += 1
+        if new:
+            words = W.split_words(batch.column("text").take(pa.array(new)), W.SPACED_LOWER)
+            word, before = _slots(words)
+            own = (before >= 0) & (_common_pairs(place, word, before) < 0)
+            pair = ((before[own] << WORD_BITS) | word[own]).astype(np.uint64)
+            held.append(((pair * np.uint64(_SCRAMBLE)) << _TEXT_BITS)
+                        | (words.text_of()[own] + first).astype(np.uint64))
+        if sum(map(len, held)) >= flush:
+            yield from _packed(held, copies, buckets)
+            held, copies = [], {}
+    if held:
+        yield from _packed(held, copies, buckets)
+
+
+def _packed(held: list[np.ndarray], copies: dict[bytes, list[int]], buckets: int) -> Iterator[pa.RecordBatch]:
+    postings, keys = np.sort(np.concatenate(held)), list(copies)
+    times = np.array(list(copies.values()), np.uint32)
+    for b, i, j in blocks.split_sorted(postings, buckets):
+        texts, local = np.unique(postings[i:j] & _TEXT, return_inverse=True)
+        packed = (postings[i:j] & ~_TEXT) | local.astype(np.uint64)
+        yield pa.RecordBatch.from_arrays(
+            [pa.array([b], pa.int32()), pa.array([b"".join(keys[k] for k in texts.tolist())], pa.binary()),
+             pa.array([times[texts.astype(np.int64)].tobytes()], pa.binary()),
+             pa.array([packed.tobytes()], pa.binary())], ["bucket", "keys", "copies", "postings"])
+
+
+def _rare_losses(batches: Iterator[pa.RecordBatch], model: Model) -> Iterator[pa.RecordBatch]:
+    """Count a bucket's pairs; what they add to the losses of each text in it."""
+    held: dict[int, list[tuple[bytes, np.ndarray, np.ndarray]]] = {}
+    for batch in batches:
+        for b, keys, copies, postings in zip(*(c.to_pylist() for c in batch.columns)):
+            held.setdefault(b, []).append((keys, np.frombuffer(copies, np.uint32).reshape(-1, 2),
+                                           np.frombuffer(postings, np.uint64)))
+    while held:
+        keys, copies, parts = zip(*held.popitem()[1])
+        starts = np.cumsum([0, *map(len, copies)])
+        times, joined = np.concatenate(copies).astype(float), b"".join(keys)
+        text = np.concatenate([(p & _TEXT).astype(np.int64) + at for p, at in zip(parts, starts)])
+        pair, which = np.unique(np.concatenate(parts) >> _TEXT_BITS, return_inverse=True)
+        slots = (pair * np.uint64(_RESTORE) & np.uint64((1 << 2 * WORD_BITS) - 1)).astype(np.int64)
+        losses = []
+        for i in (0, 1):
+            each = _losses(model.words[i], np.bincount(which, times[text, i]),
+                           slots & ((1 << WORD_BITS) - 1), slots >> WORD_BITS)
+            losses.append(np.bincount(text, each[which], len(times)) * times[:, 1])
+        yield _sums(pa.array([joined[i:i + _KEY] for i in range(0, len(joined), _KEY)], pa.binary()),
+                    pa.nulls(len(times), pa.int64()), np.zeros(len(times), np.int64), losses)
+
+
+def text_losses(texts: DataFrame) -> DataFrame:
+    """``key``, ``n_words`` and both mean losses of each different text in ``key, text, target``."""
+    spark = texts.sparkSession
+    buckets = blocks.bucket_count(spark)
+    model = spark.sparkContext.broadcast(count_common(texts.select("text", "target")))
+    rare = blocks.by_bucket(texts.mapInArrow(lambda b: _postings(b, model.value.place, buckets), _POSTINGS),
+                            buckets).mapInArrow(lambda b: _rare_losses(b, model.value), _SUMS)
+    # Copies of a text add the same each, so sums are shared out among them.
+    sums = texts.mapInArrow(lambda b: _common_losses(b, model.value), _SUMS).unionByName(rare).groupBy("key").agg(
+        F.max("n_words").alias("n_words"), F.sum("copies").alias("copies"),
+        F.sum("target").alias("target"), F.sum("background").alias("background"))
+    n = F.nullif(F.col("n_words") * F.col("copies"), F.lit(0))
+    return sums.select("key", "n_words", (F.col("target") / n).alias("target_loss"),
+                       (F.col("background") / n).alias("background_loss"))
 
 
 def score_documents(docs: DataFrame, target: str, text: str = "text", out: str = "losses") -> DataFrame:
@@ -120,12 +225,20 @@ def score_documents(docs: DataFrame, target: str, text: str = "text", out: str =
     ``out`` holds ``n_words``, the mean losses ``target_loss`` and ``background_loss`` in
     nats a word, and their difference ``score``. Texts without words have null losses. With
     no target documents, the target model knows nothing and gives all words one loss.
+    Copies of a text have equal losses.
     """
     docs = docs.drop(out)
-    counts = docs.sparkSession.sparkContext.broadcast(
-        count_ngrams(docs.select(F.col(text).alias("text"), F.col(target).alias("target"))))
-    return docs.mapInArrow(lambda b: _score(b, counts.value, text, out),
-                           T.StructType([*docs.schema.fields, T.StructField(out, LOSSES)]))
+    own, key = (f"{name}_{uuid.uuid4().hex}" for name in ("own", "key"))
+    address = F.unhex(F.md5(F.col(text)))
+    found = text_losses(docs.where(F.col(text).isNotNull()).select(
+        address.alias("key"), F.col(text).alias("text"), F.coalesce(target, F.lit(False)).alias("target")))
+    losses = F.struct(F.coalesce("n_words", F.lit(0).cast("long")).alias("n_words"), "target_loss", "background_loss",
+                      (F.col("target_loss") - F.col("background_loss")).alias("score"))
+    return docs.withColumn(own, address).join(
+        found.select(F.col("key").alias(key), losses.alias(out)), F.col(own) == F.col(key), "left").withColumn(
+        out, F.coalesce(out, F.expr("named_struct('n_words', 0L, 'target_loss', CAST(null AS double), "
+                                    "'background_loss', CAST(null AS double), 'score', CAST(null AS double))"))
+    ).drop(own, key)
 
 
 def document_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
