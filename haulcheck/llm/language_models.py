@@ -32,6 +32,8 @@ WORD_BITS = 18
 COMMON = 1024
 # Weight of the word model in a pair's probability, in observations.
 BACKOFF = 20.0
+# Up to this many target ids are broadcast (some 32 MB); beyond it texts are shuffled to them.
+BROADCAST_IDS = 1_000_000
 
 _CHUNKS = 64
 # A posting is one number: a pair, scrambled so that buckets fill evenly, and its text's number.
@@ -245,5 +247,7 @@ def document_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Score every document against those labelled as good and not toxic."""
     good = (read_table(spark, tables_dir, "labels").where("quality = 1 and toxic = 0")
             .select("doc_id").distinct().withColumn("good", F.lit(True)))
+    if good.count() <= BROADCAST_IDS:
+        good = F.broadcast(good)
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text").join(good, "doc_id", "left")
     return score_documents(docs, "good").select("doc_id", "losses.*")
