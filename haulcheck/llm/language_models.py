@@ -12,6 +12,7 @@ that hold it, and the bucket sends back what it adds to their losses.
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 from collections.abc import Callable, Iterator
 from typing import NamedTuple
@@ -139,7 +140,10 @@ def _common_losses(batches: Iterator[pa.RecordBatch], model: Model) -> Iterator[
                     np.ones(batch.num_rows, np.int64), losses)
 
 
-_POSTINGS = "bucket int, keys binary, copies binary, postings binary"
+# A batch of texts is known by the MD5 of its keys, and a text by its number in it, so only
+# one row a batch holds keys. Numbers ascend and go as differences, which compress well.
+_POSTINGS = "bucket int, batch binary, keys binary, texts binary, copies binary, postings binary"
+_PARTS = "batch binary, keys binary, texts binary, losses binary"
 
 
 def _postings(batches: Iterator[pa.RecordBatch], place: np.ndarray, buckets: int,
@@ -170,38 +174,69 @@ def _postings(batches: Iterator[pa.RecordBatch], place: np.ndarray, buckets: int
 
 
 def _packed(held: list[np.ndarray], copies: dict[bytes, list[int]], buckets: int) -> Iterator[pa.RecordBatch]:
-    postings, keys = np.sort(np.concatenate(held)), list(copies)
-    times = np.array(list(copies.values()), np.uint32)
+    postings, keys = np.sort(np.concatenate(held)), b"".join(copies)
+    times, name = np.array(list(copies.values()), np.uint32), hashlib.md5(keys).digest()
+    rows = [(name[0] % buckets, name, keys, None, None, None)]
     for b, i, j in blocks.split_sorted(postings, buckets):
         texts, local = np.unique(postings[i:j] & _TEXT, return_inverse=True)
-        packed = (postings[i:j] & ~_TEXT) | local.astype(np.uint64)
-        yield pa.RecordBatch.from_arrays(
-            [pa.array([b], pa.int32()), pa.array([b"".join(keys[k] for k in texts.tolist())], pa.binary()),
-             pa.array([times[texts.astype(np.int64)].tobytes()], pa.binary()),
-             pa.array([packed.tobytes()], pa.binary())], ["bucket", "keys", "copies", "postings"])
+        texts = texts.astype(np.int64)
+        rows.append((b, name, None, np.diff(texts, prepend=0).astype(np.uint32).tobytes(), times[texts].tobytes(),
+                     ((postings[i:j] & ~_TEXT) | local.astype(np.uint64)).tobytes()))
+    bucket, *rest = zip(*rows)
+    yield pa.RecordBatch.from_arrays([pa.array(bucket, pa.int32()), *(pa.array(x, pa.binary()) for x in rest)],
+                                     ["bucket", "batch", "keys", "texts", "copies", "postings"])
 
 
 def _rare_losses(batches: Iterator[pa.RecordBatch], model: Model) -> Iterator[pa.RecordBatch]:
-    """Count a bucket's pairs; what they add to the losses of each text in it."""
-    held: dict[int, list[tuple[bytes, np.ndarray, np.ndarray]]] = {}
+    """Count a bucket's pairs; what they add to the losses of each text in it. Keys are passed on."""
+    held: dict[int, list[tuple[bytes, bytes, np.ndarray, np.ndarray]]] = {}
     for batch in batches:
-        for b, keys, copies, postings in zip(*(c.to_pylist() for c in batch.columns)):
-            held.setdefault(b, []).append((keys, np.frombuffer(copies, np.uint32).reshape(-1, 2),
-                                           np.frombuffer(postings, np.uint64)))
+        for b, name, keys, texts, copies, postings in zip(*(c.to_pylist() for c in batch.columns)):
+            if keys is not None:
+                yield _part(name, keys, None, None)
+            else:
+                held.setdefault(b, []).append((name, texts, np.frombuffer(copies, np.uint32).reshape(-1, 2),
+                                               np.frombuffer(postings, np.uint64)))
     while held:
-        keys, copies, parts = zip(*held.popitem()[1])
+        names, texts, copies, parts = zip(*held.popitem()[1])
         starts = np.cumsum([0, *map(len, copies)])
-        times, joined = np.concatenate(copies).astype(float), b"".join(keys)
+        times = np.concatenate(copies).astype(float)
         text = np.concatenate([(p & _TEXT).astype(np.int64) + at for p, at in zip(parts, starts)])
         pair, which = np.unique(np.concatenate(parts) >> _TEXT_BITS, return_inverse=True)
         slots = (pair * np.uint64(_RESTORE) & np.uint64((1 << 2 * WORD_BITS) - 1)).astype(np.int64)
-        losses = []
+        losses = np.empty((len(times), 2), np.float32)
         for i in (0, 1):
             each = _losses(model.words[i], np.bincount(which, times[text, i]),
                            slots & ((1 << WORD_BITS) - 1), slots >> WORD_BITS)
-            losses.append(np.bincount(text, each[which], len(times)) * times[:, 1])
-        yield _sums(pa.array([joined[i:i + _KEY] for i in range(0, len(joined), _KEY)], pa.binary()),
-                    pa.nulls(len(times), pa.int64()), np.zeros(len(times), np.int64), losses)
+            losses[:, i] = np.bincount(text, each[which], len(times)) * times[:, 1]
+        for name, own, i, j in zip(names, texts, starts, starts[1:]):
+            yield _part(name, None, own, losses[i:j].tobytes())
+
+
+def _part(*values: bytes | None) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array([x], pa.binary()) for x in values],
+                                      ["batch", "keys", "texts", "losses"])
+
+
+def _gathered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Add up what the buckets found for each batch of texts."""
+    keys_of: dict[bytes, bytes] = {}
+    parts: dict[bytes, list[tuple[np.ndarray, np.ndarray]]] = {}
+    for batch in batches:
+        for name, keys, texts, losses in zip(*(c.to_pylist() for c in batch.columns)):
+            if keys is not None:
+                keys_of[name] = keys
+            else:
+                parts.setdefault(name, []).append((np.cumsum(np.frombuffer(texts, np.uint32), dtype=np.int64),
+                                                   np.frombuffer(losses, np.float32).reshape(-1, 2)))
+    while parts:
+        name, found = parts.popitem()
+        keys = keys_of[name]
+        total = np.zeros((len(keys) // _KEY, 2))
+        for texts, losses in found:
+            total[texts] += losses
+        yield _sums(pa.array([keys[i:i + _KEY] for i in range(0, len(keys), _KEY)], pa.binary()),
+                    pa.nulls(len(total), pa.int64()), np.zeros(len(total), np.int64), list(total.T.copy()))
 
 
 def text_losses(texts: DataFrame) -> DataFrame:
@@ -210,7 +245,8 @@ def text_losses(texts: DataFrame) -> DataFrame:
     buckets = blocks.bucket_count(spark)
     model = spark.sparkContext.broadcast(count_common(texts.select("text", "target")))
     rare = blocks.by_bucket(texts.mapInArrow(lambda b: _postings(b, model.value.place, buckets), _POSTINGS),
-                            buckets).mapInArrow(lambda b: _rare_losses(b, model.value), _SUMS)
+                            buckets).mapInArrow(lambda b: _rare_losses(b, model.value), _PARTS).repartition(
+        buckets, "batch").mapInArrow(_gathered, _SUMS)
     # Copies of a text add the same each, so sums are shared out among them.
     sums = texts.mapInArrow(lambda b: _common_losses(b, model.value), _SUMS).unionByName(rare).groupBy("key").agg(
         F.max("n_words").alias("n_words"), F.sum("copies").alias("copies"),
