@@ -32,11 +32,11 @@ def blank_to_null(c: Column) -> Column:
 
 def scrub_secrets(c: Column, secrets: list[str] | None = None) -> Column:
     """Mask password values and any of the given secret strings."""
-    out = F.regexp_replace(c, PASSWORD_VALUE, f"$1{MASK}")
-    for s in secrets or []:
+    # Known secrets first: one that holds a ';' would otherwise be masked in part only.
+    for s in sorted(secrets or [], key=len, reverse=True):
         if s:
-            out = F.replace(out, F.lit(s), F.lit(MASK))
-    return out
+            c = F.replace(c, F.lit(s), F.lit(MASK))
+    return F.regexp_replace(c, PASSWORD_VALUE, f"$1{MASK}")
 
 
 def scrub_message(c: Column, secrets: list[str] | None = None) -> Column:
@@ -49,11 +49,10 @@ def scrub_message_text(text: str | None, secrets: list[str] | None = None) -> st
     import re
     if text is None:
         return None
-    out = re.sub(r"(?i)(password=)[^;\s]*", lambda m: m.group(1) + MASK, text)
-    for s in secrets or []:
+    for s in sorted(secrets or [], key=len, reverse=True):
         if s:
-            out = out.replace(s, MASK)
-    return out[:MESSAGE_LIMIT]
+            text = text.replace(s, MASK)
+    return re.sub(r"(?i)(password=)[^;\s]*", lambda m: m.group(1) + MASK, text)[:MESSAGE_LIMIT]
 
 
 def base_name(key: Column) -> Column:

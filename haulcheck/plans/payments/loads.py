@@ -120,8 +120,9 @@ def ingest_with_flag_cleaning(spark: SparkSession, tables_dir: str) -> DataFrame
     before = None
     try:
         before = sink_count(spark, sink)
-        written = ingest.counted_write(clean, sink)
+        # Quarantine first: if its write fails, the lake still has its old rows.
         rejected_rows = ingest.counted_write(quarantine, quarantine_sink)
+        written = ingest.counted_write(clean, sink)
         after = sink_count(spark, sink)
         record = audit.RunRecord.build(
             "ingest_with_flag_cleaning", "success", start,

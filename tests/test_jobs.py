@@ -248,3 +248,9 @@ def test_unknown_query_or_table_flag_is_rejected():
                              "--inputDbTable", "t", "--inputQueryOrTableFlag", "view"])
     with pytest.raises(ValueError):
         source_from_args(a)
+
+
+def test_secrets_with_separators_are_masked_whole():
+    # Invented passwords.
+    from haulcheck.functions.text import scrub_message_text
+    assert scrub_message_text("url;password=ab;cd;x ab;cd", ["ab;cd", "ab"]) == "url;password=***;x ***"
