@@ -164,7 +164,8 @@ def _distinct(part: np.ndarray) -> np.ndarray:
 def _group_links(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
     """Chains of groups that share a token, cut where sizes are too far apart.
 
-    A group that holds different sets is linked with itself.
+    A group that holds different sets is linked with itself. ``n_a`` and ``n_b`` are the
+    numbers of different sets in both groups.
     """
     held: dict[int, list[bytes]] = {}
     for batch in batches:
@@ -172,11 +173,17 @@ def _group_links(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa
             held.setdefault(b, []).append(part)
     while held:
         part = _distinct(np.frombuffer(b"".join(held.popitem()[1]), _POSTING))
-        near = (part["token"][1:] == part["token"][:-1]) & (
+        same = part["token"][1:] == part["token"][:-1]
+        near = same & (
             part["size"][:-1].astype(np.int64) * 100 >= part["size"][1:].astype(np.int64) * percent)
-        pairs = np.unique(np.stack([part["group"][:-1][near], part["group"][1:][near]], 1), axis=0)
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(pairs[:, 0].view(np.int64)), pa.array(pairs[:, 1].view(np.int64))], ["a", "b"])
+        # A group's sets have all its tokens, so they stand together under each of them.
+        group = part["group"].view(np.int64)
+        heads = np.flatnonzero(np.append(True, ~same | (group[1:] != group[:-1])))
+        held_by = np.diff(np.append(heads, len(part)))
+        held_by = np.repeat(held_by, held_by)
+        pairs = np.unique(np.stack([x[near] for x in (
+            group[:-1], group[1:], held_by[:-1], held_by[1:])], 1), axis=0)
+        yield pa.RecordBatch.from_arrays([pa.array(x) for x in pairs.T.copy()], ["a", "b", "n_a", "n_b"])
 
 
 def _members(batches: Iterator[pa.RecordBatch], counts: np.ndarray, table: np.ndarray,
@@ -257,21 +264,35 @@ def _verify(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.Reco
             if task != current:
                 yield from links()
                 names, sets, current = [], [], task
-            names.append(own)
-            sets.append(np.frombuffer(packed, np.uint64))
+            # Copies follow each other: their rows are sorted by signature.
+            if not names or own != names[-1]:
+                names.append(own)
+                sets.append(np.frombuffer(packed, np.uint64))
     yield from links()
 
 
+def _places(pairs: DataFrame) -> DataFrame:
+    """Each group's cluster of candidates, and in how many blocks its sets are compared.
+
+    Only group ids and counts are joined here, no sets.
+    """
+    clusters = connected_components(pairs, "a", "b").unionByName(
+        pairs.where("a = b").select(F.col("a").alias("node"), F.col("b").alias("root"))).groupBy(
+        "node").agg(F.min("root").alias("cluster"))
+    counts = pairs.selectExpr("a AS node", "n_a AS n").unionByName(
+        pairs.selectExpr("b AS node", "n_b AS n")).groupBy("node").agg(F.max("n").alias("n"))
+    placed = clusters.join(counts, "node")
+    parts = placed.groupBy("cluster").agg(F.ceil(F.sum("n") / BLOCK_SETS).cast("int").alias("parts"))
+    return placed.join(parts, "cluster").select("node", "cluster", "parts").checkpoint()
+
+
 def _tasks(members: DataFrame) -> DataFrame:
     """Give each candidate cluster to one task, a large one to a task per pair of blocks."""
-    sizes = members.groupBy("cluster").agg(
-        F.ceil(F.count(F.lit(1)) / BLOCK_SETS).cast("int").alias("parts"))
     block = F.pmod(F.xxhash64("own"), F.col("parts")).cast("int")
-    return (members.join(sizes, "cluster").withColumn("block", block)
+    return (members.withColumn("block", block)
             .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-            .select(F.struct("cluster", F.least("block", "other").alias("x"),
-                             F.greatest("block", "other").alias("y")).alias("task"), "own", "shingles")
-            .withColumn("task", F.xxhash64("task.cluster", "task.x", "task.y")))
+            .select(F.xxhash64("cluster", F.least("block", "other"), F.greatest("block", "other"))
+                    .alias("task"), "own", "shingles"))
 
 
 def similar_sets(texts: DataFrame, rule: Rule) -> DataFrame:
@@ -284,16 +305,14 @@ def similar_sets(texts: DataFrame, rule: Rule) -> DataFrame:
     postings = texts.mapInArrow(
         lambda b: _postings(b, counts.value, table.value, rule, buckets), "bucket int, postings binary")
     pairs = blocks.by_bucket(postings, buckets).mapInArrow(
-        lambda b: _group_links(b, rule.percent), "a long, b long").distinct().checkpoint()
-    clusters = connected_components(pairs, "a", "b").unionByName(
-        pairs.where("a = b").select(F.col("a").alias("node"), F.col("b").alias("root"))).groupBy(
-        "node").agg(F.min("root").alias("cluster"))
-    active = spark.sparkContext.broadcast(blocks.filter_of(clusters.select("node")))
-    members = (texts.mapInArrow(lambda b: _members(b, counts.value, active.value, rule),
-                                "group long, own binary, shingles binary")
-               .join(clusters, F.col("group") == F.col("node"))
-               .groupBy("cluster", "own").agg(F.first("shingles").alias("shingles")).checkpoint())
-    links = (_tasks(members).repartition("task").sortWithinPartitions("task")
+        lambda b: _group_links(b, rule.percent), "a long, b long, n_a long, n_b long").distinct().checkpoint()
+    places = _places(pairs)
+    active = spark.sparkContext.broadcast(blocks.filter_of(places.select("node")))
+    members = texts.mapInArrow(lambda b: _members(b, counts.value, active.value, rule),
+                               "group long, own binary, shingles binary").join(
+        places, F.col("group") == F.col("node"))
+    # Whole sets are the bulk of the data: they move to their task and are written nowhere else.
+    links = (_tasks(members).repartition("task").sortWithinPartitions("task", "own")
              .mapInArrow(lambda b: _verify(b, rule.percent), "a binary, b binary"))
     return connected_components(links, "a", "b")
 
