@@ -1,9 +1,11 @@
 """Near duplicates by exact Jaccard similarity of word shingles: a grouped prefix join.
 
-Shingles are put in one order for the whole corpus, rare ones first. Two sets similar
-enough share a shingle among the first few of each, their prefixes. Documents with equal
-prefix and size form one group, so copies take part once; groups that share a prefix
-shingle and agree in size are candidates. Only then are groups expanded and their members'
+Each set is dealt into parts by hash, and each part's whole content is one token. Similar
+sets differ in few parts, so with all tokens in one order for the whole corpus they share
+one among the first few of each, their prefixes. Large parts come first: they hardly ever
+agree by chance, as single shingles of a common passage do. Documents with equal prefix and
+size form one group, so copies take part once; groups that share a prefix token and agree in
+size are candidates. Only then are groups expanded and their members'
 whole sets compared, many at a time as a matrix product. No pairs are ever written: each
 step passes on stars, one link per document, whose connected components are the result.
 """
@@ -12,6 +14,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Iterator
+from functools import lru_cache
 from typing import NamedTuple
 
 import numpy as np
@@ -31,10 +34,6 @@ PERCENT = 80
 # compared block by block in several tasks.
 BLOCK_SETS = 1024
 
-# Shingle frequencies are estimated in a table of fixed size (4 MB). The estimate only
-# orders shingles: whatever the order, no similar pair is missed.
-_COUNT_BITS = 20
-_CHUNKS = 64
 # Shingles that more sets than this share are compared as a dense matrix.
 _DENSE = 16
 
@@ -75,69 +74,61 @@ def signature(shingles: np.ndarray) -> bytes | None:
     return np.array(halves, np.uint64).tobytes()
 
 
-def _slot(hashes: np.ndarray) -> np.ndarray:
-    return (hashes & np.uint64((1 << _COUNT_BITS) - 1)).astype(np.int64)
+@lru_cache(maxsize=1 << 16)
+def _levels(percent: int, size: int) -> list[tuple[int, int, int]]:
+    """Number, parts and prefix length of the two levels at which a set of ``size`` is compared.
 
-
-def _count(batches: Iterator[pa.RecordBatch], k: int) -> Iterator[pa.RecordBatch]:
-    counts = np.zeros(1 << _COUNT_BITS, np.uint32)
-    for batch in W.slices(batches, "text"):
-        sets = shingle_sets(batch.column("text"), k)
-        counts += np.bincount(_slot(np.concatenate(sets)), minlength=len(counts)).astype(np.uint32)
-    parts = [x.tobytes() for x in np.split(counts, _CHUNKS)]
-    yield pa.RecordBatch.from_arrays(
-        [pa.array(range(_CHUNKS), pa.int32()), pa.array(parts, pa.binary())], ["chunk", "counts"])
+    Level by level sizes grow by the least similarity, so of two similar sets the larger is
+    at the smaller one's level or the next.
+    """
+    out, level, low = [], 0, 1
+    while len(out) < 2:
+        high = 100 * low // percent
+        if high >= size:
+            # Similar sets of a and b shingles differ in (100 - p) * (a + b) / (100 + p) at most.
+            most = (100 - percent) * 2 * high // (100 + percent)
+            partner = min(high, 100 * size // percent)
+            own = (100 - percent) * (size + partner) // (100 + percent)
+            out.append((level, (most + 1) * 5 // 4 + (most > 0), own + 1))
+        level, low = level + 1, high + 1
+    return out
 
 
-def _add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    held: dict[int, np.ndarray] = {}
-    for batch in batches:
-        for chunk, part in zip(*(batch.column(c).to_pylist() for c in ("chunk", "counts"))):
-            held[chunk] = held.get(chunk, 0) + np.frombuffer(part, np.uint32).astype(np.uint64)
-    yield pa.RecordBatch.from_arrays(
-        [pa.array(list(held), pa.int32()), pa.array([x.tobytes() for x in held.values()], pa.binary())],
-        ["chunk", "counts"])
-
-
-def shingle_frequencies(docs: DataFrame, k: int) -> np.ndarray:
-    """Estimated number of texts with a shingle, by hash slot, over all of ``docs``."""
-    chunks = docs.mapInArrow(lambda b: _count(b, k), "chunk int, counts binary").repartition(
-        _CHUNKS, "chunk").mapInArrow(_add, "chunk int, counts binary").collect()
-    counts = np.zeros((_CHUNKS, (1 << _COUNT_BITS) // _CHUNKS), np.uint64)
-    for chunk, part in chunks:
-        counts[chunk] = np.frombuffer(part, np.uint64)
-    return np.minimum(counts.ravel(), (1 << 20) - 1).astype(np.uint32)
-
-
-def prefix(shingles: np.ndarray, counts: np.ndarray, percent: int) -> tuple[np.ndarray, int]:
-    """The set's first shingles in corpus order, rare ones first, and its group's id."""
-    size = len(shingles)
-    length = size - -(-percent * size // 100) + 1
-    rank = (counts[_slot(shingles)].astype(np.uint64) << np.uint64(44)) | (shingles >> np.uint64(20))
-    if length < size:
-        rank = np.partition(rank, length - 1)[:length]
-    tokens = W.mix(rank)
-    return tokens, int(W.mix(tokens.sum(dtype=np.uint64, keepdims=True) + np.uint64(size))[0])
-
-
-def _prefixes(batches: Iterator[pa.RecordBatch], counts: np.ndarray,
+def prefix(shingles: np.ndarray, percent: int) -> tuple[np.ndarray, int]:
+    """The first tokens of a sorted set, those of large parts first, and its group's id."""
+    total = np.zeros(len(shingles) + 1, np.uint64)
+    np.cumsum(shingles, out=total[1:])
+    tokens = []
+    for level, parts, length in _levels(percent, len(shingles)):
+        owner = ((shingles >> np.uint64(32)) * np.uint64(parts)) >> np.uint64(32)
+        at = np.searchsorted(owner, np.arange(parts + 1, dtype=np.uint64))
+        content = W.mix(total[at[1:]] - total[at[:-1]] + W.mix(
+            np.arange(parts, dtype=np.uint64) + np.uint64((level + 1) << 32)))
+        small = (4095 - np.minimum(np.diff(at), 4095)).astype(np.uint64)
+        rank = (small << np.uint64(52)) | (content >> np.uint64(12))
+        tokens.append(W.mix(np.partition(rank, length - 1)[:length]))
+    every = np.concatenate(tokens)
+    return every, int(W.mix(every.sum(dtype=np.uint64, keepdims=True) + np.uint64(len(shingles)))[0])
+
+
+def _prefixes(batches: Iterator[pa.RecordBatch],
               rule: Rule) -> Iterator[tuple[list[np.ndarray], list[np.ndarray], np.ndarray]]:
-    """Sets, prefix shingles and group ids of a slice's texts that have words."""
+    """Sets, prefix tokens and group ids of a slice's texts that have words."""
     for batch in W.slices(batches, "text"):
         sets = [s for s in shingle_sets(batch.column("text"), rule.words) if len(s)]
         if sets:
-            tokens, groups = zip(*(prefix(s, counts, rule.percent) for s in sets))
+            tokens, groups = zip(*(prefix(s, rule.percent) for s in sets))
             yield sets, list(tokens), np.array(groups, np.uint64)
 
 
 _POSTING = np.dtype([("token", "<u8"), ("group", "<u8"), ("set", "<u8"), ("size", "<u4")])
 
 
-def _postings(batches: Iterator[pa.RecordBatch], counts: np.ndarray, table: np.ndarray,
-              rule: Rule, buckets: int) -> Iterator[pa.RecordBatch]:
-    """Prefix shingles that other documents may have too, packed; equal entries once."""
+def _postings(batches: Iterator[pa.RecordBatch], table: np.ndarray, rule: Rule,
+              buckets: int) -> Iterator[pa.RecordBatch]:
+    """Prefix tokens that other documents may have too, packed; equal entries once."""
     held = []
-    for sets, tokens, groups in _prefixes(batches, counts, rule):
+    for sets, tokens, groups in _prefixes(batches, rule):
         lengths = [len(t) for t in tokens]
         part = np.empty(sum(lengths), _POSTING)
         part["token"] = np.concatenate(tokens)
@@ -186,11 +177,11 @@ def _group_links(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa
         yield pa.RecordBatch.from_arrays([pa.array(x) for x in pairs.T.copy()], ["a", "b", "n_a", "n_b"])
 
 
-def _members(batches: Iterator[pa.RecordBatch], counts: np.ndarray, table: np.ndarray,
+def _members(batches: Iterator[pa.RecordBatch], table: np.ndarray,
              rule: Rule) -> Iterator[pa.RecordBatch]:
     """Whole sets of the groups that have a candidate; equal sets once a task."""
     seen: set[bytes] = set()
-    for sets, _, groups in _prefixes(batches, counts, rule):
+    for sets, _, groups in _prefixes(batches, rule):
         keep = []
         for i in np.flatnonzero(blocks.passes(table, W.mix(groups))).tolist():
             own = signature(sets[i])
@@ -299,16 +290,15 @@ def similar_sets(texts: DataFrame, rule: Rule) -> DataFrame:
     """Connected components of linked shingle sets: signatures as ``node`` and ``root``."""
     spark = texts.sparkSession
     buckets = blocks.bucket_count(spark)
-    counts = spark.sparkContext.broadcast(shingle_frequencies(texts, rule.words))
     table = spark.sparkContext.broadcast(blocks.repeated_filter(texts, "text", lambda batches: (
-        np.concatenate(tokens) for _, tokens, _ in _prefixes(batches, counts.value, rule))))
+        np.concatenate(tokens) for _, tokens, _ in _prefixes(batches, rule))))
     postings = texts.mapInArrow(
-        lambda b: _postings(b, counts.value, table.value, rule, buckets), "bucket int, postings binary")
+        lambda b: _postings(b, table.value, rule, buckets), "bucket int, postings binary")
     pairs = blocks.by_bucket(postings, buckets).mapInArrow(
         lambda b: _group_links(b, rule.percent), "a long, b long, n_a long, n_b long").distinct().checkpoint()
     places = _places(pairs)
     active = spark.sparkContext.broadcast(blocks.filter_of(places.select("node")))
-    members = texts.mapInArrow(lambda b: _members(b, counts.value, active.value, rule),
+    members = texts.mapInArrow(lambda b: _members(b, active.value, rule),
                                "group long, own binary, shingles binary").join(
         places, F.col("group") == F.col("node"))
     # Whole sets are the bulk of the data: they move to their task and are written nowhere else.
