@@ -1,8 +1,9 @@
 """Allow or block pages by their URL: listed rules first, then gradient-boosted trees.
 
 The trees see only what the URL's text gives: length, depth, digit ratio, entropy, number of
-parameters and how often labelled URLs with the same host suffix are blocked. Everything
-runs on SQL functions and Spark's own learner.
+parameters and how often labelled URLs with the same host suffix are blocked. Where the rules
+gave the labels, a suffix with one label only repeats its rule, so it counts as unknown.
+Everything runs on SQL functions and Spark's own learner.
 """
 
 from __future__ import annotations
@@ -23,6 +24,8 @@ TREES = 10
 DEPTH = 4
 
 FEATURES = ["length", "depth", "digit_ratio", "entropy", "n_params", "suffix_share", "suffix_blocked"]
+# A suffix's share of the labels tells suffixes apart, and with them the rules that gave the labels.
+RULED_FEATURES = [name for name in FEATURES if name != "suffix_share"]
 
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
@@ -80,9 +83,15 @@ def _with_suffixes(features: DataFrame, suffixes: DataFrame) -> DataFrame:
         {"suffix_share": 0.0, "suffix_blocked": 0.5})
 
 
-def train(labelled: DataFrame):
+def _assembler(ruled: bool) -> VectorAssembler:
+    return VectorAssembler(inputCols=RULED_FEATURES if ruled else FEATURES, outputCol="features")
+
+
+def train(labelled: DataFrame, ruled: bool = False):
     """Fit trees to ``url``, ``host``, ``path`` and ``blocked`` (0 or 1).
 
+    ``ruled`` says that rules on hosts gave the labels: then only suffixes with both count.
+
     Returns the model and the suffix statistics, or the only label there is and ``None``:
     then there is nothing to tell apart. Without labels, that is 0.
     """
@@ -95,8 +104,10 @@ def train(labelled: DataFrame):
     total = sum(kinds.values())
     suffixes = sample.groupBy("suffix").agg(
         (F.count(F.lit(1)) / total).alias("suffix_share"),
-        ((F.sum("blocked") + 1) / (F.count(F.lit(1)) + 2)).alias("suffix_blocked"))
-    rows = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(
+        ((F.sum("blocked") + 1) / (F.count(F.lit(1)) + 2)).alias("suffix_blocked"),
+        F.count_distinct("blocked").alias("labels"))
+    suffixes = suffixes.where(F.col("labels") > int(ruled)).drop("labels")
+    rows = _assembler(ruled).transform(
         _with_suffixes(sample, suffixes)).select("features", F.col("blocked").cast("double")).coalesce(
         2).checkpoint()
     return GBTClassifier(labelCol="blocked", maxIter=TREES, maxDepth=DEPTH, seed=7).fit(rows), suffixes
@@ -122,11 +133,11 @@ def judge_urls(pages: DataFrame, url: str = "url", rules: tuple[Rule, ...] = RUL
             "url", "host", "path", (F.col("fit.verdict") == "block").cast("int").alias("blocked"))
     else:
         known = parts(labelled.select("url", F.col("blocked").cast("int").alias("blocked")))
-    model, suffixes = train(known)
+    model, suffixes = train(known, labelled is None)
     if suffixes is None:
         scored = rows.withColumn("prediction", F.lit(float(model)))
     else:
-        scored = model.transform(VectorAssembler(inputCols=FEATURES, outputCol="features").transform(
+        scored = model.transform(_assembler(labelled is None).transform(
             _with_suffixes(_features(rows), suffixes)))
     learned = F.when(F.col("prediction") > 0.5, "block").otherwise("allow")
     return scored.select("row.*", F.struct(
