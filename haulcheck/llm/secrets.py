@@ -39,7 +39,18 @@ ASSIGN = Rule("assign", 1, r"""(?ai:(password|passwd|secret|token|api_?key))["']
               r"([A-Za-z0-9+/_.=-]+)", 2, 6)
 ACCESS = Rule("access", 1, r"AKIA[A-Z0-9]+", 0, 20)
 HEX = Rule("hex", 1, r"[0-9a-f]+", 0, 24)
-PRIVATE_KEY = Rule("private_key", 1, r"-----BEGIN (?:[A-Z]+ )*PRIVATE KEY-----", 0, 1)
+# What may stand between the lines of a key: line breaks, real or written out, and marks of
+# quotes, comments and joined strings.
+_GAP = r"""(?:\s|\\[nrt]|["'+>,;#*|\\])+"""
+_END = r"-----END (?:[A-Z]+ )*PRIVATE KEY-----"
+# The whole key goes: up to its END line, or where that is missing, as far as its body does. A
+# body has headers such as DEK-Info, long runs of base64, and a last one that may be short; that
+# one is alone on its line, or has digits, signs or capitals where words have none.
+PRIVATE_KEY = Rule("private_key", 2, (
+    rf"-----BEGIN (?:[A-Z]+ )*PRIVATE KEY-----(?:(?>[^-]*(?:-(?!----)[^-]*)*){_END}"
+    rf"|(?:{_GAP}[A-Z][A-Za-z]*-[A-Z][A-Za-z]*: ?[^\s\\\"']+)*(?:{_GAP}[A-Za-z0-9+/]{{20,}}={{0,2}})*"
+    rf"(?:{_GAP}(?:(?<=[\r\n])[A-Za-z0-9+/]+={{0,2}}(?=\s*?(?:[\r\n]|\Z))"
+    r"|(?=[A-Za-z]*(?:[0-9+/=]|[a-z][A-Z]))[A-Za-z0-9+/]+={0,2}))?)"), 0, 1)
 RULES = (ASSIGN, ACCESS, HEX, PRIVATE_KEY)
 
 LEDGER = "blob binary, rules array<string>, found array<struct<rule:string,start:long,end:long>>"
