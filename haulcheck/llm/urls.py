@@ -17,9 +17,11 @@ from pyspark.sql import functions as F
 
 from haulcheck.session import checkpoint_root, read_table
 
-# Labelled URLs that the trees are trained on: those with the smallest hash. The bound also
-# limits the table of suffixes.
+# Labelled URLs that the trees are trained on: those with the smallest hash. Suffixes are
+# counted on all labelled URLs.
 TRAINING_URLS = 20_000
+# Up to this many suffixes are broadcast; beyond it URLs are shuffled to them.
+BROADCAST_SUFFIXES = 100_000
 TREES = 10
 DEPTH = 4
 
@@ -74,12 +76,15 @@ def _features(urls: DataFrame) -> DataFrame:
         F.aggregate(shares, F.lit(0.0), lambda a, p: a - F.when(p > 0, p * F.log2(p)).otherwise(0.0)).alias(
             "entropy"),
         F.regexp_count(url, F.lit("[?&][^=&#]+=")).cast("double").alias("n_params"),
-        F.substring_index("host", ".", -2).alias("suffix"))
+        _suffix().alias("suffix"))
+
+
+def _suffix() -> Column:
+    return F.substring_index("host", ".", -2)
 
 
 def _with_suffixes(features: DataFrame, suffixes: DataFrame) -> DataFrame:
-    # One row for each suffix among the training URLs at most.
-    return features.join(F.broadcast(suffixes), "suffix", "left").fillna(
+    return features.join(suffixes, "suffix", "left").fillna(
         {"suffix_share": 0.0, "suffix_blocked": 0.5})
 
 
@@ -96,17 +101,20 @@ def train(labelled: DataFrame, ruled: bool = False):
     then there is nothing to tell apart. Without labels, that is 0.
     """
     checkpoint_root(labelled.sparkSession)
-    sample = _features(labelled.dropDuplicates(["url"]).orderBy(F.xxhash64("url"), "url").limit(
-        TRAINING_URLS)).checkpoint()
-    kinds = {r.blocked: r["count"] for r in sample.groupBy("blocked").count().collect()}
+    labelled = labelled.dropDuplicates(["url"])
+    sample = _features(labelled.orderBy(F.xxhash64("url"), "url").limit(TRAINING_URLS)).checkpoint()
+    kinds = [r.blocked for r in sample.select("blocked").distinct().collect()]
     if len(kinds) < 2:
         return next(iter(kinds), 0), None
-    total = sum(kinds.values())
-    suffixes = sample.groupBy("suffix").agg(
-        (F.count(F.lit(1)) / total).alias("suffix_share"),
-        ((F.sum("blocked") + 1) / (F.count(F.lit(1)) + 2)).alias("suffix_blocked"),
-        F.count_distinct("blocked").alias("labels"))
-    suffixes = suffixes.where(F.col("labels") > int(ruled)).drop("labels")
+    counts = labelled.groupBy(_suffix().alias("suffix")).agg(
+        F.count(F.lit(1)).alias("n"), F.sum("blocked").alias("n_blocked"),
+        F.min("blocked").alias("least"), F.max("blocked").alias("most")).checkpoint()
+    n_suffixes, total = counts.agg(F.count(F.lit(1)), F.sum("n")).first()
+    suffixes = counts.where(F.lit(not ruled) | (F.col("least") < F.col("most"))).select(
+        "suffix", (F.col("n") / total).alias("suffix_share"),
+        ((F.col("n_blocked") + 1) / (F.col("n") + 2)).alias("suffix_blocked"))
+    if n_suffixes <= BROADCAST_SUFFIXES:
+        suffixes = F.broadcast(suffixes)
     rows = _assembler(ruled).transform(
         _with_suffixes(sample, suffixes)).select("features", F.col("blocked").cast("double")).coalesce(
         2).checkpoint()
