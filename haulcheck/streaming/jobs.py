@@ -173,9 +173,9 @@ def read_driver_state(spark: SparkSession, state_dir: str) -> DataFrame:
 # --- stuck-run alerts -----------------------------------------------------------------
 
 ALERT_SCHEMA = "runId string, startTime long, running_since timestamp, alert_at timestamp"
+# last_us is no longer filled; it stays so that streams resume from the checkpoints they have.
 ALERT_STATE = ("startTime long, running_since timestamp, deadline_us long, last_us long, "
                "outcome boolean, alerted boolean")
-RETAIN_US = 3 * 3_600 * 1_000_000  # keep a settled run's state as long as rows may be late
 
 
 def _ms_up(us: int) -> int:
@@ -184,31 +184,28 @@ def _ms_up(us: int) -> int:
 
 def _alert_on_timeout(timeout_us: int):
     """Per run: alert once when no outcome arrived within ``timeout_us`` of its first
-    running record; drop the state of a settled run (outcome or alert) once the
-    watermark is past its last record plus the allowed lateness."""
+    running record. Of a settled run (outcome or alert) only that is kept, for good: its
+    running record may be delivered again at any time."""
     def fn(key, batches, state: GroupState):
         run_id = key[0]
         if state.exists:
-            start, since, deadline, last, outcome, alerted = state.get
+            start, since, deadline, _, outcome, alerted = state.get
         else:
-            start, since, deadline, last, outcome, alerted = None, None, None, None, False, False
+            start, since, deadline, outcome, alerted = None, None, None, False, False
         out = []
 
         def alert():
             out.append((run_id, start, since, pd.Timestamp(deadline, unit="us", tz="UTC")))
 
         if state.hasTimedOut:
-            if outcome or alerted:
-                state.remove()
-                return
-            alert()
-            alerted = True
+            if not outcome and not alerted:
+                alert()
+                alerted = True
         else:
             for pdf in batches:
                 pdf = pdf.sort_values("received_at")
                 for status, st, recv in zip(pdf["jobStatus"], pdf["startTime"], pdf["received_at"]):
                     recv_us = int(pd.Timestamp(recv).value // 1_000)
-                    last = recv_us if last is None else max(last, recv_us)
                     if status in FINAL_STATES:
                         if deadline is not None and recv_us > deadline and not outcome and not alerted:
                             alert()  # the outcome came after the deadline: the alert was due first
@@ -222,16 +219,11 @@ def _alert_on_timeout(timeout_us: int):
         if not outcome and not alerted and deadline is not None and _ms_up(deadline) <= watermark:
             alert()  # the watermark already passed the deadline
             alerted = True
-        if not outcome and not alerted and deadline is not None:
-            state.update((start, since, deadline, last, outcome, alerted))
+        if outcome or alerted:
+            state.update((None, None, None, None, outcome, alerted))
+        elif deadline is not None:
+            state.update((start, since, deadline, None, outcome, alerted))
             state.setTimeoutTimestamp(_ms_up(deadline))
-        else:
-            settle = _ms_up(max(v for v in (deadline, last) if v is not None) + RETAIN_US)
-            if settle <= watermark:
-                state.remove()
-            else:
-                state.update((start, since, deadline, last, outcome, alerted))
-                state.setTimeoutTimestamp(settle)
         if out:
             yield pd.DataFrame(out, columns=["runId", "startTime", "running_since", "alert_at"])
     return fn

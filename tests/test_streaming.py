@@ -129,6 +129,22 @@ def test_stuck_run_alerts_fire_once_when_no_outcome_arrives_in_time(spark):
     assert rows == [("b", 2, dt.datetime(2026, 3, 2, 11, 0)), ("c", 3, dt.datetime(2026, 3, 2, 11, 5))]
 
 
+def test_settled_runs_are_not_started_anew(spark):
+    base = tempfile.mkdtemp(prefix="run-")
+    src, out, ckpt = f"{base}/in", f"{base}/out", f"{base}/ckpt"
+    schema = spark.createDataFrame([], RECORD_SCHEMA).schema
+    day = 60 * 24
+    # a: its running record comes again a day after its outcome; b: a day after its alert.
+    for rows in ([_rec("a", "running", 1, None, 0), _rec("a", "success", 1, 9, 30), _rec("b", "running", 2, None, 0),
+                  _rec("marker-1", "success", 0, None, day // 2)],
+                 [_rec("marker-2", "success", 0, None, day)],
+                 [_rec("a", "running", 1, None, day + 30), _rec("b", "running", 2, None, day + 60)],
+                 [_rec("marker-3", "success", 0, None, 3 * day)]):
+        _land(spark, rows, RECORD_SCHEMA, src)
+        jobs.start_stuck_run_alerts(spark, src, schema, out, ckpt, 3600, available_now=True).awaitTermination()
+    assert [r.runId for r in spark.read.parquet(out).collect()] == ["b"]
+
+
 def test_update_log_compaction_keeps_the_current_table(spark):
     from haulcheck.streaming.tables import KeyedUpdateLog
     log = KeyedUpdateLog(tempfile.mkdtemp(prefix="run-") + "/state", ["k"])
