@@ -202,7 +202,7 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, text: str = "text",
     seen = False
     for groups in _blocks(benchmark, item_id, item_text):
         if seen and not groups:
-            break
+            continue
         if seen:
             checkpoint_root(spark)
             docs = docs.checkpoint()
