@@ -133,3 +133,19 @@ def likeness(a: str, b: str, size: int = SIZE) -> Column:
         return overlap(x, y, size)
 
     return compare(a, b)
+
+
+def compare_versions(docs: DataFrame) -> DataFrame:
+    """How alike each text is to an edited version of it and to another document.
+
+    ``docs`` has ``doc_id``, ``text``, ``fingerprint``, ``edited`` and the other document's
+    ``next_fingerprint``. Fingerprints are returned as base64.
+    """
+    both = add_fingerprints(docs.select(
+        "doc_id", F.char_length("text").cast("long").alias("n_chars"), "fingerprint", "next_fingerprint", "edited"),
+        "edited", "edited_fingerprint")
+    return both.select(
+        "doc_id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"),
+        *(F.base64(c).alias(c) for c in ("fingerprint", "edited_fingerprint")),
+        likeness("fingerprint", "edited_fingerprint").alias("near_edited"),
+        likeness("fingerprint", "next_fingerprint").alias("near_next"))

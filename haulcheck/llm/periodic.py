@@ -16,6 +16,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from haulcheck.llm import words as W
@@ -231,3 +232,20 @@ def collapse_runs(docs: DataFrame, text: str = "text", min_repeats: int = MIN_RE
     docs = docs.drop(out)
     schema = T.StructType([*docs.schema.fields, T.StructField(out, FOUND)])
     return docs.mapInArrow(lambda batches: _search(batches, text, min_repeats, min_words, out), schema)
+
+
+def run_summary(docs: DataFrame) -> DataFrame:
+    """The runs of each of ``docs`` (``doc_id``, ``text``): their number, the one that repeats most,
+    and digests of all runs and of the collapsed text.
+
+    Of runs that repeat equally often, the first and then the one of the shortest period counts.
+    """
+    found = collapse_runs(docs).select("doc_id", "periodic.*")
+    most = F.aggregate("runs", F.element_at(F.slice("runs", 1, 1), 1), lambda best, r: F.when(
+        r["length"] * best["period"] > best["length"] * r["period"], r).otherwise(best))
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    return found.withColumn("most", F.when(F.size("runs") > 0, most)).select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), "most.*",
+        F.floor(1000 * F.col("most.length") / F.col("most.period")).cast("long").alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"))
