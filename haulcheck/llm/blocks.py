@@ -20,6 +20,8 @@ from haulcheck.llm.words import mix
 # The filter of repeated hashes takes 2**FILTER_BITS bits (16 MB), whatever the input. The
 # fuller it gets, the more unique hashes pass it; exact steps after it sort them out.
 FILTER_BITS = 27
+# A hash met this often by one task, or by half as many tasks, counts as common.
+COMMON = 64
 
 
 def bucket_count(spark: SparkSession) -> int:
@@ -47,29 +49,29 @@ def by_bucket(packed: DataFrame, buckets: int) -> DataFrame:
     return packed.repartition(buckets, "bucket")
 
 
-def once_or_twice(hashes: np.ndarray) -> np.ndarray:
-    """Sorted hashes, any that occur more than twice cut to two."""
+def thinned(hashes: np.ndarray) -> np.ndarray:
+    """Sorted hashes, each once, twice or, if there are so many, :data:`COMMON` times."""
     hashes = np.sort(hashes)
-    keep = np.ones(len(hashes), bool)
-    keep[2:] = hashes[2:] != hashes[:-2]
-    return hashes[keep]
+    heads = np.flatnonzero(np.append(True, hashes[1:] != hashes[:-1])[:len(hashes)])
+    count = np.diff(np.append(heads, len(hashes)))
+    return np.repeat(hashes[heads], np.where(count < COMMON, np.minimum(count, 2), COMMON))
 
 
 def _pack(parts: Iterable[np.ndarray], buckets: int,
           flush: int = 1 << 22) -> Iterator[pa.RecordBatch]:
-    """Pack a task's hashes by bucket, combined so that none occurs more than twice."""
+    """Pack a task's hashes by bucket, thinned out."""
     held, size = [], 0
     for part in parts:
         held.append(part)
         size += len(part)
         if size >= flush:
-            held = [once_or_twice(np.concatenate(held))]
+            held = [thinned(np.concatenate(held))]
             size = len(held[0])
             if size >= flush // 2:
                 yield _packed(held[0], buckets)
                 held, size = [], 0
     if size:
-        yield _packed(once_or_twice(np.concatenate(held)), buckets)
+        yield _packed(thinned(np.concatenate(held)), buckets)
 
 
 def _packed(hashes: np.ndarray, buckets: int) -> pa.RecordBatch:
@@ -90,29 +92,35 @@ def _by_own_bucket(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
 
 
 def _repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The table's bytes that hashes set which occur more than once."""
+    """The tables' bytes that hashes set which occur more than once, and often."""
     for hashes in _by_own_bucket(batches):
-        yield from _table_part(hashes[1:][hashes[1:] == hashes[:-1]])
+        for table, count in enumerate((2, COMMON)):
+            same = hashes[count - 1:] == hashes[:max(0, len(hashes) - count + 1)]
+            yield from _table_part(hashes[count - 1:][same], table)
 
 
-def _table_part(hashes: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """The stretch of the table that a bucket's sorted ``hashes`` set: its start and bytes."""
+def _table_part(hashes: np.ndarray, table: int = 0) -> Iterator[pa.RecordBatch]:
+    """The stretch of table number ``table`` that a bucket's sorted ``hashes`` set: its start and bytes."""
     if len(hashes):
         at = _filter_byte(hashes)
         part = np.zeros(int(at[-1] - at[0]) + 1, np.uint8)
         heads = np.flatnonzero(np.append(True, at[1:] != at[:-1]))
         part[at[heads] - at[0]] = np.bitwise_or.reduceat(_bit(hashes), heads)
-        yield pa.RecordBatch.from_arrays([pa.array([int(at[0])], pa.int64()),
-                                          pa.array([zlib.compress(part, 1)], pa.binary())], ["at", "bits"])
+        yield pa.RecordBatch.from_arrays(
+            [pa.array([table], pa.int32()), pa.array([int(at[0])], pa.int64()),
+             pa.array([zlib.compress(part, 1)], pa.binary())], ["table", "at", "bits"])
 
 
-def _joined(parts: DataFrame) -> np.ndarray:
-    """The whole table. Buckets share no byte of it, so its size bounds what is collected."""
-    table = np.zeros(1 << (FILTER_BITS - 3), np.uint8)
-    for at, bits in parts.collect():
+_PARTS = "table int, at long, bits binary"
+
+
+def _joined(parts: DataFrame, tables: int = 1) -> list[np.ndarray]:
+    """The whole tables. Buckets share no byte of them, so their size bounds what is collected."""
+    whole = [np.zeros(1 << (FILTER_BITS - 3), np.uint8) for _ in range(tables)]
+    for table, at, bits in parts.collect():
         part = np.frombuffer(zlib.decompress(bits), np.uint8)
-        table[at:at + len(part)] = part
-    return table
+        whole[table][at:at + len(part)] = part
+    return whole
 
 
 def _bit(hashes: np.ndarray) -> np.ndarray:
@@ -120,16 +128,22 @@ def _bit(hashes: np.ndarray) -> np.ndarray:
                          dtype=np.uint64).astype(np.uint8)
 
 
-def repeated_filter(docs: DataFrame, text: str, hashes_of) -> np.ndarray:
-    """A bit table of the hashes that ``hashes_of`` makes more than once in all of ``docs``.
+def repeated_and_common(docs: DataFrame, text: str, hashes_of) -> tuple[np.ndarray, np.ndarray]:
+    """Bit tables of the hashes that ``hashes_of`` makes more than once, and often, in all of ``docs``.
 
-    ``hashes_of`` turns record batches into hash arrays. Every repeated hash passes
-    :func:`passes`; unique ones may. Only the table, of fixed size, reaches the driver.
+    ``hashes_of`` turns record batches into hash arrays. Every repeated or common hash passes
+    :func:`passes` with its table; others may. Only the tables, of fixed size, reach the driver.
     """
     buckets = bucket_count(docs.sparkSession)
     packed = docs.select(F.col(text).alias("text")).mapInArrow(
         lambda batches: _pack(hashes_of(batches), buckets), "bucket int, hashes binary")
-    return _joined(by_bucket(packed, buckets).mapInArrow(_repeated, "at long, bits binary"))
+    repeated, common = _joined(by_bucket(packed, buckets).mapInArrow(_repeated, _PARTS), 2)
+    return repeated, common
+
+
+def repeated_filter(docs: DataFrame, text: str, hashes_of) -> np.ndarray:
+    """The first table of :func:`repeated_and_common`."""
+    return repeated_and_common(docs, text, hashes_of)[0]
 
 
 def passes(table: np.ndarray, hashes: np.ndarray) -> np.ndarray:
@@ -147,5 +161,4 @@ def filter_of(ids: DataFrame) -> np.ndarray:
         for hashes in _by_own_bucket(batches):
             yield from _table_part(hashes)
 
-    return _joined(by_bucket(ids.mapInArrow(pack, "bucket int, hashes binary"), buckets).mapInArrow(
-        bits, "at long, bits binary"))
+    return _joined(by_bucket(ids.mapInArrow(pack, "bucket int, hashes binary"), buckets).mapInArrow(bits, _PARTS))[0]

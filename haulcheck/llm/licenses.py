@@ -9,11 +9,12 @@ template's words.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -25,6 +26,8 @@ GRAM_WORDS = 3
 NEAR = 5
 # Share of a template's words that a span must cover.
 COVERAGE = 0.7
+# Up to this many k-grams of templates are broadcast; with more, Spark joins by a shuffle.
+BROADCAST_GRAMS = 1_000_000
 
 PHRASES = {"mit license": "mit", "apache license": "apache", "general public license": "gpl"}
 
@@ -41,6 +44,25 @@ TEMPLATES = [
             "terms of the GNU General Public License as published by the Free Software Foundation"),
     ("bsd", "Redistribution and use in source and binary forms, with or without modification, are "
             "permitted provided that the following conditions are met"),
+    ("bsd", "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or "
+            "promote products derived from this software without specific prior written permission"),
+    ("isc", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee "
+            "is hereby granted, provided that the above copyright notice and this permission notice appear in all "
+            "copies"),
+    ("lgpl", "This library is free software; you can redistribute it and/or modify it under the terms of the GNU "
+             "Lesser General Public License as published by the Free Software Foundation"),
+    ("lgpl", "This work is licensed under the GNU Lesser General Public License, version 3."),
+    ("agpl", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU "
+             "Affero General Public License as published by the Free Software Foundation"),
+    ("agpl", "This work is licensed under the GNU Affero General Public License, version 3."),
+    ("mpl", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the "
+            "MPL was not distributed with this file, You can obtain one at"),
+    ("unlicense", "This is free and unencumbered software released into the public domain"),
+    ("cc0", "To the extent possible under law, the author has waived all copyright and related or neighboring "
+            "rights to this work"),
+    ("cc-by-nc-sa", "Licensed under CC BY-NC-SA 4.0."),
+    ("cc-by-nc-nd", "Licensed under CC BY-NC-ND 4.0."),
+    ("cc-by-nd", "Licensed under CC BY-ND 4.0."),
     ("cc-by-nc", "Licensed under CC BY-NC 4.0."),
     ("cc-by-sa", "Licensed under CC BY-SA 4.0."),
     ("cc-by", "Licensed under CC BY 4.0."),
@@ -109,26 +131,31 @@ def notices(docs: DataFrame, text: str = "text", templates: list[tuple[str, str]
     """
     grams = docs.select(_key(text).alias("key"), F.col(text).alias("text")).mapInArrow(
         lambda b: _grams(b, k), "key binary, grams array<long>").select("key", F.posexplode("grams"))
-    # The templates' k-grams are a list in this module or the caller's, some thousand rows.
-    votes = grams.join(F.broadcast(template_grams(docs.sparkSession, templates or TEMPLATES, k)),
-                       F.col("col") == F.col("gram"))
-    diagonals = votes.groupBy(
+    known = template_grams(docs.sparkSession, templates or TEMPLATES, k)
+    if known.count() <= BROADCAST_GRAMS:
+        known = F.broadcast(known)
+    diagonals = grams.join(known, F.col("col") == F.col("gram")).groupBy(
         "key", "template", "size", "label", (F.col("pos") - F.col("at")).alias("diagonal")).agg(
         F.array_sort(F.collect_set("at")).alias("at"))
-    lines = diagonals.groupBy("key", "template", "size", "label").agg(
-        F.array_sort(F.collect_list(F.struct("diagonal", "at"))).alias("lines"))
-    # Each diagonal takes in those up to NEAR words further on, in template order.
-    merged = lines.select("key", "label", "size", "lines", F.explode(F.transform("lines", lambda x: F.struct(
-        x["diagonal"].alias("diagonal"), F.filter("lines", lambda y: F.abs(
-            y["diagonal"] - x["diagonal"]) <= NEAR).alias("near")))).alias("m"))
-    words = F.array_distinct(F.flatten(F.transform(F.flatten("m.near.at"), lambda a: F.sequence(
-        a, a + k - 1))))
-    starts = F.transform("m.near", lambda x: x["diagonal"] + F.array_min(x["at"]))
-    ends = F.transform("m.near", lambda x: x["diagonal"] + F.array_max(x["at"]) + k)
+    # Each diagonal stands for itself, and once more with those up to NEAR words to either side.
+    near = Window.partitionBy("key", "template").orderBy("diagonal").rangeBetween(-NEAR, NEAR)
+    merged = diagonals.withColumn("near", F.collect_list(F.struct("diagonal", "at")).over(near)).withColumn(
+        "near", F.explode(F.array("near", F.array(F.struct("diagonal", "at")))))
+    words = F.array_distinct(F.flatten(F.transform(F.flatten("near.at"), lambda a: F.sequence(a, a + k - 1))))
+    starts = F.transform("near", lambda x: x["diagonal"] + F.array_min(x["at"]))
+    ends = F.transform("near", lambda x: x["diagonal"] + F.array_max(x["at"]) + k)
     spans = merged.select("key", "label", F.array_min(starts).alias("start"), F.array_max(ends).alias("end"),
-                          (F.size(words) / F.col("size")).alias("coverage"), "size")
-    return spans.where((F.col("coverage") >= COVERAGE) & (
-        F.col("end") - F.col("start") <= F.col("size") + NEAR)).drop("size").distinct()
+                          (F.size(words) / F.col("size")).alias("coverage"), "size").where(
+        (F.col("coverage") >= COVERAGE) & (F.col("end") - F.col("start") <= F.col("size") + NEAR)).distinct()
+    # Licences that differ by a word match each other's notices: the one covered best is meant,
+    # then the longest, then the tightest span.
+    longest = max(len(_hashes(text)) for _, text in templates or TEMPLATES) + NEAR
+    beside = Window.partitionBy("key").orderBy("start").rangeBetween(-longest, longest)
+    better = F.exists("rivals", lambda x: (x["start"] < F.col("end")) & (x["end"] > F.col("start")) & (
+        F.struct(x["coverage"], x["size"], x["start"] - x["end"]) > F.struct(
+            "coverage", "size", F.col("start") - F.col("end"))))
+    return spans.withColumn("rivals", F.collect_set(F.struct("start", "end", "coverage", "size")).over(beside)).where(
+        ~better).drop("size", "rivals").distinct()
 
 
 def find_licenses(docs: DataFrame, text: str = "text", phrases: dict[str, str] | None = None,
@@ -138,19 +165,20 @@ def find_licenses(docs: DataFrame, text: str = "text", phrases: dict[str, str] |
     It holds ``n_words``; ``phrases`` and ``places``, labels of the phrases that stand in the
     text and the words at which they start; ``notices``, the labels of copied templates; and
     ``score``, the largest share of a template found, 0 where none is. Texts that are null
-    or empty have no words and no labels.
+    or empty have no words and no labels. Texts of any length are read whole. Where notices
+    of several templates overlap, the one covered best counts.
     """
     phrases = PHRASES if phrases is None else phrases
     docs = docs.drop(out)
-    key, own = f"{out}_key", f"{out}_own"
+    key, own, labels, score = (f"{name}_{uuid.uuid4().hex}" for name in ("key", "own", "labels", "score"))
     found = notices(docs, text, templates).groupBy(F.col("key").alias(key)).agg(
-        F.array_sort(F.collect_set("label")).alias(f"{out}_labels"), F.max("coverage").alias(f"{out}_score"))
+        F.array_sort(F.collect_set("label")).alias(labels), F.max("coverage").alias(score))
     based = docs.mapInArrow(lambda b: _phrases(b, text, out, phrases),
                             T.StructType([*docs.schema.fields, T.StructField(out, NOTICE)]))
     return based.withColumn(own, _key(text)).join(found, F.col(own) == F.col(key), "left").withColumn(out, F.struct(
-        f"{out}.*", F.coalesce(f"{out}_labels", F.array().cast("array<string>")).alias("notices"),
-        F.coalesce(f"{out}_score", F.lit(0.0)).alias("score"))).drop(
-        key, own, f"{out}_labels", f"{out}_score")
+        f"{out}.*", F.coalesce(labels, F.array().cast("array<string>")).alias("notices"),
+        F.coalesce(score, F.lit(0.0)).alias("score"))).drop(
+        key, own, labels, score)
 
 
 def document_licenses(spark: SparkSession, tables_dir: str) -> DataFrame:

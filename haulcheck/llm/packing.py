@@ -13,7 +13,7 @@ import base64
 import os
 import zlib
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 from typing import NamedTuple
 
@@ -48,18 +48,41 @@ def _encoding(ranks: bytes):
                              mergeable_ranks={base64.b64decode(a): int(b) for a, b in pairs})
 
 
+@lru_cache(maxsize=1)
+def _patient(definition: str):
+    from tokenizers import Tokenizer
+    return Tokenizer.from_str(definition)
+
+
+def encoder(ranks: bytes, definition: str) -> Callable[[str], list[int]]:
+    """A function from text to token ids.
+
+    The fast library gives up on some hundred thousand white-space characters in a row; such
+    texts go to the slower one, which has the same vocabulary in ``definition``.
+    """
+    fast = _encoding(ranks).encode
+
+    def encode(text: str) -> list[int]:
+        try:
+            return fast(text, allowed_special="all")
+        except ValueError:
+            return _patient(definition).encode(text, add_special_tokens=False).ids
+
+    return encode
+
+
 def cut(tokens: int, size: int) -> list[tuple[int, int]]:
     """Start and length of a document's pieces: all full, but for the first."""
     head = tokens % size or min(tokens, size)
     return [(0, head), *((i, size) for i in range(head, tokens, size))]
 
 
-def _pieces(batches: Iterator[pa.RecordBatch], ranks: bytes, size: int) -> Iterator[pa.RecordBatch]:
-    encode = _encoding(ranks).encode
+def _pieces(batches: Iterator[pa.RecordBatch], encode: Callable[[str], list[int]],
+            size: int) -> Iterator[pa.RecordBatch]:
     for batch in W.slices(batches, "text"):
         rows, nth, starts, lengths, sums = [], [], [], [], []
         for row, text in enumerate(batch.column("text").to_pylist()):
-            ids = np.array([*encode(text or "", allowed_special="all"), SEPARATOR], "<u4")
+            ids = np.array([*encode(text or ""), SEPARATOR], "<u4")
             for piece, (start, length) in enumerate(cut(len(ids), size)):
                 rows.append(row)
                 nth.append(piece)
@@ -154,16 +177,18 @@ def pack(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     ``sequence_id`` and ``offset``, its place. A document is its text's tokens and a
     separator, so null and empty texts take one token. Only longer documents than a
     sequence are cut; then the first piece takes what the full ones leave. Repeated rows
-    are packed each.
+    are packed each. Texts of any length are read whole. ``tokenizer`` is the path of the
+    vocabulary's ``.tiktoken`` file; its ``.json`` file lies beside it.
     """
     spark = docs.sparkSession
-    with open(tokenizer or tokenizer_file(), "rb") as file:
-        ranks = spark.sparkContext.broadcast(file.read())
+    path = tokenizer or tokenizer_file()
+    with open(path, "rb") as ranks, open(f"{os.path.splitext(path)[0]}.json", encoding="utf-8") as definition:
+        vocabulary = spark.sparkContext.broadcast((ranks.read(), definition.read()))
     checkpoint_root(spark)
     source = docs.select(F.col(doc_id).alias("id"), F.col(text).alias("text"))
     kind = source.schema["id"].dataType.simpleString()
     pieces = source.mapInArrow(
-        lambda batches: _pieces(batches, ranks.value, size),
+        lambda batches: _pieces(batches, encoder(*vocabulary.value), size),
         f"id {kind}, piece int, start long, length long, ids_crc32 long").checkpoint()
     counts = {r.length: r["count"] for r in pieces.groupBy("length").count().collect()}
     slots = spark.sparkContext.broadcast(plan(counts, size))

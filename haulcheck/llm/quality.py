@@ -17,9 +17,8 @@ from pyspark.sql import functions as F
 from haulcheck.session import read_table
 
 SLOTS = 1 << 14
-# Trusted documents counted for the target model: those with the smallest hash of their id.
-# It bounds the list of ids that is broadcast.
-TRUSTED_SAMPLE = 20_000
+# Up to this many ids of trusted documents are broadcast; with more, Spark joins by a shuffle.
+BROADCAST_IDS = 1_000_000
 # Mean log ratio, in nats, below which a document reads unlike the trusted ones.
 LEAST_RATIO = -0.15
 
@@ -81,11 +80,12 @@ def slot_ratios(docs: DataFrame, trusted: DataFrame) -> list[float]:
     ``docs`` has ``id`` and ``text``, ``trusted`` has ``id``. Shares are smoothed by one
     n-gram a slot; without trusted documents all ratios are 0.
     """
-    sample = (trusted.select("id").distinct().orderBy(F.xxhash64("id"), "id")
-              .limit(TRUSTED_SAMPLE).withColumn("trusted", F.lit(1)))
+    marked = trusted.select("id").distinct().withColumn("trusted", F.lit(1))
+    if marked.count() <= BROADCAST_IDS:
+        marked = F.broadcast(marked)
     # An outer explode: for a plain one the optimiser would filter on the whole expression.
     grams = _split(docs, "text").select("id", F.expr(_SLOTS).alias("slots")).join(
-        F.broadcast(sample), "id", "left").select("trusted", F.explode_outer("slots").alias("slot"))
+        marked, "id", "left").select("trusted", F.explode_outer("slots").alias("slot"))
     counts = {r.slot: (r.target or 0, r.every) for r in grams.groupBy("slot").agg(
         F.sum("trusted").alias("target"), F.count("slot").alias("every")).collect()}
     target = sum(t for t, _ in counts.values())

@@ -9,6 +9,7 @@ content. A changed rule gets a new version and is run again, the others are not.
 from __future__ import annotations
 
 import re
+import uuid
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -59,10 +60,11 @@ LEDGER = "blob binary, rules array<string>, found array<struct<rule:string,start
 def matches(rule: Rule, text: str) -> Iterator[tuple[int, int]]:
     """Start and end, in characters, of what ``rule`` finds in ``text``."""
     pattern = rule.pattern
-    if rule.group == 0 and pattern.endswith("]+"):
-        # A run too short to count can't hold a longer one: let the pattern skip it.
-        head = re.match(r"\w*", pattern)[0]
-        pattern = f"{pattern[:-1]}{{{rule.least - len(head)},}}"
+    run = re.fullmatch(r"(\w*)(\[\^?[^]\\[^]*\])\+", pattern)
+    if rule.group == 0 and run and re.fullmatch(f"{run[2]}*", run[1]):
+        # All letters before the brackets are also in them. So a run too short to count can't
+        # hold a longer one: let the pattern skip it.
+        pattern = f"{pattern[:-1]}{{{max(1, rule.least - len(run[1]))},}}"
     for found in re.finditer(pattern, text):
         if found.end(rule.group) - found.start(rule.group) >= rule.least:
             yield found.span()
@@ -111,14 +113,15 @@ def find_secrets(docs: DataFrame, ledger: str, text: str = "text", rules: tuple[
 
     Its items are ``start`` and ``end``, in characters, and ``nth``, the rule's number in
     ``rules``, in that order. Null and empty texts and clean ones have an empty array.
-    Copies of a text, rows with repeated ids among them, all get its findings.
+    Copies of a text, rows with repeated ids among them, all get its findings. Texts are
+    scanned whole, whatever their length.
     """
     scan_unseen(docs, ledger, text, rules)
     numbers = F.create_map(*(x for i, r in enumerate(rules) for x in (F.lit(r.name), F.lit(i))))
     spans = F.transform("found", lambda x: F.struct(
         x["start"].alias("start"), numbers[x["rule"]].alias("nth"), x["end"].alias("end")))
     # The address is a column before the join, so that a caller who drops the text moves none.
-    blob, own, found = f"{out}_blob", f"{out}_own", f"{out}_found"
+    blob, own, found = (f"{name}_{uuid.uuid4().hex}" for name in ("blob", "own", "found"))
     known = (read_ledger(docs.sparkSession, ledger).where(F.size("found") > 0)
              .select("blob", F.filter(spans, lambda x: x["nth"].isNotNull()).alias("spans"))
              .groupBy(F.col("blob").alias(blob)).agg(
@@ -149,7 +152,7 @@ def _masked(batches: Iterator[pa.RecordBatch], text: str, spans: str,
 def mask_secrets(docs: DataFrame, ledger: str, text: str = "text", rules: tuple[Rule, ...] = RULES,
                  mask: str = "[secret]") -> DataFrame:
     """``docs`` with ``mask`` in place of every secret; all rows and columns stay."""
-    spans = "secrets_to_mask"
+    spans = f"spans_{uuid.uuid4().hex}"
     found = find_secrets(docs, ledger, text, rules, spans)
     return found.mapInArrow(lambda b: _masked(b, text, spans, mask), docs.schema)
 

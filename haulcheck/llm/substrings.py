@@ -1,10 +1,11 @@
 """Remove passages that occur more than once, found by seed and extend.
 
 Winnowing picks a few seeds (short word sequences) from each text so that equal passages
-pick equal seeds. Only around seeds that repeat somewhere are matches extended, word by
-word to both sides, as long as the whole window of words occurs elsewhere too. What is
-left are the maximal repeated passages. Extension compares window hashes, so a passage
-that a million documents share costs one entry per task rather than a million squared.
+pick equal seeds. Texts with the same seed meet in one task. There a match grows from the
+seed to both sides, a word at a time, for as long as the whole window of words stands in
+another place too. What is left are the maximal repeated passages. Windows are compared by
+hash, so a passage that a million documents share costs one entry per task rather than a
+million squared.
 """
 
 from __future__ import annotations
@@ -64,123 +65,174 @@ def _seeds(batches: Iterator[pa.RecordBatch], size: int, seed: int) -> Iterator[
         yield hashes[new]
 
 
+_WINDOW = np.dtype([("hash", "<u8"), ("start", "<u4"), ("text", "<u4")])
+_SPAN = np.dtype([("start", "<u4"), ("end", "<u4"), ("text", "<u4")])
+_KEY = 16
+_PACKED = "bucket int, keys binary, spans binary, windows binary"
+
+
 class _Windows:
-    """Windows of a task or bucket: hash, text and first word."""
+    """Windows of a task or bucket: hash, text, first word, and the hash that deals them out."""
 
     def __init__(self) -> None:
-        self.parts: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
-        self.ids: dict[bytes | None, int] = {}
+        self.parts: list[tuple[np.ndarray, ...]] = []
+        self.ids: dict[bytes, int] = {}
 
-    def add(self, hashes: np.ndarray, texts: np.ndarray, starts: np.ndarray,
-            keys: list[bytes | None]) -> None:
+    def add(self, hashes: np.ndarray, texts: np.ndarray, starts: np.ndarray, keys: list[bytes],
+            dealt_by: np.ndarray) -> None:
         ids = np.array([self.ids.setdefault(k, len(self.ids)) for k in keys], np.uint32)
-        self.parts.append((hashes, ids[texts], starts.astype(np.uint32)))
+        self.parts.append((hashes, ids[texts], starts.astype(np.uint32), dealt_by))
+
+    def extended(self, size: int) -> tuple[np.ndarray, tuple[np.ndarray, ...]]:
+        """Passages whose windows were met more than once, and one window of each kind.
 
-    def settled(self, size: int) -> tuple[pa.RecordBatch, tuple[np.ndarray, ...]]:
-        """Passages whose windows were met more than once, and one window of each kind."""
-        hashes, texts, starts = (np.concatenate(x) for x in zip(*self.parts))
+        From a seed, a passage grows to both sides for as long as the window one word on was
+        met elsewhere too.
+        """
+        hashes, texts, starts, dealt_by = (np.concatenate(x) for x in zip(*self.parts))
         order = np.argsort(hashes, kind="stable")
-        hashes, texts, starts = hashes[order], texts[order], starts[order]
-        first = np.ones(len(hashes), bool)
-        first[1:] = hashes[1:] != hashes[:-1]
+        hashes, texts, starts, dealt_by = (x[order] for x in (hashes, texts, starts, dealt_by))
+        first = np.append(True, hashes[1:] != hashes[:-1])
         again = ~first
         again[:-1] |= ~first[1:]
-        return (self._spans(texts[again], starts[again], size),
-                (hashes[first], texts[first], starts[first]))
-
-    def _spans(self, texts: np.ndarray, starts: np.ndarray, size: int) -> pa.RecordBatch:
-        """Extend over touching windows; one row for each text."""
-        both = np.unique((texts.astype(np.uint64) << np.uint64(32)) | starts)
-        texts, starts = (x.astype(np.int64) for x in np.divmod(both, np.uint64(1 << 32)))
-        new = np.ones(len(both), bool)
-        new[1:] = (texts[1:] != texts[:-1]) | (starts[1:] > starts[:-1] + size)
-        heads = np.flatnonzero(new)
-        tails = np.append(heads[1:], len(both))[:len(heads)] - 1
-        spans = np.stack([starts[heads], starts[tails] + size], 1)
-        owners, counts = np.unique(texts[heads], return_counts=True)
-        keys = list(self.ids)
-        return pa.RecordBatch.from_arrays(
-            [pa.array([keys[i] for i in owners.tolist()], pa.binary()),
-             W.lists(spans.ravel(), 2 * counts, pa.int64())], ["keys", "spans"])
-
-
-_PACKED = "bucket int, keys binary, spans array<long>, windows binary"
-_WINDOW = np.dtype([("hash", "<u8"), ("start", "<u4"), ("text", "<u4")])
-_KEY = 16
+        both = np.unique((texts[again].astype(np.uint64) << np.uint64(32)) | starts[again])
+        owner, start = (x.astype(np.int64) for x in np.divmod(both, np.uint64(1 << 32)))
+        return (joined_spans(owner, start, start + size),
+                (hashes[first], texts[first], starts[first], dealt_by[first]))
+
+
+def joined_spans(texts: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Spans, sorted by text and start, with those that overlap or touch made one."""
+    if not len(texts):
+        return np.zeros(0, _SPAN)
+    # Each text's words lie behind those of the text before, so ends never reach into the next.
+    base = texts.astype(np.int64) << 32
+    reach = np.maximum.accumulate(base + ends)
+    heads = np.flatnonzero(np.append(True, base[1:] + starts[1:] > reach[:-1]))
+    spans = np.empty(len(heads), _SPAN)
+    spans["text"], spans["start"] = texts[heads], starts[heads]
+    spans["end"] = (reach[np.append(heads[1:], len(texts)) - 1] - base[heads]).astype(np.uint32)
+    return spans
+
+
+def _rows(names: list[bytes], found: np.ndarray, bucket: np.ndarray, column: str) -> Iterator[tuple]:
+    """Records packed by bucket, with the keys of the texts that they name."""
+    order = np.argsort(bucket, kind="stable")
+    found, bucket = found[order], bucket[order]
+    edges = np.append(np.flatnonzero(np.append(True, bucket[1:] != bucket[:-1])[:len(bucket)]), len(bucket))
+    for i, j in zip(edges[:-1].tolist(), edges[1:].tolist()):
+        used, local = np.unique(found["text"][i:j], return_inverse=True)
+        part = found[i:j].copy()
+        part["text"] = local
+        yield {"bucket": int(bucket[i]), "keys": b"".join(names[k] for k in used.tolist()), column: part.tobytes()}
+
+
+def _batch(rows: list[dict]) -> pa.RecordBatch:
+    kinds = (pa.int32(), pa.binary(), pa.binary(), pa.binary())
+    names = ("bucket", "keys", "spans", "windows")
+    return pa.RecordBatch.from_arrays([pa.array([r.get(n) for r in rows], k) for n, k in zip(names, kinds)],
+                                      list(names))
+
+
+def _packed_spans(held: _Windows, spans: np.ndarray, buckets: int) -> Iterator[dict]:
+    """Passages by the bucket of their text."""
+    names = list(held.ids)
+    heads = np.frombuffer(b"".join(names), ">u4").reshape(-1, _KEY // 4)[:, 0].astype(np.int64)
+    return _rows(names, spans, (heads[spans["text"]] * buckets) >> 32, "spans")
+
+
+def _packed(held: _Windows, size: int, buckets: int) -> pa.RecordBatch:
+    """What the task can settle by itself, and packed windows for the other tasks' sake."""
+    spans, (hashes, texts, starts, dealt_by) = held.extended(size)
+    windows = np.empty(len(hashes), _WINDOW)
+    windows["hash"], windows["start"], windows["text"] = hashes, starts, texts
+    return _batch([*_packed_spans(held, spans, buckets),
+                   *_rows(list(held.ids), windows, blocks.bucket_of(dealt_by, buckets), "windows")])
 
 
-def _packed(held: _Windows, size: int, buckets: int) -> Iterator[pa.RecordBatch]:
-    """What the task can settle by itself, and packed windows for the other tasks' sake."""
-    spans, (hashes, texts, starts) = held.settled(size)
-    yield pa.RecordBatch.from_arrays(
-        [pa.array(np.arange(spans.num_rows) % buckets, pa.int32()), *spans.columns,
-         pa.nulls(spans.num_rows, pa.binary())], ["bucket", "keys", "spans", "windows"])
-    names, rows = list(held.ids), []
-    for b, i, j in blocks.split_sorted(hashes, buckets):
-        used, local = np.unique(texts[i:j], return_inverse=True)
-        part = np.empty(j - i, _WINDOW)
-        part["hash"], part["start"], part["text"] = hashes[i:j], starts[i:j], local
-        rows.append((b, b"".join(names[k] for k in used.tolist()), part.tobytes()))
-    bucket, keys, windows = zip(*rows)
-    yield pa.RecordBatch.from_arrays(
-        [pa.array(bucket, pa.int32()), pa.array(keys, pa.binary()),
-         pa.nulls(len(rows), pa.list_(pa.int64())), pa.array(windows, pa.binary())],
-        ["bucket", "keys", "spans", "windows"])
-
-
-def _candidates(batches: Iterator[pa.RecordBatch], table: np.ndarray, size: int, seed: int,
-                buckets: int, flush: int = 1 << 22) -> Iterator[pa.RecordBatch]:
-    """Windows around seeds that repeat somewhere."""
+def _candidates(batches: Iterator[pa.RecordBatch], repeated: np.ndarray, common: np.ndarray, size: int,
+                seed: int, buckets: int, flush: int = 1 << 22) -> Iterator[pa.RecordBatch]:
+    """Windows around seeds that repeat somewhere, dealt out by seed.
+
+    The windows of a common seed are dealt out by their own hash, so that no task gets them all.
+    """
     held, count = _Windows(), 0
     for batch in W.slices(batches, "text"):
         words = W.split_words(batch.column("text"), W.SPACED)
         starts, _, seeds = seeded_windows(words, size, seed)
-        starts = starts[blocks.passes(table, seeds)]
+        wanted = blocks.passes(repeated, seeds)
+        starts, seeds = starts[wanted], seeds[wanted]
         if len(starts):
             texts = np.searchsorted(words.first, starts, side="right") - 1
-            held.add(W.rolling(words.hashes, size)[starts], texts, starts - words.first[texts],
-                     batch.column("key").to_pylist())
+            hashes = W.rolling(words.hashes, size)[starts]
+            held.add(hashes, texts, starts - words.first[texts], batch.column("key").to_pylist(),
+                     np.where(blocks.passes(common, seeds), hashes, seeds))
             count += len(starts)
         if count >= flush:
-            yield from _packed(held, size, buckets)
+            yield _packed(held, size, buckets)
             held, count = _Windows(), 0
     if count:
-        yield from _packed(held, size, buckets)
+        yield _packed(held, size, buckets)
+
+
+def _keys(packed: bytes) -> list[bytes]:
+    return [packed[i:i + _KEY] for i in range(0, len(packed), _KEY)]
 
 
-def _compare(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
+def _compare(batches: Iterator[pa.RecordBatch], size: int, buckets: int) -> Iterator[pa.RecordBatch]:
     """Settle windows that several tasks met; pass on what was settled before."""
     held: dict[int, _Windows] = {}
     for batch in batches:
         done = batch.filter(batch.column("windows").is_null())
         if done.num_rows:
-            yield done.select(["keys", "spans"])
-        for b, keys, packed in zip(*(batch.column(c).to_pylist()
-                                     for c in ("bucket", "keys", "windows"))):
+            yield done
+        for b, keys, packed in zip(*(batch.column(c).to_pylist() for c in ("bucket", "keys", "windows"))):
             if packed:
                 part = np.frombuffer(packed, _WINDOW)
-                held.setdefault(b, _Windows()).add(
-                    part["hash"], part["text"], part["start"],
-                    [keys[i:i + _KEY] for i in range(0, len(keys), _KEY)])
+                held.setdefault(b, _Windows()).add(part["hash"], part["text"], part["start"], _keys(keys),
+                                                   part["hash"])
+    while held:
+        windows = held.popitem()[1]
+        yield _batch([*_packed_spans(windows, windows.extended(size)[0], buckets)])
+
+
+def _by_text(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row for each text, its passages joined."""
+    held: dict[int, tuple[dict[bytes, int], list[np.ndarray]]] = {}
+    for batch in batches:
+        for b, keys, packed in zip(*(batch.column(c).to_pylist() for c in ("bucket", "keys", "spans"))):
+            ids, parts = held.setdefault(b, ({}, []))
+            part = np.frombuffer(packed, _SPAN).copy()
+            part["text"] = np.array([ids.setdefault(k, len(ids)) for k in _keys(keys)], np.uint32)[part["text"]]
+            parts.append(part)
     while held:
-        yield held.popitem()[1].settled(size)[0]
+        ids, parts = held.popitem()[1]
+        found = np.concatenate(parts)
+        found = found[np.lexsort((found["start"], found["text"]))]
+        spans = joined_spans(*(found[c].astype(np.int64) for c in ("text", "start", "end")))
+        owners, counts = np.unique(spans["text"], return_counts=True)
+        names = list(ids)
+        yield pa.RecordBatch.from_arrays(
+            [pa.array([names[i] for i in owners.tolist()], pa.binary()),
+             W.lists(np.stack([spans["start"], spans["end"]], 1).ravel(), 2 * counts, pa.int64())], ["keys", "spans"])
 
 
 def repeated_passages(docs: DataFrame, text: str = "text", size: int = MIN_WORDS,
                       seed: int = SEED_WORDS) -> DataFrame:
     """Repeated passages of ``size`` words or more: ``keys`` (the text's MD5) and ``spans``.
 
-    ``spans`` lists word ranges as start, end, start, end. A text's passages may come in
-    several rows and overlap. Texts without a repeated passage have no row.
+    ``spans`` lists word ranges as start, end, start, end. Each text with a repeated passage
+    has one row, however many documents hold it.
     """
     spark = docs.sparkSession
     buckets = blocks.bucket_count(spark)
-    table = spark.sparkContext.broadcast(
-        blocks.repeated_filter(docs, text, lambda batches: _seeds(batches, size, seed)))
-    windows = docs.select(F.col(text).alias("text"), _key(text).alias("key")).mapInArrow(
-        lambda batches: _candidates(batches, table.value, size, seed, buckets), _PACKED)
-    return blocks.by_bucket(windows, buckets).mapInArrow(
-        lambda batches: _compare(batches, size), "keys binary, spans array<long>")
+    tables = spark.sparkContext.broadcast(
+        blocks.repeated_and_common(docs, text, lambda batches: _seeds(batches, size, seed)))
+    windows = docs.where(F.col(text).isNotNull()).select(F.col(text).alias("text"), _key(text).alias("key")).mapInArrow(
+        lambda batches: _candidates(batches, *tables.value, size, seed, buckets), _PACKED)
+    spans = blocks.by_bucket(windows, buckets).mapInArrow(lambda batches: _compare(batches, size, buckets), _PACKED)
+    return blocks.by_bucket(spans.select("bucket", "keys", "spans"), buckets).mapInArrow(
+        _by_text, "keys binary, spans array<long>")
 
 
 def _key(text: str) -> Column:
@@ -195,12 +247,7 @@ def _kept(batches: Iterator[pa.RecordBatch], text: str, found: str,
                                   batch.column(found).to_pylist()):
             words = (passage or b"").split()
             counts.append(len(words))
-            spans: list[int] = []
-            for start, end in sorted(p for x in parts or () for p in zip(x[::2], x[1::2])):
-                if spans and start <= spans[-1]:
-                    spans[-1] = max(spans[-1], end)
-                else:
-                    spans += (start, end)
+            spans = parts or []
             for i in range(len(spans) - 2, -1, -2):
                 del words[spans[i]:spans[i + 1]]
             cut.append(spans)
@@ -222,8 +269,7 @@ def remove_repeats(docs: DataFrame, text: str = "text", size: int = MIN_WORDS,
     """
     docs = docs.drop(out)
     key, parts = (f"{name}_{uuid.uuid4().hex}" for name in ("key", "parts"))
-    found = repeated_passages(docs, text, size, seed).groupBy(F.col("keys").alias(key)).agg(
-        F.collect_set("spans").alias(parts))
+    found = repeated_passages(docs, text, size, seed).toDF(key, parts)
     joined = docs.withColumn(key, _key(text)).join(found, key, "left").drop(key)
     schema = T.StructType([*docs.schema.fields, T.StructField(out, REMOVED)])
     return joined.mapInArrow(lambda batches: _kept(batches, text, parts, out), schema)
