@@ -89,6 +89,11 @@ def read_directory(file) -> list[Member]:
     return members
 
 
+def open_folder(uri: str) -> tuple[FileSystem, str]:
+    """The file system of an address and the path in it; Hadoop's names for S3 are understood."""
+    return FileSystem.from_uri(re.sub(r"^s3[an]://", "s3://", uri))
+
+
 def record_ranges(file) -> Iterator[tuple[int, int]]:
     """Start and length in the ZIP file of every record, by index; without one, by reading.
 
@@ -107,12 +112,33 @@ def record_ranges(file) -> Iterator[tuple[int, int]]:
         for line in (zlib.decompress(data, -15) if index.method else data).splitlines():
             if b"{" in line:
                 entry = json.loads(line[line.index(b"{"):])
-                name = next(n for n in archives if n.endswith(entry["filename"]))
+                name = next((n for n in archives if f"/{n}".endswith(f"/{entry['filename']}")), None)
+                if name is None:
+                    raise ValueError(f"{index.name} names {entry['filename']}, which the ZIP archive lacks")
                 indexed.add(name)
                 yield archives[name].start + int(entry["offset"]), int(entry["length"])
     for name, m in archives.items():
         if name not in indexed:
-            yield from _walk(file, m)
+            yield from (_walk if name.endswith(".gz") else _walk_plain)(file, m)
+
+
+def _walk_plain(file, member: Member) -> Iterator[tuple[int, int]]:
+    """Records of a WARC file that isn't compressed."""
+    at, end = member.start, member.start + member.size
+    while at < end:
+        head = b""
+        while b"\r\n\r\n" not in head:
+            file.seek(at + len(head))
+            part = file.read(min(1 << 12, end - at - len(head)))
+            if not part:
+                raise ValueError(f"{member.name} ends within a record")
+            head += part
+        head = head[:head.index(b"\r\n\r\n") + 4]
+        size = len(head) + int(re.search(rb"(?i)\r\ncontent-length: *(\d+)", head)[1]) + 4
+        if at + size > end:
+            raise ValueError(f"{member.name} ends within a record")
+        yield at, size
+        at += size
 
 
 def _walk(file, member: Member) -> Iterator[tuple[int, int]]:
@@ -154,7 +180,7 @@ def _record(row: dict) -> bytes:
 
 def _write(batches: Iterator[pa.RecordBatch], folder: str, limit: int) -> Iterator[pa.RecordBatch]:
     """Write a task's records to archives under new names; only finished ones are told."""
-    fs, root = FileSystem.from_uri(folder)
+    fs, root = open_folder(folder)
     fs.create_dir(root, recursive=True)
     rows = (row for batch in W.slices(batches, "html") for row in batch.to_pylist())
     row = next(rows, None)
@@ -197,7 +223,7 @@ def _locate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Runs of neighbouring records: the archive, and start and length of each."""
     for batch in batches:
         for path in batch.column("archive").to_pylist():
-            fs, name = FileSystem.from_uri(path)
+            fs, name = open_folder(path)
             runs: list[list[int]] = []
             with fs.open_input_file(name) as file:
                 for start, length in sorted(record_ranges(file)):
@@ -235,7 +261,7 @@ _RECORD = pa.schema([("record_type", pa.string()), ("record_id", pa.string()), (
 def _fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for path, ranges in zip(batch.column("archive").to_pylist(), batch.column("ranges").to_pylist()):
-            fs, name = FileSystem.from_uri(path)
+            fs, name = open_folder(path)
             with fs.open_input_file(name) as file:
                 file.seek(ranges[0])
                 data = file.read(ranges[-2] + ranges[-1] - ranges[0])

@@ -2,15 +2,21 @@
 
 from __future__ import annotations
 
+import gzip
+import io
+import json
 import random
+import re
+import zipfile
 import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from haulcheck.llm import licenses, packing, quality, secrets, substrings
+from haulcheck.llm import archives, licenses, packing, quality, secrets, substrings
 
 
 def test_long_white_space_is_packed(spark):
@@ -77,7 +83,6 @@ def test_secrets_beside_a_callers_columns(spark, tmp_path):
 def test_shortcut_patterns_find_the_same(spark):
     rng = random.Random(1)
     for pattern, least in ((r"[0-9a-f]+", 6), (r"AKIA[A-Z0-9]+", 9), (r"ab[a]+", 4), (r"[^ab]+", 3), (r"a[ab]+", 5)):
-        import re
         for _ in range(300):
             text = "".join(rng.choices(["a", "b", "AKIA", "f", "0", "Z", "-"], k=20))
             want = [m.span() for m in re.finditer(pattern, text) if m.end() - m.start() >= least]
@@ -99,3 +104,25 @@ def test_many_notices_in_one_text(spark):
     docs = spark.createDataFrame([(1, notice * 16_000 + "Licensed under CC BY 4.0.")], "doc_id long, text string")
     found = licenses.notices(docs).groupBy("label").count().collect()
     assert {r.label: r["count"] for r in found} == {"mit": 16_000, "cc-by": 1}
+
+
+def test_archives_with_like_names_and_plain_ones():
+    def record(text: str) -> bytes:
+        return gzip.decompress(archives._record({"id": 1, "keeper": None, "digest": "00" * 20, "url": "u",
+                                                 "html": text}))
+    out = io.BytesIO()
+    with zipfile.ZipFile(out, "w") as z:
+        for name, text in (("ba.warc.gz", "first"), ("a.warc.gz", "second, longer")):
+            z.writestr(f"archive/{name}", gzip.compress(record(text)))
+        z.writestr("archive/plain.warc", record("third" * 2000) + record(""))
+        length = len(gzip.compress(record("second, longer")))
+        z.writestr("indexes/index.cdx", "u 1 " + json.dumps({"filename": "a.warc.gz", "offset": 0, "length": length}))
+    data = out.getvalue()
+    found = [archives.parse_record(data[i:i + n])["payload"] for i, n in archives.record_ranges(pa.BufferReader(data))]
+    assert sorted(found) == [b"", b"first", b"second, longer", b"third" * 2000]
+
+
+def test_addresses_of_object_stores():
+    for uri in ("s3a://bucket/some/folder?region=x", "s3://bucket/some/folder?region=x"):
+        system, path = archives.open_folder(uri)
+        assert (system.type_name, path) == ("s3", "bucket/some/folder")
