@@ -72,33 +72,36 @@ _PACKED = "bucket int, keys binary, spans binary, windows binary"
 
 
 class _Windows:
-    """Windows of a task or bucket: hash, text, first word, and the hash that deals them out."""
+    """Windows of a task or bucket: hash, text, first word and bucket."""
 
     def __init__(self) -> None:
         self.parts: list[tuple[np.ndarray, ...]] = []
         self.ids: dict[bytes, int] = {}
 
     def add(self, hashes: np.ndarray, texts: np.ndarray, starts: np.ndarray, keys: list[bytes],
-            dealt_by: np.ndarray) -> None:
+            buckets: np.ndarray) -> None:
         ids = np.array([self.ids.setdefault(k, len(self.ids)) for k in keys], np.uint32)
-        self.parts.append((hashes, ids[texts], starts.astype(np.uint32), dealt_by))
+        self.parts.append((hashes, ids[texts], starts.astype(np.uint32), buckets.astype(np.uint32)))
 
     def extended(self, size: int) -> tuple[np.ndarray, tuple[np.ndarray, ...]]:
         """Passages whose windows were met more than once, and one window of each kind.
 
         From a seed, a passage grows to both sides for as long as the window one word on was
-        met elsewhere too.
+        met elsewhere too. The windows are given up.
         """
-        hashes, texts, starts, dealt_by = (np.concatenate(x) for x in zip(*self.parts))
-        order = np.argsort(hashes, kind="stable")
-        hashes, texts, starts, dealt_by = (x[order] for x in (hashes, texts, starts, dealt_by))
+        columns = [np.concatenate(x) for x in zip(*self.parts)]
+        self.parts.clear()
+        order = np.argsort(columns[0], kind="stable")
+        for i, x in enumerate(columns):
+            columns[i] = x[order]
+        hashes, texts, starts, buckets = columns
         first = np.append(True, hashes[1:] != hashes[:-1])
         again = ~first
         again[:-1] |= ~first[1:]
         both = np.unique((texts[again].astype(np.uint64) << np.uint64(32)) | starts[again])
         owner, start = (x.astype(np.int64) for x in np.divmod(both, np.uint64(1 << 32)))
         return (joined_spans(owner, start, start + size),
-                (hashes[first], texts[first], starts[first], dealt_by[first]))
+                (hashes[first], texts[first], starts[first], buckets[first]))
 
 
 def joined_spans(texts: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
@@ -143,15 +146,15 @@ def _packed_spans(held: _Windows, spans: np.ndarray, buckets: int) -> Iterator[d
 
 def _packed(held: _Windows, size: int, buckets: int) -> pa.RecordBatch:
     """What the task can settle by itself, and packed windows for the other tasks' sake."""
-    spans, (hashes, texts, starts, dealt_by) = held.extended(size)
+    spans, (hashes, texts, starts, bucket) = held.extended(size)
     windows = np.empty(len(hashes), _WINDOW)
     windows["hash"], windows["start"], windows["text"] = hashes, starts, texts
     return _batch([*_packed_spans(held, spans, buckets),
-                   *_rows(list(held.ids), windows, blocks.bucket_of(dealt_by, buckets), "windows")])
+                   *_rows(list(held.ids), windows, bucket, "windows")])
 
 
 def _candidates(batches: Iterator[pa.RecordBatch], repeated: np.ndarray, common: np.ndarray, size: int,
-                seed: int, buckets: int, flush: int = 1 << 22) -> Iterator[pa.RecordBatch]:
+                seed: int, buckets: int, flush: int = 1 << 21) -> Iterator[pa.RecordBatch]:
     """Windows around seeds that repeat somewhere, dealt out by seed.
 
     The windows of a common seed are dealt out by their own hash, so that no task gets them all.
@@ -166,7 +169,7 @@ def _candidates(batches: Iterator[pa.RecordBatch], repeated: np.ndarray, common:
             texts = np.searchsorted(words.first, starts, side="right") - 1
             hashes = W.rolling(words.hashes, size)[starts]
             held.add(hashes, texts, starts - words.first[texts], batch.column("key").to_pylist(),
-                     np.where(blocks.passes(common, seeds), hashes, seeds))
+                     blocks.bucket_of(np.where(blocks.passes(common, seeds), hashes, seeds), buckets))
             count += len(starts)
         if count >= flush:
             yield _packed(held, size, buckets)
