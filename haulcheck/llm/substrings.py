@@ -40,7 +40,8 @@ def seeded_windows(words: W.Words, size: int, seed: int) -> tuple[np.ndarray, ..
     """Starts of all windows of ``size`` words, and the place and hash of each one's seed.
 
     The seed is the window's smallest by hash, the first of equal ones, so that windows
-    with equal words have equal seeds.
+    with equal words have equal seeds. Its hash is mixed anew, as the smallest ones are all
+    alike in their first bits, which choose the bucket.
     """
     starts = words.starts_of(size)
     seeds = W.rolling(words.hashes, seed)
@@ -54,7 +55,7 @@ def seeded_windows(words: W.Words, size: int, seed: int) -> tuple[np.ndarray, ..
         have *= 2
     at = (np.minimum(low[starts], low[starts + width - have])
           & ((np.uint64(1) << _PLACE_BITS) - np.uint64(1))).astype(np.int64)
-    return starts, at, seeds[at]
+    return starts, at, W.mix(seeds[at])
 
 
 def _seeds(batches: Iterator[pa.RecordBatch], size: int, seed: int) -> Iterator[np.ndarray]:
