@@ -1,11 +1,12 @@
 """Directory operations on any Hadoop-compatible file system (local, HDFS, object stores).
 
-Used on the Spark driver for metadata only: existence checks, listings and the
-rename that publishes a staged write. No table data passes through these calls.
+Used on the Spark driver for metadata only: existence checks, listings and the small
+files that name a table's versions. No table data passes through these calls.
 """
 
 from __future__ import annotations
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
@@ -39,6 +40,30 @@ def rename(spark: SparkSession, src: str, dst: str) -> bool:
     return bool(fs.rename(s, d))
 
 
+def create_text(spark: SparkSession, path: str, text: str) -> bool:
+    """Write a small text file under a new name; False if the name is taken."""
+    fs, p = _fs_and_path(spark, path)
+    try:
+        out = fs.create(p, False)
+    except Py4JJavaError as err:
+        if "FileAlreadyExistsException" in err.java_exception.getClass().getName():
+            return False
+        raise
+    out.write(bytearray(text.encode()))
+    out.close()
+    return True
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """A small text file's content."""
+    fs, p = _fs_and_path(spark, path)
+    stream = fs.open(p)
+    try:
+        return spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    finally:
+        stream.close()
+
+
 def delete_own(spark: SparkSession, path: str) -> None:
     """Recursively delete a folder this process created during the current run.
 

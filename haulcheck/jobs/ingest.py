@@ -9,13 +9,14 @@ so its source count comes from a separate count.
 
 from __future__ import annotations
 
+import re
 import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from haulcheck.jobs.audit import RunRecord, append_audit, now_ms
+from haulcheck.jobs.audit import RunRecord, append_audit, begin_attempt, now_ms
 from haulcheck.sinks import sink_count, sink_exists, write_sink
 from haulcheck.sources import read_source
 from haulcheck.specs import SinkSpec, SourceSpec
@@ -29,6 +30,13 @@ def _secrets(source: SourceSpec | None, sink: SinkSpec | None) -> list[str]:
     return out
 
 
+def target_name(sink: SinkSpec) -> str:
+    """What a sink is called in run records: the same for every attempt at the same table."""
+    # An address may go on with a user and a password.
+    place = sink.root or sink.host or re.split("[?;]", sink.connection.url or "")[0]
+    return "/".join(x.rstrip("/") for x in (place, sink.database, sink.table) if x)
+
+
 def counted_write(df: DataFrame, sink: SinkSpec) -> int:
     """Write ``df`` to the sink and return the rows written, observed during the write."""
     obs = Observation("rows_written")
@@ -54,15 +62,17 @@ def ingest(spark: SparkSession, source: SourceSpec, sink: SinkSpec, audit_path:
            transform: Callable[[DataFrame], DataFrame] | None = None) -> RunRecord:
     """Copy ``source`` to ``sink`` unchanged (or through ``transform``) and audit the run.
 
-    Returns the success record. On failure a failed record is appended, then the
-    error is raised again.
+    Returns the success record. A ``running`` record is written before any data, and on
+    failure a failed one, then the error is raised again.
     """
     run_id = run_id or uuid.uuid4().hex
     start = now_ms()
     secrets = _secrets(source, sink)
+    about = {"target": target_name(sink), "application_id": spark.sparkContext.applicationId}
     before = None
     try:
         before = sink_count(spark, sink)
+        begin_attempt(spark, audit_path, run_id, about["target"], before, start)
         df = read_source(spark, source)
         if transform is not None:
             df = transform(df)
@@ -70,10 +80,10 @@ def ingest(spark: SparkSession, source: SourceSpec, sink: SinkSpec, audit_path:
         after = sink_count(spark, sink)
         record = RunRecord.build(run_id, "success", start, "Ingestion complete", secrets,
                                  source_row_count=rows_read, before_target_count=before,
-                                 after_target_count=after)
+                                 after_target_count=after, **about)
     except Exception as err:
         failed = RunRecord.build(run_id, "failed", start, f"{type(err).__name__}: {err}",
-                                 secrets, before_target_count=before)
+                                 secrets, before_target_count=before, **about)
         append_audit(spark, audit_path, failed)
         raise
     append_audit(spark, audit_path, record)

@@ -1,6 +1,6 @@
 """Merge change records into a lake table in place.
 
-The merged table is written to a staging folder and published over the target, so
+The merged table is written beside the target and then published as its newest version, so
 a failed write leaves the target as it was, and the job may read the table it
 replaces. Keys that repeat among the updates are reported beside the table (the
 latest change per key still decides) and counted in the run record.
@@ -15,6 +15,7 @@ from haulcheck.jobs.ingest import counted_write
 from haulcheck.operators import merge
 from haulcheck.sinks.lake import write_lake_table
 from haulcheck.sources.lake import read_lake_table
+from haulcheck.session import checkpoint_root
 from haulcheck.specs import SinkSpec
 
 REPEATED_SUFFIX = "_repeated_update_keys"
@@ -28,10 +29,13 @@ def merge_into_lake(spark: SparkSession, changes: DataFrame, root: str, database
     try:
         target = read_lake_table(spark, root, database, table)
         before = target.count()
-        repeated = merge.repeated_update_keys(changes, key)
+        # Computed once: the report of repeated keys and both sides of the merge read it.
+        checkpoint_root(spark)
+        deciding = merge.deciding_rows(changes, key, order_by).checkpoint()
+        repeated = deciding.where("changes > 1").select(key, "changes")
         write_lake_table(repeated, root, database, table + REPEATED_SUFFIX)
         n_repeated = read_lake_table(spark, root, database, table + REPEATED_SUFFIX).count()
-        merged = merge.upsert(target, changes, key, set_columns, order_by)
+        merged = merge.upsert(target, deciding, key, set_columns, order_by)
         sink = SinkSpec(kind="lake", root=root, database=database, table=table)
         written = counted_write(merged, sink)
     except Exception as err:

@@ -4,17 +4,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from haulcheck import fs
 from haulcheck.sinks.catalog import replace_catalog_table
 from haulcheck.sinks.jdbc import write_mssql, write_postgres
 from haulcheck.sinks.lake import write_lake_table
-from haulcheck.sources.lake import lake_path
+from haulcheck.sources.lake import lake_table_exists, read_lake_table
 from haulcheck.specs import SinkSpec
 
 
 def sink_exists(spark: SparkSession, spec: SinkSpec) -> bool:
     if spec.kind == "lake":
-        return fs.exists(spark, lake_path(spec.root, spec.database, spec.table))
+        return lake_table_exists(spark, spec.root, spec.database, spec.table)
     if spec.kind == "catalog":
         return spark.catalog.tableExists(spec.table)
     return True
@@ -22,7 +21,7 @@ def sink_exists(spark: SparkSession, spec: SinkSpec) -> bool:
 
 def read_sink(spark: SparkSession, spec: SinkSpec) -> DataFrame:
     if spec.kind == "lake":
-        return spark.read.parquet(lake_path(spec.root, spec.database, spec.table))
+        return read_lake_table(spark, spec.root, spec.database, spec.table)
     if spec.kind == "catalog":
         return spark.read.table(spec.table)
     from haulcheck.sinks.jdbc import _password, writer_options

@@ -13,6 +13,7 @@ from haulcheck.jobs import audit, ingest
 from haulcheck.jobs.sql import bind_lake_tables, compare_sql, split_name
 from haulcheck.sinks import read_sink
 from haulcheck.sinks.lake import write_lake_table
+from haulcheck.sources.lake import read_lake_table
 from haulcheck.specs import Connection, Secret, SinkSpec, SourceSpec
 
 
@@ -27,10 +28,10 @@ def _rows(spark, n, offset=0):
 
 def test_staged_overwrite_replaces_and_keeps_input_readable(spark, run_dir):
     write_lake_table(_rows(spark, 5), run_dir, "db", "t")
-    current = spark.read.parquet(f"{run_dir}/db/t")
+    current = read_lake_table(spark, run_dir, "db", "t")
     # Overwrite the table with a plan that reads the same table.
     write_lake_table(current.withColumn("id", F.col("id") + 100), run_dir, "db", "t")
-    assert sorted(r.id for r in spark.read.parquet(f"{run_dir}/db/t").collect()) == [100, 101, 102, 103, 104]
+    assert sorted(r.id for r in read_lake_table(spark, run_dir, "db", "t").collect()) == [100, 101, 102, 103, 104]
     assert not [n for n in fs.list_names(spark, f"{run_dir}/db") if "retired" in n]
 
 
@@ -41,7 +42,7 @@ def test_failed_overwrite_leaves_old_table(spark, run_dir):
                    F.lit(True)))
     with pytest.raises(Exception):
         write_lake_table(bad, run_dir, "db", "t")
-    assert spark.read.parquet(f"{run_dir}/db/t").count() == 3
+    assert read_lake_table(spark, run_dir, "db", "t").count() == 3
 
 
 @pytest.mark.parametrize("mode,expected", [("overwrite", 4), ("append", 7), ("ignore", 3)])
@@ -198,15 +199,15 @@ def test_merge_into_lake_replaces_in_place_and_survives_a_failed_write(spark, ru
                                     "change_id long, id long, status string, changed_at timestamp")
     rec = merge_into_lake(spark, changes, run_dir, "db", "t", "id", ["status"],
                           ["changed_at", "change_id"], f"{run_dir}/audit", "m1")
-    rows = sorted(((r.id, r.status) for r in spark.read.parquet(f"{run_dir}/db/t").collect()), key=repr)
+    rows = sorted(((r.id, r.status) for r in read_lake_table(spark, run_dir, "db", "t").collect()), key=repr)
     assert rows == sorted([(1, "newer"), (2, "old"), (None, "keyless"), (9, "added")], key=repr)
     assert "1 keys repeat" in rec.status_message
-    assert [r.id for r in spark.read.parquet(f"{run_dir}/db/t{REPEATED_SUFFIX}").collect()] == [1]
+    assert [r.id for r in read_lake_table(spark, run_dir, "db", f"t{REPEATED_SUFFIX}").collect()] == [1]
     bad = changes.where(F.coalesce(F.raise_error(F.lit("stop")).cast("boolean"), F.lit(True)))
     with pytest.raises(Exception):
         merge_into_lake(spark, bad, run_dir, "db", "t", "id", ["status"],
                         ["changed_at", "change_id"], f"{run_dir}/audit", "m2")
-    assert spark.read.parquet(f"{run_dir}/db/t").count() == 4
+    assert read_lake_table(spark, run_dir, "db", "t").count() == 4
     statuses = {r.run_id: r.job_status for r in audit.read_audit(spark, f"{run_dir}/audit").collect()}
     assert statuses == {"m1": "success", "m2": "failed"}
 
@@ -214,7 +215,7 @@ def test_merge_into_lake_replaces_in_place_and_survives_a_failed_write(spark, ru
 def test_partitioned_lake_write_prunes_on_read(spark, run_dir):
     df = spark.range(20).select(F.col("id"), (F.col("id") % 4).alias("part"))
     write_lake_table(df, run_dir, "db", "parts", partition_by=("part",))
-    back = spark.read.parquet(f"{run_dir}/db/parts").where("part = 2")
+    back = read_lake_table(spark, run_dir, "db", "parts").where("part = 2")
     plan = back._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(part" in plan
     assert sorted(r.id for r in back.collect()) == [2, 6, 10, 14, 18]
@@ -228,7 +229,7 @@ def test_command_line_runs_an_sql_job(spark, run_dir):
                  "--targetRoot", run_dir, "--targetDatabase", "db", "--targetDbTable", "cli_out",
                  "--submission_id", "submission_20260301000000", "--ansi", "false"])
     assert code == 0
-    assert spark.read.parquet(f"{run_dir}/db/cli_out").count() == 2
+    assert read_lake_table(spark, run_dir, "db", "cli_out").count() == 2
     rec = audit.read_audit(spark, f"{run_dir}/audit").first()
     assert (rec.run_id, rec.job_status, rec.source_row_count) == ("submission_20260301000000", "success", 2)
 
