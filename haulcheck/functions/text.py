@@ -12,6 +12,8 @@ _WS = "[ \\t\\n\\r\\f]"
 # next ';', white space or the end of the text.
 PASSWORD_VALUE = "(?i)(password=)[^;\\s]*"
 
+PASSWORD_TEXT = "(?i)password=([^;\\s]+)"
+
 MASK = "***"
 MESSAGE_LIMIT = 500
 
@@ -31,11 +33,19 @@ def blank_to_null(c: Column) -> Column:
 
 
 def scrub_secrets(c: Column, secrets: list[str] | None = None) -> Column:
-    """Mask password values and any of the given secret strings."""
+    """Mask password values and any of the given secret strings, wherever they stand.
+
+    A value found after ``password=`` is a secret in the rest of the text too.
+    """
     # Known secrets first: one that holds a ';' would otherwise be masked in part only.
     for s in sorted(secrets or [], key=len, reverse=True):
         if s:
             c = F.replace(c, F.lit(s), F.lit(MASK))
+    # The longest first, as one value may be part of another.
+    values = F.sort_array(F.transform(F.regexp_extract_all(c, F.lit(PASSWORD_TEXT), F.lit(1)), lambda v: F.struct(
+        F.length(v).alias("length"), v.alias("value"))), asc=False)
+    c = F.aggregate(F.filter(values, lambda v: v["value"] != MASK), c, lambda text, v: F.replace(
+        text, v["value"], F.lit(MASK)))
     return F.regexp_replace(c, PASSWORD_VALUE, f"$1{MASK}")
 
 
@@ -52,6 +62,8 @@ def scrub_message_text(text: str | None, secrets: list[str] | None = None) -> st
     for s in sorted(secrets or [], key=len, reverse=True):
         if s:
             text = text.replace(s, MASK)
+    for s in sorted(set(re.findall(PASSWORD_TEXT, text)) - {MASK}, key=len, reverse=True):
+        text = text.replace(s, MASK)
     return re.sub(r"(?i)(password=)[^;\s]*", lambda m: m.group(1) + MASK, text)[:MESSAGE_LIMIT]
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from haulcheck.functions import flags, text
 from haulcheck.functions.time import utc_date
-from haulcheck.operators import compare, joins, merge, sketch
+from haulcheck.operators import compare, history, joins, merge, schema, sketch
 from haulcheck.jobs.sql import run_sql
 from haulcheck.session import read_table
 
@@ -168,17 +168,20 @@ def contact_normalization(spark: SparkSession, tables_dir: str) -> DataFrame:
         utc_date(F.col("created_at")).alias("day"))
 
 
-PROPS_SCHEMA = "channel STRING, risk DOUBLE, attempt INT"
+PROPS_SCHEMA = "channel: STRING, risk: DOUBLE, attempt: INT"
 
 
 def payment_props_parsed(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """JSON props parsed into fields; one row per payment and distinct tag."""
+    """JSON props parsed into fields; one row per payment and distinct tag.
+
+    The parser stops where an object ends. So props are read as part of a larger object, and
+    count only if what follows them there is found too.
+    """
     p = read_table(spark, tables_dir, "source_payments")
-    props = F.from_json(F.col("props"), PROPS_SCHEMA, {"mode": "PERMISSIVE"})
-    return p.select(KEY, F.explode_outer(F.array_distinct("tags")).alias("tag"),
-                    props.alias("p")).select(
-        KEY, "tag", F.col("p.channel").alias("channel"), F.col("p.risk").alias("risk"),
-        F.col("p.attempt").alias("attempt"))
+    props = F.from_json(F.concat(F.lit('{"v":'), "props", F.lit(',"end":1}')), f"v STRUCT<{PROPS_SCHEMA}>, end INT",
+                        {"mode": "PERMISSIVE", "allowSingleQuotes": "false"})
+    return p.select(KEY, F.explode_outer(F.array_distinct("tags")).alias("tag"), props.alias("p")).select(
+        KEY, "tag", *(F.when(F.col("p.end") == 1, F.col(f"p.v.{c}")).alias(c) for c in ("channel", "risk", "attempt")))
 
 
 # --- flags and repair ----------------------------------------------------------------
@@ -229,6 +232,32 @@ def heavy_merchants(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def spot_check_sample(spark: SparkSession, tables_dir: str, fraction: float = 0.01,
                       seed: int = 20260301) -> DataFrame:
-    """A reproducible Bernoulli sample of lake rows (each row kept with ``fraction``)."""
-    return read_table(spark, tables_dir, "lake_payments").sample(
-        withReplacement=False, fraction=fraction, seed=seed)
+    """A reproducible sample of lake rows, each kept with the chance ``fraction``.
+
+    The seed and a row's place in its file decide, so the sample doesn't depend on how Spark
+    splits the files.
+    """
+    lake = read_table(spark, tables_dir, "lake_payments")
+    drawn = F.pmod(F.xxhash64(F.lit(seed), "_metadata.file_name", "_metadata.row_index"), F.lit(1 << 30))
+    return lake.where(drawn < int(fraction * (1 << 30)))
+
+
+# --- history and schema ----------------------------------------------------------------
+
+def payment_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every version of each payment's status, amount and payer, from its lake row on."""
+    columns = ["status", "amount", "payer_email"]
+    lake = read_table(spark, tables_dir, "lake_payments").where(F.col(KEY).isNotNull())
+    # The latest row of a key; of equally late ones the first by content.
+    first = lake.groupBy(KEY).agg(F.min(F.struct(
+        F.col("updated_at").isNull().alias("undated"), (-F.unix_micros("updated_at")).alias("age"), *columns)).alias("r")
+    ).select(KEY, *(f"r.{c}" for c in columns))
+    changes = read_table(spark, tables_dir, "payment_changes").groupBy(KEY, "changed_at").agg(
+        F.max_by(F.struct(*columns), "change_id").alias("c")).select(KEY, "changed_at", "c.*")
+    return history.version_history(first, changes, KEY, "changed_at", columns)
+
+
+def ingest_schema_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What has changed in the source's columns since an older lake copy was written."""
+    return schema.schema_drift(read_table(spark, tables_dir, "source_payments"),
+                               read_table(spark, tables_dir, "lake_payments_v1"))

@@ -9,12 +9,12 @@ which combines map-side, so a run with many records never lands whole in one tas
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from haulcheck.functions import flags, text
-from haulcheck.functions.time import utc_date_of_epoch_millis, whole_seconds_between
-from haulcheck.operators import asof, graph, sequence, sketch
+from haulcheck.functions.time import floor_div, utc_date_of_epoch_millis, whole_seconds_between
+from haulcheck.operators import asof, graph, intervals, sequence, sketch
 from haulcheck.session import read_table
 
 FINAL_STATES = ("success", "failed")
@@ -302,18 +302,83 @@ def driver_state_transitions(spark: SparkSession, tables_dir: str) -> DataFrame:
         whole_seconds_between(F.col("polled_at"), F.col("prev_polled_at")).alias("seconds_since"))
 
 
-def driver_host_asof(spark: SparkSession, tables_dir: str) -> DataFrame:
+def polls_with_hosts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each poll with a worker, and the host snapshot of that address at or before it."""
     polls = read_table(spark, tables_dir, "driver_status").where(
         F.col("workerHostPort").isNotNull()).select(
         "driver_id", "polled_at", text.host_of(F.col("workerHostPort")).alias("worker_host"))
     hosts = read_table(spark, tables_dir, "hosts")
     snaps = hosts.groupBy("PrivateIpAddress", "observed_at").agg(
-        F.min("InstanceId").alias("InstanceId")).withColumn("snap_at", F.col("observed_at"))
-    joined = asof.asof_join(polls, snaps, "worker_host", "polled_at", "PrivateIpAddress",
-                            "observed_at", ["InstanceId", "snap_at"])
-    return joined.select("driver_id", "polled_at", "worker_host", "InstanceId",
-                         F.col("snap_at").alias("observed_at"))
+        F.min(F.struct("InstanceId", "group_name")).alias("h")).select(
+        "PrivateIpAddress", "observed_at", "h.*", F.col("observed_at").alias("snap_at"))
+    return asof.asof_join(polls, snaps, "worker_host", "polled_at", "PrivateIpAddress",
+                          "observed_at", ["InstanceId", "group_name", "snap_at"])
+
+
+def driver_host_asof(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which instance ran each driver at the time of each poll, by the address it had then."""
+    return polls_with_hosts(spark, tables_dir).select(
+        "driver_id", "polled_at", "worker_host", "InstanceId", F.col("snap_at").alias("observed_at"))
+
+
+def run_group_utilization(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How busy the worker groups of each run were from its start to its end."""
+    runs = deciding_records(read_table(spark, tables_dir, "run_records")).select("runId", "startTime", "endTime")
+    drivers = read_table(spark, tables_dir, "run_ledger").select(F.col("id").alias("runId"), "driver_id")
+    groups = polls_with_hosts(spark, tables_dir).where("group_name IS NOT NULL").select(
+        "driver_id", "group_name").distinct()
+    spans = runs.where("startTime IS NOT NULL AND endTime IS NOT NULL").join(drivers, "runId").join(
+        groups, "driver_id").select(F.col("runId").alias("id"), "group_name",
+                                    (F.col("startTime") * 1000).alias("low"), (F.col("endTime") * 1000).alias("high"))
+    samples = read_table(spark, tables_dir, "metric_samples").distinct().where("value IS NOT NULL AND NOT isnan(value)")
+    found = intervals.summarize_points(
+        spans, samples.select("group_name", "metric", F.unix_micros("ts").alias("at"), "value"), "group_name", ["metric"])
+    return found.select(F.col("id").alias("runId"), "group_name", "metric", "samples",
+                        (F.col("total") / F.col("samples")).alias("avg_value"), F.col("largest").alias("max_value"))
+
+
+DAY_MILLIS = 86_400_000
+
+
+def run_concurrency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stretches of time with the same number of active runs, where there is any.
+
+    The running total is taken day by day, from one row a day with what went before.
+    """
+    runs = deciding_records(read_table(spark, tables_dir, "run_records")).where("endTime > startTime")
+    moments = runs.select(F.explode(F.array(
+        F.struct(F.col("startTime").alias("at"), F.lit(1).alias("step")),
+        F.struct(F.col("endTime").alias("at"), F.lit(-1).alias("step")))).alias("m")).select("m.*")
+    # Where as many runs end as start, the number stays the same and the stretch goes on.
+    changes = moments.groupBy("at").agg(F.sum("step").alias("step")).where("step <> 0").withColumn(
+        "day", floor_div(F.col("at"), DAY_MILLIS))
+    days = Window.orderBy("day")
+    before = changes.groupBy("day").agg(F.sum("step").alias("total"), F.min("at").alias("first")).select(
+        "day", F.coalesce(F.sum("total").over(days.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("base"),
+        F.lead("first").over(days).alias("next_day"))
+    within = Window.partitionBy("day").orderBy("at")
+    counted = changes.select("day", "at", F.sum("step").over(within).alias("active"), F.lead("at").over(within).alias("next"))
+    return counted.join(before, "day").select(
+        F.col("at").alias("from_time"), F.coalesce("next", "next_day").alias("to_time"),
+        (F.col("base") + F.col("active")).alias("active_runs")).where("active_runs > 0")
+
+
+def lake_table_freshness(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """When each lake table that requests load last loaded well, and the failures since."""
+    p = "notebook_params"
+    asked = read_table(spark, tables_dir, "job_requests").where(param("targetSourceType", p) == "s3").select(
+        param("targetDatabase", p).alias("database"), param("targetDbTable", p).alias("table_name"),
+        F.col("submission_id").alias("runId")).where(
+        "database IS NOT NULL AND table_name IS NOT NULL").distinct()
+    outcomes = deciding_records(read_table(spark, tables_dir, "run_records")).select("runId", "jobStatus", "endTime")
+    runs = asked.join(outcomes, "runId", "left")
+    table = ["database", "table_name"]
+    loaded = runs.groupBy(*table).agg(F.count("jobStatus").alias("runs"),
+                                      F.max(F.when(F.col("jobStatus") == "success", F.col("endTime"))).alias("last_success"))
+    failures = runs.where("jobStatus = 'failed'").join(loaded.select(*table, "last_success"), table).where(
+        "last_success IS NULL OR endTime > last_success").groupBy(*table).agg(F.count(F.lit(1)).alias("failed_since"))
+    return loaded.join(failures, table, "left").select(
+        *table, "runs", "last_success", F.coalesce("failed_since", F.lit(0)).alias("failed_since"))
 
 
 def address_reuse_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
