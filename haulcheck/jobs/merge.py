@@ -8,12 +8,15 @@ latest change per key still decides) and counted in the run record.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Mapping
+
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from haulcheck.jobs.audit import RunRecord, append_audit, now_ms
 from haulcheck.jobs.ingest import counted_write
 from haulcheck.operators import merge
-from haulcheck.sinks.lake import write_lake_table
+from haulcheck.sinks import sink_count
+from haulcheck.sinks.lake import replace_rows, write_lake_table
 from haulcheck.sources.lake import read_lake_table
 from haulcheck.session import checkpoint_root
 from haulcheck.specs import SinkSpec
@@ -23,7 +26,12 @@ REPEATED_SUFFIX = "_repeated_update_keys"
 
 def merge_into_lake(spark: SparkSession, changes: DataFrame, root: str, database: str,
                     table: str, key: str, set_columns: list[str], order_by: list[str],
-                    audit_path: str, run_id: str) -> RunRecord:
+                    audit_path: str, run_id: str,
+                    partition_by: tuple[str, ...] | Mapping[str, Column] = ()) -> RunRecord:
+    """Merge ``changes`` into the table, the latest per key; returns the run record.
+
+    A table written with ``partition_by`` keeps its data folders without a changed key.
+    """
     start = now_ms()
     before = None
     try:
@@ -35,9 +43,16 @@ def merge_into_lake(spark: SparkSession, changes: DataFrame, root: str, database
         repeated = deciding.where("changes > 1").select(key, "changes")
         write_lake_table(repeated, root, database, table + REPEATED_SUFFIX)
         n_repeated = read_lake_table(spark, root, database, table + REPEATED_SUFFIX).count()
-        merged = merge.upsert(target, deciding, key, set_columns, order_by)
         sink = SinkSpec(kind="lake", root=root, database=database, table=table)
-        written = counted_write(merged, sink)
+        if partition_by:
+            keys = deciding.select(key)
+            updated = merge.upsert(target.join(keys, key, "left_semi").select(*target.columns), deciding, key,
+                                   set_columns, order_by)
+            replace_rows(spark, root, database, table, lambda rows: (
+                rows.join(keys, key, "left_semi"), rows.join(keys, key, "left_anti")), updated, partition_by)
+            written = sink_count(spark, sink)
+        else:
+            written = counted_write(merge.upsert(target, deciding, key, set_columns, order_by), sink)
     except Exception as err:
         append_audit(spark, audit_path, RunRecord.build(
             run_id, "failed", start, f"{type(err).__name__}: {err}", before_target_count=before))
