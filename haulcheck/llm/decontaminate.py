@@ -8,16 +8,20 @@ confirms each occurrence. All strips of a slice of text advance together in nump
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterable, Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from haulcheck.llm import words as W
-from haulcheck.session import checkpoint_root, read_table
+from haulcheck.session import read_table
 
 WINDOW = 13
 # A document counts as contaminated when at least one word in this many is hit.
@@ -142,18 +146,20 @@ def _merged(rows: np.ndarray, start: np.ndarray, end: np.ndarray) -> tuple[np.nd
 
 
 def scan(batches: Iterator[pa.RecordBatch], text: str, out: str, groups: list[PatternGroup],
-         seen: bool) -> Iterator[pa.RecordBatch]:
-    """Add what ``groups`` find in each text; with ``seen``, to what ``out`` holds already."""
+         others: str | None = None) -> Iterator[pa.RecordBatch]:
+    """Add what ``groups`` find in each text, and what column ``others`` lists beside it."""
     for batch in W.slices(batches, text):
         words = W.split_words(batch.column(text), W.ALNUM_LOWER)
         rows, starts, ends, owners = [], [], [], [set() for _ in range(batch.num_rows)]
-        if seen:
-            for i, old in enumerate(batch.column(out).to_pylist()):
-                spans = np.array(old["hits"], np.int64).reshape(-1, 2) + words.first[i]
-                rows.append(np.full(len(spans), i))
-                starts.append(spans[:, 0])
-                ends.append(spans[:, 1])
-                owners[i].update(old["items"])
+        if others:
+            for i, parts in enumerate(batch.column(others).to_pylist()):
+                for part in parts or ():
+                    spans = np.array(part["hits"], np.int64).reshape(-1, 2) + words.first[i]
+                    rows.append(np.full(len(spans), i))
+                    starts.append(spans[:, 0])
+                    ends.append(spans[:, 1])
+                    owners[i].update(part["items"])
+            batch = batch.drop_columns([others])
         for group in groups:
             start, pattern = group.search(words)
             row = np.searchsorted(words.first, start, side="right") - 1
@@ -174,15 +180,19 @@ def scan(batches: Iterator[pa.RecordBatch], text: str, out: str, groups: list[Pa
 
 
 def _blocks(benchmark: DataFrame, item_id: str, text: str) -> Iterator[list[PatternGroup]]:
-    """Pattern groups of the benchmark, ``BLOCK_WORDS`` words at a time."""
-    rows, size = [], 0
+    """Pattern groups of the benchmark, ``BLOCK_WORDS`` words at a time; one list at least."""
+    rows, size, made = [], 0, False
     for item, passage in benchmark.select(F.col(item_id).cast("long"), text).toLocalIterator():
         rows.append((item, passage))
         size += len((passage or "").split())
         if size >= BLOCK_WORDS:
-            yield pattern_groups(rows)
+            if groups := pattern_groups(rows):
+                made = True
+                yield groups
             rows, size = [], 0
-    yield pattern_groups(rows)
+    groups = pattern_groups(rows)
+    if groups or not made:
+        yield groups
 
 
 def find_passages(docs: DataFrame, benchmark: DataFrame, text: str = "text",
@@ -198,20 +208,29 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, text: str = "text",
     """
     spark = docs.sparkSession
     docs = docs.drop(out)
-    schema = T.StructType([*docs.schema.fields, T.StructField(out, FOUND)])
-    seen = False
-    for groups in _blocks(benchmark, item_id, item_text):
-        if seen and not groups:
-            continue
-        if seen:
-            checkpoint_root(spark)
-            docs = docs.checkpoint()
-        shared = spark.sparkContext.broadcast(groups)
-        docs = docs.mapInArrow(
-            lambda batches, shared=shared, seen=seen: scan(batches, text, out, shared.value, seen),
-            schema)
-        seen = True
-    return docs
+    first, *more = [spark.sparkContext.broadcast(g) for g in _blocks(benchmark, item_id, item_text)]
+    others = None
+    if more:
+        # What further parts of the benchmark find is joined by the text's MD5. Texts move for
+        # that one join, however large the benchmark is.
+        key, others = (f"{name}_{uuid.uuid4().hex}" for name in ("key", "others"))
+        texts = docs.where(F.col(text).isNotNull()).select(F.unhex(F.md5(text)).alias("key"), F.col(text).alias("text"))
+        found = reduce(DataFrame.unionByName, (_found(texts, groups) for groups in more))
+        docs = docs.withColumn(key, F.unhex(F.md5(text))).join(found.groupBy(F.col("key").alias(key)).agg(
+            F.collect_set(F.struct("hits", "items")).alias(others)), key, "left").drop(key)
+    schema = T.StructType([*(f for f in docs.schema.fields if f.name != others), T.StructField(out, FOUND)])
+    return docs.mapInArrow(lambda batches: scan(batches, text, out, first.value, others), schema)
+
+
+def _found(texts: DataFrame, groups: Broadcast) -> DataFrame:
+    """Hits and items of the texts in which ``groups`` find something."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in scan(batches, "text", "found", groups.value):
+            hits, items = (batch.column("found").field(x) for x in ("hits", "items"))
+            rows = pa.RecordBatch.from_arrays([batch.column("key"), hits, items], ["key", "hits", "items"])
+            yield rows.filter(pc.greater(pc.list_value_length(hits), 0))
+
+    return texts.mapInArrow(run, "key binary, hits array<long>, items array<long>")
 
 
 def with_verdict(found: DataFrame, out: str = "found") -> DataFrame:

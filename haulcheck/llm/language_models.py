@@ -6,15 +6,17 @@ document's score is the mean over its words of target loss minus background loss
 lower, the more it reads like the target.
 
 Words are known by their whole 64-bit hash, and all words and pairs are counted exactly. The
-most common words and their pairs fit tables of fixed size that every task gets. Every other
-word goes to its own bucket, with the word before it and its text; a common word after another
-one goes to the bucket of that. Buckets count and send back what they add to the texts' losses.
+most common words and their pairs fit tables of fixed size that every task gets, and so do the
+counts of all words that make up a millionth of the corpus. Rarer words go to a bucket each,
+with the word before and the text; other pairs go to a bucket for each pair, as the counts of
+their words are known. Buckets count and send back what they add to the texts' losses.
 """
 
 from __future__ import annotations
 
 import hashlib
 import uuid
+import zlib
 from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
@@ -25,17 +27,20 @@ from pyspark.sql import functions as F
 
 from haulcheck.llm import blocks
 from haulcheck.llm import words as W
-from haulcheck.session import read_table
+from haulcheck.session import checkpoint_root, read_table
 
 # So many of the most common words have a table of their pairs (16 MB), which spares the
 # buckets the words and pairs that nearly every text holds.
 COMMON = 1024
+# Words with at least this share of all words have their counts sent to every task. There are
+# no more of them than this many, whatever the corpus (24 MB).
+FREQUENT = 1 << 20
 # Weight of the word model in a pair's probability, in observations.
 BACKOFF = 20.0
 # Up to this many target ids are broadcast (some 32 MB); beyond it texts are shuffled to them.
 BROADCAST_IDS = 1_000_000
 
-_CHUNKS = 64
+_CHUNKS = 1024
 _KEY = 16
 # Marks of a posting, beside its text's number: the first word of a text has none before it,
 # the last none after it.
@@ -43,13 +48,19 @@ _FIRST, _LAST = np.uint32(1), np.uint32(2)
 
 
 class Model(NamedTuple):
-    """Counts in the target texts and in all: of all words, common words and their pairs."""
+    """Counts in the target texts and in all: of all words, common words and their pairs.
+
+    ``frequent`` are the words whose counts, ``frequent_words``, every task knows; the common
+    ones are among them.
+    """
 
     size: int
     totals: np.ndarray
     common: np.ndarray
     words: np.ndarray
     pairs: np.ndarray
+    frequent: np.ndarray
+    frequent_words: np.ndarray
 
 
 def _places(common: np.ndarray, hashes: np.ndarray) -> np.ndarray:
@@ -106,20 +117,29 @@ def _word_counts(batches: Iterator[pa.RecordBatch], buckets: int, flush: int = 1
         yield packed()
 
 
-_TOP = "size long, totals binary, hashes binary, counts binary"
+_KINDS = "size long, target long, total long, hashes binary, counts binary"
 
 
-def _top_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Of each bucket: how many different words it has, their total counts, and the most common."""
+def _by_bucket(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Of each bucket: how many different words it has, their total counts, and each one's."""
     held: dict[int, list[tuple[np.ndarray, np.ndarray]]] = {}
     for batch in batches:
         for b, names, counts in zip(*(c.to_pylist() for c in batch.columns)):
             held.setdefault(b, []).append((np.frombuffer(names, np.uint64), np.frombuffer(counts, np.int64).reshape(-1, 2)))
     while held:
         names, counts = _summed(*map(np.concatenate, zip(*held.popitem()[1])))
-        top = np.argsort(counts[:, 1], kind="stable")[-COMMON:]
-        values = len(names), counts.sum(0).tobytes(), names[top].tobytes(), counts[top].tobytes()
-        yield pa.RecordBatch.from_arrays([pa.array([x]) for x in values], ["size", "totals", "hashes", "counts"])
+        values = len(names), *counts.sum(0).tolist(), names.tobytes(), counts.tobytes()
+        yield pa.RecordBatch.from_arrays([pa.array([x]) for x in values], ["size", "target", "total", "hashes", "counts"])
+
+
+def _frequent(batches: Iterator[pa.RecordBatch], least: float) -> Iterator[pa.RecordBatch]:
+    """Words with counts of ``least`` or more."""
+    for batch in batches:
+        for names, counts in zip(*(c.to_pylist() for c in batch.columns)):
+            names, counts = np.frombuffer(names, np.uint64), np.frombuffer(counts, np.int64).reshape(-1, 2)
+            own = counts[:, 1] >= least
+            yield pa.RecordBatch.from_arrays([pa.array([names[own].tobytes()]), pa.array([counts[own].tobytes()])],
+                                             ["hashes", "counts"])
 
 
 def _count(batches: Iterator[pa.RecordBatch], size: int,
@@ -131,7 +151,8 @@ def _count(batches: Iterator[pa.RecordBatch], size: int,
         target = np.repeat(np.asarray(batch.column("target").cast(pa.int8())), words.counts()) > 0
         for row, own in ((0, target & (slots >= 0)), (1, slots >= 0)):
             counts[row] += np.bincount(slots[own], minlength=size).astype(np.uint32)
-    parts = [x.tobytes() for x in np.split(counts, _CHUNKS, axis=1)]
+    # Most of a task's table is zeros.
+    parts = [zlib.compress(x.tobytes(), 1) for x in np.split(counts, _CHUNKS, axis=1)]
     yield pa.RecordBatch.from_arrays(
         [pa.array(range(_CHUNKS), pa.int32()), pa.array(parts, pa.binary())], ["chunk", "counts"])
 
@@ -140,7 +161,7 @@ def _add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     held: dict[int, np.ndarray] = {}
     for batch in batches:
         for chunk, part in zip(*(batch.column(c).to_pylist() for c in ("chunk", "counts"))):
-            held[chunk] = held.get(chunk, 0) + np.frombuffer(part, np.uint32).astype(np.uint64)
+            held[chunk] = held.get(chunk, 0) + np.frombuffer(zlib.decompress(part), np.uint32).astype(np.uint64)
     yield pa.RecordBatch.from_arrays(
         [pa.array(list(held), pa.int32()), pa.array([x.tobytes() for x in held.values()], pa.binary())],
         ["chunk", "counts"])
@@ -159,16 +180,21 @@ def _counted(texts: DataFrame, size: int, slots_of: Callable[[W.Words], np.ndarr
 
 def count_common(texts: DataFrame, buckets: int) -> Model:
     """The tables of fixed size, over every row of ``text, target``."""
+    checkpoint_root(texts.sparkSession)
     found = blocks.by_bucket(texts.mapInArrow(lambda b: _word_counts(b, buckets), _WORDS), buckets).mapInArrow(
-        _top_words, _TOP).collect()
-    hashes = np.frombuffer(b"".join(r.hashes for r in found), np.uint64)
-    counts = np.frombuffer(b"".join(r.counts for r in found), np.int64).reshape(-1, 2)
-    top = np.lexsort((hashes, counts[:, 1]))[-COMMON:]
-    top = top[np.argsort(hashes[top])]
+        _by_bucket, _KINDS).checkpoint()
+    size, *totals = found.agg(*(F.coalesce(F.sum(c), F.lit(0)) for c in ("size", "target", "total"))).first()
+    least = totals[1] / FREQUENT
+    rows = found.select("hashes", "counts").mapInArrow(
+        lambda b: _frequent(b, least), "hashes binary, counts binary").collect()
+    hashes = np.frombuffer(b"".join(r.hashes for r in rows), np.uint64)
+    counts = np.frombuffer(b"".join(r.counts for r in rows), np.int64).reshape(-1, 2)
+    order = np.argsort(hashes)
+    hashes, counts = hashes[order], counts[order]
+    top = np.sort(np.lexsort((hashes, counts[:, 1]))[-COMMON:])
     common = hashes[top]
-    totals = np.frombuffer(b"".join(r.totals for r in found), np.int64).reshape(-1, 2).sum(0)
     pairs = _counted(texts, COMMON ** 2, lambda w: _common_pairs(_places(common, w.hashes), _first_words(w)))
-    return Model(sum(r["size"] for r in found), totals, common, counts[top].T.copy(), pairs)
+    return Model(size, np.array(totals), common, counts[top].T.copy(), pairs, hashes, counts.T.copy())
 
 
 def _alone(model: Model, i: int, words: np.ndarray) -> np.ndarray:
@@ -209,7 +235,7 @@ _POSTINGS = "bucket int, batch binary, keys binary, texts binary, copies binary,
 _PARTS = "batch binary, keys binary, texts binary, losses binary"
 
 
-def _postings(batches: Iterator[pa.RecordBatch], common: np.ndarray, buckets: int,
+def _postings(batches: Iterator[pa.RecordBatch], model: Model, buckets: int,
               flush: int = 1 << 21) -> Iterator[pa.RecordBatch]:
     """All other words, with the word before and the text; a task's copies of a text go once."""
     held: list[tuple[np.ndarray, ...]] = []
@@ -224,12 +250,16 @@ def _postings(batches: Iterator[pa.RecordBatch], common: np.ndarray, buckets: in
             copies[key][1] += 1
         if new:
             words = W.split_words(batch.column("text").take(pa.array(new)), W.SPACED_LOWER)
-            rare, first = _places(common, words.hashes) < 0, _first_words(words)
+            rare, first = _places(model.common, words.hashes) < 0, _first_words(words)
             before = np.where(first, words.hashes, np.roll(words.hashes, 1))
             own = rare | (~first & np.roll(rare, 1))
             marks = first * _FIRST | np.roll(first, -1) * _LAST
             text = (words.text_of() + first_text).astype(np.uint32) << np.uint32(2) | marks
-            held.append((words.hashes[own], before[own], rare[own], text[own]))
+            # A first word is in no pair: any bucket will do if its count is known.
+            beside = np.where(first, text.astype(np.uint64), before)
+            dealt_by = np.where(_places(model.frequent, words.hashes) < 0, words.hashes,
+                                W.mix(words.hashes + W.mix(beside)))
+            held.append((words.hashes[own], before[own], dealt_by[own], text[own]))
         if sum(len(x[0]) for x in held) >= flush:
             yield from _packed(held, copies, buckets)
             held, copies = [], {}
@@ -243,13 +273,13 @@ def _planes(numbers: np.ndarray) -> bytes:
 
 def _packed(held: list[tuple[np.ndarray, ...]], copies: dict[bytes, list[int]],
             buckets: int) -> Iterator[pa.RecordBatch]:
-    word, before, rare, text = map(np.concatenate, zip(*held))
+    word, before, dealt_by, text = map(np.concatenate, zip(*held))
     keys = b"".join(copies)
     times, name = np.array(list(copies.values()), np.uint32), hashlib.md5(keys).digest()
     rows = [(name[0] % buckets, name, keys, None, None, None, None)]
-    order = np.argsort(np.where(rare, word, before))
+    order = np.argsort(dealt_by)
     word, before, text = word[order], before[order], text[order]
-    for b, i, j in blocks.split_sorted(np.where(rare[order], word, before), buckets):
+    for b, i, j in blocks.split_sorted(dealt_by[order], buckets):
         names, which = np.unique(np.concatenate([word[i:j], before[i:j]]), return_inverse=True)
         texts, local = np.unique(text[i:j] >> np.uint32(2), return_inverse=True)
         texts = texts.astype(np.int64)
@@ -284,14 +314,14 @@ def _rare_losses(batches: Iterator[pa.RecordBatch], model: Model) -> Iterator[pa
                             marked & np.uint32(3)))
         word, before, text, marks = map(np.concatenate, zip(*columns))
         first, last = (marks & _FIRST) > 0, (marks & _LAST) > 0
-        place = _places(model.common, vocabulary)
+        place = _places(model.frequent, vocabulary)
         rare = place < 0
         _, which = np.unique(before * len(vocabulary) + word, return_inverse=True)
         losses = np.empty((len(times), 2), np.float32)
         for i in (0, 1):
             # A rare word's own bucket has all its postings, so its count is whole there, and so is
             # what it adds as the history of the word after it.
-            count = np.where(rare, np.bincount(word, times[text, i], len(vocabulary)), model.words[i][place])
+            count = np.where(rare, np.bincount(word, times[text, i], len(vocabulary)), model.frequent_words[i][place])
             pairs = np.where(first, 0, np.bincount(which, times[text, i] * ~first)[which])
             history = np.log(count + BACKOFF)
             each = (np.where(first, np.log(BACKOFF), np.where(rare[before], 0, history[before]))
@@ -333,7 +363,7 @@ def text_losses(texts: DataFrame) -> DataFrame:
     spark = texts.sparkSession
     buckets = blocks.bucket_count(spark)
     model = spark.sparkContext.broadcast(count_common(texts.select("text", "target"), buckets))
-    rare = blocks.by_bucket(texts.mapInArrow(lambda b: _postings(b, model.value.common, buckets), _POSTINGS),
+    rare = blocks.by_bucket(texts.mapInArrow(lambda b: _postings(b, model.value, buckets), _POSTINGS),
                             buckets).mapInArrow(lambda b: _rare_losses(b, model.value), _PARTS).repartition(
         buckets, "batch").mapInArrow(_gathered, _SUMS)
     # Copies of a text add the same each, so sums are shared out among them.
