@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import lru_cache, reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -33,6 +33,10 @@ PERCENT = 80
 # Sets compared in one task at most twice this many at a time; larger candidate groups are
 # compared block by block in several tasks.
 BLOCK_SETS = 1024
+# So many of the largest candidate groups are compared with a pivot first, a set of this size
+# at most; every task gets the pivots.
+PIVOTS = 256
+PIVOT_BYTES = 1 << 18
 
 # Shingles that more sets than this share are compared as a dense matrix.
 _DENSE = 16
@@ -286,6 +290,50 @@ def _tasks(members: DataFrame) -> DataFrame:
                     .alias("task"), "own", "shingles"))
 
 
+def _with_pivot(batches: Iterator[pa.RecordBatch], pivots: dict[int, tuple[bytes, np.ndarray]],
+                percent: int) -> Iterator[pa.RecordBatch]:
+    """Add the signature of the cluster's pivot to sets that are linked with it."""
+    for batch in batches:
+        linked = []
+        for cluster, packed in zip(*(batch.column(c).to_pylist() for c in ("cluster", "shingles"))):
+            own, (name, pivot) = np.frombuffer(packed, np.uint64), pivots[cluster]
+            common = int((pivot[np.minimum(np.searchsorted(pivot, own), len(pivot) - 1)] == own).sum())
+            linked.append(name if 100 * common >= percent * (len(own) + len(pivot) - common) else None)
+        yield batch.append_column("pivot", pa.array(linked, pa.binary()))
+
+
+def _around_pivots(members: DataFrame, percent: int) -> tuple[DataFrame, DataFrame, set[int]]:
+    """Links and tasks of large clusters, and which clusters those are.
+
+    All sets of a cluster are compared with one of them, the pivot, first. Two sets linked with
+    it need no comparison. So only the sets apart from it are compared, with all the others:
+    variants of one page cost about as much as there are of them, not the square of that.
+    """
+    spark = members.sparkSession
+    # A pivot for each of the largest clusters, of bounded size: 64 MB in all at most.
+    pivots = {r.cluster: (bytes(r.own), np.frombuffer(r.shingles, np.uint64)) for r in members.where(
+        F.octet_length("shingles") <= PIVOT_BYTES).groupBy("cluster").agg(
+        F.min("own").alias("own"), F.min_by("shingles", "own").alias("shingles")).collect()}
+    shared = spark.sparkContext.broadcast(pivots)
+    marked = members.where(F.col("cluster").isin(*pivots)).select("cluster", "parts", "own", "shingles").mapInArrow(
+        lambda b: _with_pivot(b, shared.value, percent),
+        "cluster long, parts int, own binary, shingles binary, pivot binary")
+    thin = marked.select("cluster", "own", "pivot").distinct().checkpoint()
+    links = thin.where("pivot IS NOT NULL AND own <> pivot").select(F.col("own").alias("a"), F.col("pivot").alias("b"))
+    apart = thin.where("pivot IS NULL").groupBy("cluster").agg(
+        F.ceil(F.count(F.lit(1)) / BLOCK_SETS).cast("int").alias("apart"))
+    # One row for each pivot at most.
+    block = lambda parts: F.pmod(F.xxhash64("own"), F.col(parts)).cast("int")
+    cells = F.transform(F.sequence(F.lit(0), F.col("apart") - 1), lambda a: F.struct(
+        a.alias("apart"), block("parts").alias("other")))
+    own_cells = F.when(F.col("pivot").isNull(), F.transform(F.sequence(F.lit(0), F.col("parts") - 1), lambda b: F.struct(
+        block("apart").alias("apart"), b.alias("other")))).otherwise(F.array().cast("array<struct<apart:int,other:int>>"))
+    tasks = marked.join(F.broadcast(apart), "cluster").withColumn(
+        "cell", F.explode(F.array_distinct(F.concat(cells, own_cells)))).select(
+        F.xxhash64("cluster", "cell.apart", "cell.other", F.lit("pivot")).alias("task"), "own", "shingles")
+    return links, tasks, set(pivots)
+
+
 def similar_sets(texts: DataFrame, rule: Rule) -> DataFrame:
     """Connected components of linked shingle sets: signatures as ``node`` and ``root``."""
     spark = texts.sparkSession
@@ -297,14 +345,26 @@ def similar_sets(texts: DataFrame, rule: Rule) -> DataFrame:
     pairs = blocks.by_bucket(postings, buckets).mapInArrow(
         lambda b: _group_links(b, rule.percent), "a long, b long, n_a long, n_b long").distinct().checkpoint()
     places = _places(pairs)
-    active = spark.sparkContext.broadcast(blocks.filter_of(places.select("node")))
-    members = texts.mapInArrow(lambda b: _members(b, active.value, rule),
-                               "group long, own binary, shingles binary").join(
-        places, F.col("group") == F.col("node"))
+
+    def members_of(places: DataFrame) -> DataFrame:
+        active = spark.sparkContext.broadcast(blocks.filter_of(places.select("node")))
+        return texts.mapInArrow(lambda b: _members(b, active.value, rule),
+                                "group long, own binary, shingles binary").join(
+            places, F.col("group") == F.col("node"))
+
+    largest = [r.cluster for r in places.where("parts > 1").groupBy("cluster").agg(F.max("parts").alias("parts"))
+               .orderBy(F.desc("parts"), "cluster").limit(PIVOTS).collect()]
+    links, tasks = [], []
+    if largest:
+        found, cells, settled = _around_pivots(members_of(places.where(F.col("cluster").isin(*largest))), rule.percent)
+        links.append(found)
+        tasks.append(cells)
+        places = places.where(~F.col("cluster").isin(*settled)) if settled else places
+    tasks.append(_tasks(members_of(places)))
     # Whole sets are the bulk of the data: they move to their task and are written nowhere else.
-    links = (_tasks(members).repartition("task").sortWithinPartitions("task", "own")
-             .mapInArrow(lambda b: _verify(b, rule.percent), "a binary, b binary"))
-    return connected_components(links, "a", "b")
+    links.append(reduce(DataFrame.unionByName, tasks).repartition("task").sortWithinPartitions("task", "own")
+                 .mapInArrow(lambda b: _verify(b, rule.percent), "a binary, b binary"))
+    return connected_components(reduce(DataFrame.unionByName, links), "a", "b")
 
 
 def _signed(batches: Iterator[pa.RecordBatch], text: str, k: int, out: str) -> Iterator[pa.RecordBatch]:

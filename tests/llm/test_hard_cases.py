@@ -16,7 +16,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from haulcheck.llm import archives, licenses, packing, quality, secrets, substrings
+from haulcheck.llm import archives, licenses, near_duplicates, packing, quality, secrets, substrings
 
 
 def test_long_white_space_is_packed(spark):
@@ -126,3 +126,31 @@ def test_addresses_of_object_stores():
     for uri in ("s3a://bucket/some/folder?region=x", "s3://bucket/some/folder?region=x"):
         system, path = archives.open_folder(uri)
         assert (system.type_name, path) == ("s3", "bucket/some/folder")
+
+
+@pytest.mark.parametrize("pivot_bytes", [1 << 18, 8])
+def test_many_variants_of_one_page(spark, monkeypatch, pivot_bytes):
+    """Links among sets apart from the pivot, and between these and sets beside it, all count."""
+    monkeypatch.setattr(near_duplicates, "BLOCK_SETS", 20)
+    monkeypatch.setattr(near_duplicates, "PIVOT_BYTES", pivot_bytes)
+    rng = random.Random(12)
+    page, texts = [f"w{i}" for i in range(200)], []
+    for drift in range(6):  # each version is near the one before, and far from the first
+        page = page[:]
+        for i in range(drift * 30, drift * 30 + 2):
+            page[i] = f"new{drift}"
+        for _ in range(25):
+            variant = page[:]
+            for i in rng.sample(range(200), rng.randint(0, 5)):
+                variant[i] = f"x{rng.random()}"
+            texts.append(" ".join(variant))
+    sets = [{tuple(w[i:i + 5]) for i in range(len(w) - 4)} for w in map(str.split, texts)]
+    label = list(range(len(sets)))
+    for i, a in enumerate(sets):
+        for j, b in enumerate(sets[:i]):
+            if 100 * len(a & b) >= 80 * len(a | b):
+                label = [label[j] if x == label[i] else x for x in label]
+    want = {i: label.index(x) for i, x in enumerate(label)}
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3)
+    got = {r.id: r.component for r in near_duplicates.near_duplicates(docs).collect()}
+    assert got == want and len(set(want.values())) > 1
