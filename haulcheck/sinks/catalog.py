@@ -14,11 +14,16 @@ def replace_catalog_table(df: DataFrame, name: str, fmt: str = "parquet") -> Non
     Parquet by default; pass ``fmt="delta"`` where Delta Lake is installed.
     """
     spark = df.sparkSession
-    new = f"{name.rstrip('`')}_{uuid.uuid4().hex}{'`' if name.endswith('`') else ''}"
+    new, old = (f"{name.rstrip('`')}_{uuid.uuid4().hex}{'`' if name.endswith('`') else ''}" for _ in range(2))
     try:
         df.write.format(fmt).saveAsTable(new)
     except Exception:
         spark.sql(f"DROP TABLE IF EXISTS {new}")
         raise
-    spark.sql(f"DROP TABLE IF EXISTS {name}")
+    # The old table steps aside and goes last, so that a stop in between loses neither.
+    replaced = spark.catalog.tableExists(name)
+    if replaced:
+        spark.sql(f"ALTER TABLE {name} RENAME TO {old}")
     spark.sql(f"ALTER TABLE {new} RENAME TO {name}")
+    if replaced:
+        spark.sql(f"DROP TABLE {old}")
