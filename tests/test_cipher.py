@@ -95,6 +95,7 @@ def test_encrypting_ingest_writes_no_plain_text(spark, key, tmp_path):
     import os
 
     from haulcheck.jobs.ingest import ingest
+    from haulcheck.sinks import read_sink
     from haulcheck.specs import SinkSpec, SourceSpec
     # An invented name that must not appear in any written file.
     spark.createDataFrame([(1, "Zyxwv Plaintextname", "zyxwv@example.org")],
@@ -109,5 +110,5 @@ def test_encrypting_ingest_writes_no_plain_text(spark, key, tmp_path):
             with open(os.path.join(folder, name), "rb") as fh:
                 data = fh.read()
             assert b"Plaintextname" not in data and b"zyxwv@" not in data
-    back = cipher.decrypt_columns(spark.read.parquet(f"{root}/db/t"), ["payer_name", "payer_email"], key)
+    back = cipher.decrypt_columns(read_sink(spark, sink), ["payer_name", "payer_email"], key)
     assert back.first().payer_name == "Zyxwv Plaintextname"

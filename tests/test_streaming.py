@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import tempfile
 
+from haulcheck.sources.lake import read_lake_table
 from haulcheck.streaming import jobs
 
 UTC = dt.timezone.utc
@@ -169,8 +170,8 @@ def test_cdc_compaction_writes_the_merged_table(spark):
     _land(spark, [(10, 1, "captured", Decimal("1.50"), None, T0), (11, 2, "new", None, None, T0)],
           CHANGE_SCHEMA, src)
     jobs.start_cdc_merge(spark, src, schema, changes_dir, ckpt, available_now=True).awaitTermination()
-    path = jobs.compact_merged(spark, changes_dir, target, f"{base}/lake", "db", "payments")
-    written = sorted(map(tuple, spark.read.parquet(path).collect()), key=repr)
+    jobs.compact_merged(spark, changes_dir, target, f"{base}/lake", "db", "payments")
+    written = sorted(map(tuple, read_lake_table(spark, f"{base}/lake", "db", "payments").collect()), key=repr)
     merged = sorted(map(tuple, jobs.read_merged(spark, changes_dir, target).collect()), key=repr)
     assert written == merged and len(written) == 2
 
