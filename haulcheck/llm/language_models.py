@@ -170,7 +170,7 @@ def _add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _counted(texts: DataFrame, size: int, slots_of: Callable[[W.Words], np.ndarray]) -> np.ndarray:
     """Counts by slot over every text; the driver gets ``size`` numbers twice, no more."""
     parts = texts.mapInArrow(lambda b: _count(b, size, slots_of), "chunk int, counts binary").repartition(
-        _CHUNKS, "chunk").mapInArrow(_add, "chunk int, counts binary").collect()
+        min(_CHUNKS, blocks.bucket_count(texts.sparkSession)), "chunk").mapInArrow(_add, "chunk int, counts binary").collect()
     counts = np.zeros((2, size), np.uint64)
     width = size // _CHUNKS
     for chunk, part in parts:
