@@ -236,7 +236,7 @@ _PARTS = "batch binary, keys binary, texts binary, losses binary"
 
 
 def _postings(batches: Iterator[pa.RecordBatch], model: Model, buckets: int,
-              flush: int = 1 << 21) -> Iterator[pa.RecordBatch]:
+              flush: int = 3 << 19) -> Iterator[pa.RecordBatch]:
     """All other words, with the word before and the text; a task's copies of a text go once."""
     held: list[tuple[np.ndarray, ...]] = []
     copies: dict[bytes, list[int]] = {}
@@ -259,7 +259,8 @@ def _postings(batches: Iterator[pa.RecordBatch], model: Model, buckets: int,
             beside = np.where(first, text.astype(np.uint64), before)
             dealt_by = np.where(_places(model.frequent, words.hashes) < 0, words.hashes,
                                 W.mix(words.hashes + W.mix(beside)))
-            held.append((words.hashes[own], before[own], dealt_by[own], text[own]))
+            held.append((words.hashes[own], before[own], blocks.bucket_of(dealt_by[own], buckets).astype(np.uint32),
+                         text[own]))
         if sum(len(x[0]) for x in held) >= flush:
             yield from _packed(held, copies, buckets)
             held, copies = [], {}
@@ -273,13 +274,18 @@ def _planes(numbers: np.ndarray) -> bytes:
 
 def _packed(held: list[tuple[np.ndarray, ...]], copies: dict[bytes, list[int]],
             buckets: int) -> Iterator[pa.RecordBatch]:
-    word, before, dealt_by, text = map(np.concatenate, zip(*held))
+    word, before, bucket, text = map(np.concatenate, zip(*held))
+    held.clear()
     keys = b"".join(copies)
     times, name = np.array(list(copies.values()), np.uint32), hashlib.md5(keys).digest()
     rows = [(name[0] % buckets, name, keys, None, None, None, None)]
-    order = np.argsort(dealt_by)
+    # Postings of a word stand together, as they compress best so.
+    order = np.lexsort((word, bucket))
     word, before, text = word[order], before[order], text[order]
-    for b, i, j in blocks.split_sorted(dealt_by[order], buckets):
+    edges = np.searchsorted(bucket[order], np.arange(buckets + 1))
+    del order, bucket
+    for b in np.flatnonzero(np.diff(edges)).tolist():
+        i, j = edges[b], edges[b + 1]
         names, which = np.unique(np.concatenate([word[i:j], before[i:j]]), return_inverse=True)
         texts, local = np.unique(text[i:j] >> np.uint32(2), return_inverse=True)
         texts = texts.astype(np.int64)
