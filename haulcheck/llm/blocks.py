@@ -20,6 +20,9 @@ from haulcheck.llm.words import mix
 # The filter of repeated hashes takes 2**FILTER_BITS bits (16 MB), whatever the input. The
 # fuller it gets, the more unique hashes pass it; exact steps after it sort them out.
 FILTER_BITS = 27
+# Leading bytes of a hash that tell whether it is repeated. The few hashes that agree in them by
+# chance only pass the filter.
+HASH_BYTES = 5
 # A hash met this often by one task, or by half as many tasks, counts as common.
 COMMON = 64
 
@@ -74,8 +77,24 @@ def _pack(parts: Iterable[np.ndarray], buckets: int,
         yield _packed(thinned(np.concatenate(held)), buckets)
 
 
+def planes(values: np.ndarray, size: int) -> bytes:
+    """The first ``size`` bytes of 64-bit numbers, all first bytes first, then all second ones.
+
+    Of sorted numbers the first bytes hardly change, so compressed shuffles hold next to nothing for them.
+    """
+    return values.astype(">u8").view(np.uint8).reshape(-1, 8)[:, :size].T.tobytes()
+
+
+def from_planes(packed: bytes, size: int) -> np.ndarray:
+    """The numbers that :func:`planes` packed, their other bytes zero."""
+    parts = np.frombuffer(packed, np.uint8).reshape(size, -1)
+    whole = np.zeros((parts.shape[1], 8), np.uint8)
+    whole[:, :size] = parts.T
+    return whole.view(">u8").ravel().astype(np.uint64)
+
+
 def _packed(hashes: np.ndarray, buckets: int) -> pa.RecordBatch:
-    rows = [(b, hashes[i:j].tobytes()) for b, i, j in split_sorted(hashes, buckets)]
+    rows = [(b, planes(hashes[i:j], HASH_BYTES)) for b, i, j in split_sorted(hashes, buckets)]
     return pa.RecordBatch.from_arrays(
         [pa.array([b for b, _ in rows], pa.int32()), pa.array([x for _, x in rows], pa.binary())],
         ["bucket", "hashes"])
@@ -88,7 +107,7 @@ def _by_own_bucket(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
         for b, x in zip(batch.column("bucket").to_pylist(), batch.column("hashes").to_pylist()):
             held.setdefault(b, []).append(x)
     while held:
-        yield np.sort(np.concatenate([np.frombuffer(x, np.uint64) for x in held.popitem()[1]]))
+        yield np.sort(np.concatenate([from_planes(x, HASH_BYTES) for x in held.popitem()[1]]))
 
 
 def _repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

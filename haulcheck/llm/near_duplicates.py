@@ -19,6 +19,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -112,7 +113,7 @@ def prefix(shingles: np.ndarray, percent: int) -> tuple[np.ndarray, int]:
         rank = (small << np.uint64(52)) | (content >> np.uint64(12))
         tokens.append(W.mix(np.partition(rank, length - 1)[:length]))
     every = np.concatenate(tokens)
-    return every, int(W.mix(every.sum(dtype=np.uint64, keepdims=True) + np.uint64(len(shingles)))[0])
+    return every, int((W.mix(every.sum(dtype=np.uint64, keepdims=True) + np.uint64(len(shingles))) & _SHORT)[0])
 
 
 def _prefixes(batches: Iterator[pa.RecordBatch],
@@ -125,7 +126,25 @@ def _prefixes(batches: Iterator[pa.RecordBatch],
             yield sets, list(tokens), np.array(groups, np.uint64)
 
 
-_POSTING = np.dtype([("token", "<u8"), ("group", "<u8"), ("set", "<u8"), ("size", "<u4")])
+_POSTING = np.dtype([("token", "<u8"), ("group", "<u8"), ("set", "<u8"), ("size", "<u8")])
+# Six bytes of a hash tell tokens, groups and the sets of one group apart.
+_SHORT = np.uint64(0xFFFFFFFFFFFF0000)
+_WIDTHS = {"token": 6, "group": 6, "set": 6, "size": 4}
+
+
+def _pack_postings(part: np.ndarray) -> bytes:
+    return b"".join(blocks.planes(part[c] << np.uint64(32) if c == "size" else part[c], n)
+                    for c, n in _WIDTHS.items())
+
+
+def _unpack_postings(packed: bytes) -> np.ndarray:
+    part = np.empty(len(packed) // sum(_WIDTHS.values()), _POSTING)
+    at = 0
+    for c, n in _WIDTHS.items():
+        part[c] = blocks.from_planes(packed[at:at + n * len(part)], n)
+        at += n * len(part)
+    part["size"] >>= np.uint64(32)
+    return part
 
 
 def _postings(batches: Iterator[pa.RecordBatch], table: np.ndarray, rule: Rule,
@@ -137,12 +156,12 @@ def _postings(batches: Iterator[pa.RecordBatch], table: np.ndarray, rule: Rule,
         part = np.empty(sum(lengths), _POSTING)
         part["token"] = np.concatenate(tokens)
         part["group"] = np.repeat(groups, lengths)
-        part["set"] = np.repeat([s.sum(dtype=np.uint64) for s in sets], lengths)
+        part["set"] = np.repeat([s.sum(dtype=np.uint64) & _SHORT for s in sets], lengths)
         part["size"] = np.repeat([len(s) for s in sets], lengths)
         held.append(part[blocks.passes(table, part["token"])])
     if held:
         part = _distinct(np.concatenate(held))
-        rows = [(b, part[i:j].tobytes()) for b, i, j in blocks.split_sorted(part["token"], buckets)]
+        rows = [(b, _pack_postings(part[i:j])) for b, i, j in blocks.split_sorted(part["token"], buckets)]
         yield pa.RecordBatch.from_arrays(
             [pa.array([b for b, _ in rows], pa.int32()), pa.array([x for _, x in rows], pa.binary())],
             ["bucket", "postings"])
@@ -167,7 +186,7 @@ def _group_links(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa
         for b, part in zip(*(batch.column(c).to_pylist() for c in ("bucket", "postings"))):
             held.setdefault(b, []).append(part)
     while held:
-        part = _distinct(np.frombuffer(b"".join(held.popitem()[1]), _POSTING))
+        part = _distinct(np.concatenate([_unpack_postings(x) for x in held.popitem()[1]]))
         same = part["token"][1:] == part["token"][:-1]
         near = same & (
             part["size"][:-1].astype(np.int64) * 100 >= part["size"][1:].astype(np.int64) * percent)
@@ -417,25 +436,50 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
             F.col("component")).alias("component"))
 
 
+def _rows_by_id(docs: DataFrame, doc_id: str, inside: list[Broadcast], outside: list[Broadcast]) -> DataFrame:
+    """Rows whose id passes all tables of ``inside`` and none of ``outside``."""
+    name = f"hash_{uuid.uuid4().hex}"
+
+    def select(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            hashes = W.mix(np.asarray(batch.column(name)).view(np.uint64))
+            keep = np.ones(len(hashes), bool)
+            for tables, wanted in ((inside, True), (outside, False)):
+                for table in tables:
+                    keep &= blocks.passes(table.value, hashes) == wanted
+            yield batch.filter(pa.array(keep)).drop_columns([name])
+
+    return docs.withColumn(name, F.xxhash64(doc_id)).mapInArrow(select, docs.schema)
+
+
 def without_near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
                             rule: Rule = Rule()) -> DataFrame:
     """Of each component of near duplicates the document with the smallest id, whole rows.
 
     Of rows with equal id and words one stays. Documents without words all stay.
+
+    Whole rows are hardly ever shuffled: two bit tables tell which ids have a row that goes and
+    which have one that stays. Only rows whose id passes both are looked up.
     """
+    spark = docs.sparkSession
     thin = _thin(docs, doc_id, text, rule.words)
-    chosen = _components(thin, docs, text, rule).where("own = chosen")
+    chosen = _components(thin, docs, text, rule).where("own = chosen").select(
+        F.col("own").alias("kept"), "component").checkpoint()
+    fate = thin.groupBy("id", "own").count().join(chosen, F.col("own") == F.col("kept"), "left").select(
+        F.xxhash64("id").alias("id"), (F.col("own").isNull() | F.col("kept").isNotNull() & F.col("id").eqNullSafe(
+            F.col("component"))).alias("stays"), (F.col("own").isNotNull() & (F.col("count") > 1)).alias("repeated"))
+    goes = spark.sparkContext.broadcast(blocks.filter_of(fate.where("repeated OR NOT stays").select("id")))
+    stays = spark.sparkContext.broadcast(blocks.filter_of(fate.where("stays").select("id")))
     tag, own, least = (f"{name}_{uuid.uuid4().hex}" for name in ("tag", "own", "least"))
-    rows = signed(docs, text, rule.words, tag).withColumn(tag, F.col(f"{tag}.own"))
-    kept = rows.join(chosen.select(F.col("own").alias(own), F.col("component").alias(least)),
-                     F.col(tag) == F.col(own), "left").where(
+    rows = signed(_rows_by_id(docs, doc_id, [goes, stays], []), text, rule.words, tag).withColumn(tag, F.col(f"{tag}.own"))
+    found = rows.join(chosen.select(F.col("kept").alias(own), F.col("component").alias(least)),
+                      F.col(tag) == F.col(own), "left").where(
         F.col(tag).isNull() | F.col(own).isNotNull() & F.col(doc_id).eqNullSafe(F.col(least)))
-    repeated = thin.where("own is not null").groupBy("id", "own").count().where("count > 1")
-    if not repeated.isEmpty():
-        apart = F.when(F.col(tag).isNull(), F.col(doc_id))
-        nth = F.row_number().over(Window.partitionBy(tag, apart).orderBy(F.col(text)))
-        kept = kept.withColumn(least, nth).where(F.col(tag).isNull() | (F.col(least) == 1))
-    return kept.select(*docs.columns)
+    # Rows without words have no tag; their ids spread them.
+    apart = F.when(F.col(tag).isNull(), F.col(doc_id))
+    nth = F.row_number().over(Window.partitionBy(tag, apart).orderBy(F.col(text)))
+    found = found.withColumn(least, nth).where(F.col(tag).isNull() | (F.col(least) == 1))
+    return _rows_by_id(docs, doc_id, [], [goes]).unionByName(found.select(*docs.columns))
 
 
 def document_components(spark: SparkSession, tables_dir: str) -> DataFrame:
