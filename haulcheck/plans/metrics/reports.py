@@ -1,9 +1,10 @@
 """Worker utilisation: 300-second period averages, threshold alarms with scaling steps,
 hourly summaries, percentiles and arrival delays.
 
-Samples arrive late and sometimes twice; exactly repeated rows count once. The
-de-duplication groups whole rows (spreading even the busiest group over all tasks)
-before the small per-period aggregation, so no group's samples meet in one task.
+Samples arrive late and sometimes twice; exactly repeated rows count once. In batches the
+de-duplication groups whole rows (spreading even the busiest group over all tasks) before
+the small per-period aggregation; in streams the rows of one group and period meet, so
+the busiest group spreads over its periods.
 """
 
 from __future__ import annotations
@@ -28,15 +29,23 @@ def usable(value: Column) -> Column:
 def period_windows(samples: DataFrame, lateness: str | None = None) -> DataFrame:
     """Per group, metric and epoch-aligned 300-second window: usable samples and average.
 
-    Exactly repeated rows count once. The same plan serves batches and streams; with
-    ``lateness`` (a stream) the watermark bounds de-duplication and window state.
+    Exactly repeated rows count once. In a stream, ``lateness`` sets the watermark that closes
+    windows. Its state has one entry per open window, which holds the window's different rows:
+    far fewer entries to write than one for each row, and one state store instead of two.
     """
-    if lateness:
-        samples = samples.withWatermark("ts", lateness)
     v = F.col("value")
-    return samples.dropDuplicates().groupBy(
-        "group_name", "metric", F.window("ts", f"{PERIOD_SECONDS} seconds").alias("window")).agg(
-        F.count_if(usable(v)).alias("samples"), F.avg(F.when(usable(v), v)).alias("avg_value"))
+    keys = ["group_name", "metric", F.window("ts", f"{PERIOD_SECONDS} seconds").alias("window")]
+    if lateness is None:
+        return samples.dropDuplicates().groupBy(*keys).agg(
+            F.count_if(usable(v)).alias("samples"), F.avg(F.when(usable(v), v)).alias("avg_value"))
+    # Adding zero turns -0.0 into 0.0, as grouping does.
+    rest = [F.col(c) for c in samples.columns if c not in ("group_name", "metric", "value")]
+    row = F.struct((v + F.lit(0.0)).alias("value"), *rest)
+    windows = samples.withWatermark("ts", lateness).groupBy(*keys).agg(
+        F.collect_set(F.when(usable(v), row)).alias("rows"))
+    total = F.aggregate("rows", F.lit(0.0), lambda sum_, r: sum_ + r["value"])
+    return windows.select("group_name", "metric", "window", F.size("rows").cast("long").alias("samples"),
+                          F.when(F.size("rows") > 0, total / F.size("rows")).alias("avg_value"))
 
 
 def period_averages(samples: DataFrame) -> DataFrame:

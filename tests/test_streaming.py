@@ -67,6 +67,15 @@ def test_metric_windows_count_repeats_once_and_accept_late_rows(spark):
     assert rows == {(dt.datetime(2026, 3, 2, 10, 0), 3, 80.0), (dt.datetime(2026, 3, 2, 10, 5), 1, 85.0)}
 
 
+def test_metric_windows_keep_one_state_entry_for_each_window(spark):
+    base = tempfile.mkdtemp(prefix="run-")
+    schema = spark.createDataFrame([], SAMPLE_SCHEMA).schema
+    _land(spark, [_sample("g", f"i{i}", i % 10, 50.0 + i) for i in range(40)], SAMPLE_SCHEMA, f"{base}/in")
+    query = jobs.start_metric_windows(spark, f"{base}/in", schema, f"{base}/out", f"{base}/ckpt", available_now=True)
+    query.awaitTermination()
+    assert [s["numRowsTotal"] for s in query.recentProgress[0]["stateOperators"]] == [2]
+
+
 def test_threshold_alarms_emit_once_for_adjacent_breaches(spark):
     base = tempfile.mkdtemp(prefix="run-")
     src, out, ckpt = f"{base}/in", f"{base}/out", f"{base}/ckpt"
