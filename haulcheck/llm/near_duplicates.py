@@ -41,6 +41,8 @@ PIVOT_BYTES = 1 << 18
 
 # Shingles that more sets than this share are compared as a dense matrix.
 _DENSE = 16
+# Pairs of sets counted at a time.
+_PAIRS = 1 << 20
 
 SIGNED = T.StructType([
     T.StructField("n_shingles", T.LongType(), False),
@@ -176,10 +178,10 @@ def _distinct(part: np.ndarray) -> np.ndarray:
 
 
 def _group_links(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
-    """Chains of groups that share a token, cut where sizes are too far apart.
+    """Stars of groups that share a token, cut where sizes are too far apart.
 
-    A group that holds different sets is linked with itself. ``n_a`` and ``n_b`` are the
-    numbers of different sets in both groups.
+    Each group ``a`` is linked with the smallest one, ``b``, that with itself; ``n`` is the
+    number of different sets in ``a``. Stars take fewer rounds to join than chains.
     """
     held: dict[int, list[bytes]] = {}
     for batch in batches:
@@ -194,10 +196,13 @@ def _group_links(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa
         group = part["group"].view(np.int64)
         heads = np.flatnonzero(np.append(True, ~same | (group[1:] != group[:-1])))
         held_by = np.diff(np.append(heads, len(part)))
-        held_by = np.repeat(held_by, held_by)
-        pairs = np.unique(np.stack([x[near] for x in (
-            group[:-1], group[1:], held_by[:-1], held_by[1:])], 1), axis=0)
-        yield pa.RecordBatch.from_arrays([pa.array(x) for x in pairs.T.copy()], ["a", "b", "n_a", "n_b"])
+        # Runs of near sizes: all groups of one are linked with its smallest.
+        starts = np.flatnonzero(np.append(True, ~near))
+        lengths = np.diff(np.append(starts, len(part)))
+        least = np.repeat(np.minimum.reduceat(group, starts), lengths)
+        pairs = np.stack([group, least, np.repeat(held_by, held_by)], 1)
+        pairs = np.unique(pairs[np.repeat(lengths > 1, lengths)], axis=0)
+        yield pa.RecordBatch.from_arrays([pa.array(x) for x in pairs.T.copy()], ["a", "b", "n"])
 
 
 def _members(batches: Iterator[pa.RecordBatch], table: np.ndarray,
@@ -231,26 +236,30 @@ def similar_labels(sets: list[np.ndarray], percent: int) -> np.ndarray:
     tokens, owners = tokens[order], owners[order]
     heads = np.flatnonzero(np.append(True, tokens[1:] != tokens[:-1]))
     shared = np.diff(np.append(heads, len(tokens)))
-    common = np.zeros(m * m, np.int64)
+    common = np.zeros(m * m, np.int32)
     few = (shared > 1) & (shared <= _DENSE)
     for n in np.unique(shared[few]).tolist():
-        members = owners[heads[shared == n][:, None] + np.arange(n)]
-        pairs = (members[:, :, None] * m + members[:, None, :]).ravel()
-        common += np.bincount(pairs, minlength=m * m)
+        alike = heads[shared == n]
+        for i in range(0, len(alike), _PAIRS // n ** 2):
+            members = owners[alike[i:i + _PAIRS // n ** 2, None] + np.arange(n)]
+            pairs = (members[:, :, None] * m + members[:, None, :]).ravel()
+            common += np.bincount(pairs, minlength=m * m)
     common = common.reshape(m, m)
     many = np.flatnonzero(shared > _DENSE)
-    for i in range(0, len(many), 2048):
-        part = many[i:i + 2048]
+    for i in range(0, len(many), 1024):
+        part = many[i:i + 1024]
         matrix = np.zeros((m, len(part)), np.float32)
         counts = shared[part]
         matrix[owners[np.repeat(heads[part], counts) + _ranges(counts)],
                np.repeat(np.arange(len(part)), counts)] = 1
-        common += (matrix @ matrix.T).astype(np.int64)
-    linked = 100 * common >= percent * (sizes[:, None] + sizes[None, :] - common)
+        common += (matrix @ matrix.T).astype(np.int32)
+    linked = np.empty((m, m), bool)
+    for row, size, out in zip(common, sizes, linked):
+        out[:] = 100 * row.astype(np.int64) >= percent * (size + sizes - row)
     np.fill_diagonal(linked, True)
-    labels = np.arange(m)
+    labels = np.arange(m, dtype=np.int32)
     while True:
-        new = np.where(linked, labels[None, :], m).min(1)
+        new = np.where(linked, labels[None, :], np.int32(m)).min(1)
         new = new[new]
         if (new == labels).all():
             return labels
@@ -293,8 +302,7 @@ def _places(pairs: DataFrame) -> DataFrame:
     clusters = connected_components(pairs, "a", "b").unionByName(
         pairs.where("a = b").select(F.col("a").alias("node"), F.col("b").alias("root"))).groupBy(
         "node").agg(F.min("root").alias("cluster"))
-    counts = pairs.selectExpr("a AS node", "n_a AS n").unionByName(
-        pairs.selectExpr("b AS node", "n_b AS n")).groupBy("node").agg(F.max("n").alias("n"))
+    counts = pairs.groupBy(F.col("a").alias("node")).agg(F.max("n").alias("n"))
     placed = clusters.join(counts, "node")
     parts = placed.groupBy("cluster").agg(F.ceil(F.sum("n") / BLOCK_SETS).cast("int").alias("parts"))
     return placed.join(parts, "cluster").select("node", "cluster", "parts").checkpoint()
@@ -362,7 +370,7 @@ def similar_sets(texts: DataFrame, rule: Rule) -> DataFrame:
     postings = texts.mapInArrow(
         lambda b: _postings(b, table.value, rule, buckets), "bucket int, postings binary")
     pairs = blocks.by_bucket(postings, buckets).mapInArrow(
-        lambda b: _group_links(b, rule.percent), "a long, b long, n_a long, n_b long").distinct().checkpoint()
+        lambda b: _group_links(b, rule.percent), "a long, b long, n long").distinct().checkpoint()
     places = _places(pairs)
 
     def members_of(places: DataFrame) -> DataFrame:
@@ -471,7 +479,10 @@ def without_near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str =
     goes = spark.sparkContext.broadcast(blocks.filter_of(fate.where("repeated OR NOT stays").select("id")))
     stays = spark.sparkContext.broadcast(blocks.filter_of(fate.where("stays").select("id")))
     tag, own, least = (f"{name}_{uuid.uuid4().hex}" for name in ("tag", "own", "least"))
-    rows = signed(_rows_by_id(docs, doc_id, [goes, stays], []), text, rule.words, tag).withColumn(tag, F.col(f"{tag}.own"))
+    # Dealt anew, the few rows are signed in a stage of their own. Otherwise every task would hold
+    # two Python processes at once.
+    doubtful = _rows_by_id(docs, doc_id, [goes, stays], []).repartition(blocks.bucket_count(spark))
+    rows = signed(doubtful, text, rule.words, tag).withColumn(tag, F.col(f"{tag}.own"))
     found = rows.join(chosen.select(F.col("kept").alias(own), F.col("component").alias(least)),
                       F.col(tag) == F.col(own), "left").where(
         F.col(tag).isNull() | F.col(own).isNotNull() & F.col(doc_id).eqNullSafe(F.col(least)))
