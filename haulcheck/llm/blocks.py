@@ -12,6 +12,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -169,6 +170,25 @@ def passes(table: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     return (table[_filter_byte(hashes)] & _bit(hashes)) != 0
 
 
+class _Compressed:
+    """A bit table that takes little room while pickled; unpickled it is the plain table."""
+
+    def __init__(self, table: np.ndarray):
+        self.packed = zlib.compress(table, 1)
+
+    def __reduce__(self):
+        return _whole_table, (self.packed,)
+
+
+def _whole_table(packed: bytes) -> np.ndarray:
+    return np.frombuffer(zlib.decompress(packed), np.uint8)
+
+
+def shared(spark: SparkSession, table: np.ndarray) -> Broadcast:
+    """Broadcast a bit table. Every machine keeps it on its disk, so it is compressed there."""
+    return spark.sparkContext.broadcast(_Compressed(table))
+
+
 def filter_of(ids: DataFrame) -> np.ndarray:
     """A bit table that the mixed hash of every id in the single long column passes."""
     buckets = bucket_count(ids.sparkSession)

@@ -27,7 +27,7 @@ from pyspark.sql import types as T
 from haulcheck.llm import blocks
 from haulcheck.llm import words as W
 from haulcheck.operators.graph import connected_components
-from haulcheck.session import checkpoint_root, read_table
+from haulcheck.session import checkpoint_root, read_table, shuffles_released
 
 SHINGLE_WORDS = 5
 PERCENT = 80
@@ -329,8 +329,8 @@ def _with_pivot(batches: Iterator[pa.RecordBatch], pivots: dict[int, tuple[bytes
         yield batch.append_column("pivot", pa.array(linked, pa.binary()))
 
 
-def _around_pivots(members: DataFrame, percent: int) -> tuple[DataFrame, DataFrame, set[int]]:
-    """Links and tasks of large clusters, and which clusters those are.
+def _around_pivots(members: DataFrame, percent: int) -> tuple[DataFrame, DataFrame, set[int], Broadcast]:
+    """Links and tasks of large clusters, which clusters those are, and the pivots that both need.
 
     All sets of a cluster are compared with one of them, the pivot, first. Two sets linked with
     it need no comparison. So only the sets apart from it are compared, with all the others:
@@ -358,23 +358,26 @@ def _around_pivots(members: DataFrame, percent: int) -> tuple[DataFrame, DataFra
     tasks = marked.join(F.broadcast(apart), "cluster").withColumn(
         "cell", F.explode(F.array_distinct(F.concat(cells, own_cells)))).select(
         F.xxhash64("cluster", "cell.apart", "cell.other", F.lit("pivot")).alias("task"), "own", "shingles")
-    return links, tasks, set(pivots)
+    return links, tasks, set(pivots), shared
 
 
 def similar_sets(texts: DataFrame, rule: Rule) -> DataFrame:
     """Connected components of linked shingle sets: signatures as ``node`` and ``root``."""
     spark = texts.sparkSession
     buckets = blocks.bucket_count(spark)
-    table = spark.sparkContext.broadcast(blocks.repeated_filter(texts, "text", lambda batches: (
+    table = blocks.shared(spark, blocks.repeated_filter(texts, "text", lambda batches: (
         np.concatenate(tokens) for _, tokens, _ in _prefixes(batches, rule))))
     postings = texts.mapInArrow(
         lambda b: _postings(b, table.value, rule, buckets), "bucket int, postings binary")
     pairs = blocks.by_bucket(postings, buckets).mapInArrow(
         lambda b: _group_links(b, rule.percent), "a long, b long, n long").distinct().checkpoint()
+    table.destroy()
     places = _places(pairs)
+    held = []
 
     def members_of(places: DataFrame) -> DataFrame:
-        active = spark.sparkContext.broadcast(blocks.filter_of(places.select("node")))
+        active = blocks.shared(spark, blocks.filter_of(places.select("node")))
+        held.append(active)
         return texts.mapInArrow(lambda b: _members(b, active.value, rule),
                                 "group long, own binary, shingles binary").join(
             places, F.col("group") == F.col("node"))
@@ -383,7 +386,9 @@ def similar_sets(texts: DataFrame, rule: Rule) -> DataFrame:
                .orderBy(F.desc("parts"), "cluster").limit(PIVOTS).collect()]
     links, tasks = [], []
     if largest:
-        found, cells, settled = _around_pivots(members_of(places.where(F.col("cluster").isin(*largest))), rule.percent)
+        found, cells, settled, pivots = _around_pivots(
+            members_of(places.where(F.col("cluster").isin(*largest))), rule.percent)
+        held.append(pivots)
         links.append(found)
         tasks.append(cells)
         places = places.where(~F.col("cluster").isin(*settled)) if settled else places
@@ -391,7 +396,11 @@ def similar_sets(texts: DataFrame, rule: Rule) -> DataFrame:
     # Whole sets are the bulk of the data: they move to their task and are written nowhere else.
     links.append(reduce(DataFrame.unionByName, tasks).repartition("task").sortWithinPartitions("task", "own")
                  .mapInArrow(lambda b: _verify(b, rule.percent), "a binary, b binary"))
-    return connected_components(reduce(DataFrame.unionByName, links), "a", "b")
+    roots = connected_components(reduce(DataFrame.unionByName, links), "a", "b")
+    # The components are read from a checkpoint, so no task needs these again.
+    for variable in held:
+        variable.destroy()
+    return roots
 
 
 def _signed(batches: Iterator[pa.RecordBatch], text: str, k: int, out: str) -> Iterator[pa.RecordBatch]:
@@ -411,7 +420,8 @@ def signed(docs: DataFrame, text: str, k: int, out: str) -> DataFrame:
 
 def _components(thin: DataFrame, docs: DataFrame, text: str, rule: Rule) -> DataFrame:
     """For each signature: its component's ``first``, the least id with the set it stands for."""
-    roots = similar_sets(docs.select(F.col(text).alias("text")), rule)
+    with shuffles_released(docs.sparkSession):
+        roots = similar_sets(docs.select(F.col(text).alias("text")), rule)
     known = (thin.where("own is not null").groupBy("own").agg(F.min("id").alias("least"))
              .join(roots, F.col("own") == F.col("node"), "left")
              .select("own", F.coalesce("root", "own").alias("root"),
@@ -471,13 +481,14 @@ def without_near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str =
     """
     spark = docs.sparkSession
     thin = _thin(docs, doc_id, text, rule.words)
-    chosen = _components(thin, docs, text, rule).where("own = chosen").select(
-        F.col("own").alias("kept"), "component").checkpoint()
+    components = _components(thin, docs, text, rule)
+    with shuffles_released(spark):
+        chosen = components.where("own = chosen").select(F.col("own").alias("kept"), "component").checkpoint()
     fate = thin.groupBy("id", "own").count().join(chosen, F.col("own") == F.col("kept"), "left").select(
         F.xxhash64("id").alias("id"), (F.col("own").isNull() | F.col("kept").isNotNull() & F.col("id").eqNullSafe(
             F.col("component"))).alias("stays"), (F.col("own").isNotNull() & (F.col("count") > 1)).alias("repeated"))
-    goes = spark.sparkContext.broadcast(blocks.filter_of(fate.where("repeated OR NOT stays").select("id")))
-    stays = spark.sparkContext.broadcast(blocks.filter_of(fate.where("stays").select("id")))
+    goes = blocks.shared(spark, blocks.filter_of(fate.where("repeated OR NOT stays").select("id")))
+    stays = blocks.shared(spark, blocks.filter_of(fate.where("stays").select("id")))
     tag, own, least = (f"{name}_{uuid.uuid4().hex}" for name in ("tag", "own", "least"))
     # Dealt anew, the few rows are signed in a stage of their own. Otherwise every task would hold
     # two Python processes at once.

@@ -10,21 +10,14 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from haulcheck.session import checkpoint_root
+from haulcheck.session import checkpoint_root, shuffles_released
 
 
-def connected_components(edges: DataFrame, src: str, dst: str) -> DataFrame:
-    """``node`` and ``root``, its component's smallest node, for every node with a link.
-
-    Star contraction: each round hangs a node's neighbours on the smallest of them, so the
-    number of rounds grows with the logarithm of the longest chain. Edges have no
-    direction; loops and edges with a null end link nothing.
-    """
-    checkpoint_root(edges.sparkSession)
-    a, b = F.col(src), F.col(dst)
+def _stars(edges: DataFrame, a: Column, b: Column) -> DataFrame:
+    """Links ``u``, ``v`` of every node with its component's smallest."""
     links = (edges.where(a != b).select(F.greatest(a, b).alias("u"), F.least(a, b).alias("v"))
              .distinct().checkpoint())
     before = None
@@ -40,8 +33,20 @@ def connected_components(edges: DataFrame, src: str, dst: str) -> DataFrame:
         links = small.select("e.*").where("u != v").distinct().checkpoint()
         state = links.agg(F.count(F.lit(1)), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
         if state == before:
-            break
+            return links
         before = state
+
+
+def connected_components(edges: DataFrame, src: str, dst: str) -> DataFrame:
+    """``node`` and ``root``, its component's smallest node, for every node with a link.
+
+    Star contraction: each round hangs a node's neighbours on the smallest of them, so the
+    number of rounds grows with the logarithm of the longest chain. Edges have no
+    direction; loops and edges with a null end link nothing.
+    """
+    checkpoint_root(edges.sparkSession)
+    with shuffles_released(edges.sparkSession):
+        links = _stars(edges, F.col(src), F.col(dst))
     roots = links.select(F.col("v").alias("node"), F.col("v").alias("root")).distinct()
     return links.select(F.col("u").alias("node"), F.col("v").alias("root")).unionByName(roots)
 
