run_group_utilization: shuffle the metric samples once for all summaries

Symptom: The report shuffled 834 MB for 0.06 GB of input, because the samples were read, freed of repeats and shuffled anew for each size of time block and for the ends of the runs.
Evidence: Four stages each read all 3.6 million samples and wrote the same 145 MB. The joins by minute, hour and day each put their own filter on the scan, so Spark saw four different shuffles and could reuse none.
Fix: The samples are dealt out once by group and minute. Sums by minute, hour and day come from one pass over that shuffle, the ends of the runs from another, and all sizes of block take one join.
Effect: at 1 GB of input CPU 1565 -> 1195 s, shuffle 8.89 -> 3.62 GB, spill 0.00 -> 0.00 GB, read 2.20 -> 0.56 GB, longest task 23 -> 23 s, peak JVM execution memory of a task 570 -> 570 MB; at 6 GB of input CPU 7138 -> 4589 s, shuffle 57.49 -> 23.77 GB, spill 0.00 -> 0.00 GB, read 13.18 -> 3.35 GB, longest task 40 -> 24 s, peak JVM execution memory of a task 738 -> 738 MB; with hot keys, at 1 GB of input CPU 1537 -> 1117 s, shuffle 8.83 -> 3.60 GB, spill 0.00 -> 0.00 GB, read 2.19 -> 0.56 GB, longest task 18 -> 21 s, peak JVM execution memory of a task 570 -> 570 MB.

@@ -30,6 +30,19 @@ def _blocks(size: int, larger: int | None) -> Column:
     return F.when(inner_first <= inner_last, around).otherwise(every)
 
 
+def _sized(size: int, blocks: Column) -> Column:
+    """An array of blocks as structs of ``size`` and ``block``."""
+    return F.transform(blocks, lambda block: F.struct(F.lit(size).cast("long").alias("size"), block.alias("block")))
+
+
+def _sums() -> list[Column]:
+    return [F.count("value").alias("samples"), F.sum("value").alias("total"), F.max("value").alias("largest")]
+
+
+def _added() -> list[Column]:
+    return [F.sum("samples").alias("samples"), F.sum("total").alias("total"), F.max("largest").alias("largest")]
+
+
 def summarize_points(intervals: DataFrame, points: DataFrame, key: str, by: list[str]) -> DataFrame:
     """``samples``, ``total`` and ``largest`` of the points in each interval, for each of ``by``.
 
@@ -39,22 +52,23 @@ def summarize_points(intervals: DataFrame, points: DataFrame, key: str, by: list
     """
     spans = intervals.where("low <= high").select("id", key, "low", (F.col("high") + 1).alias("high"))
     size = BLOCKS[0]
-    found = []
-    for i, block in enumerate(BLOCKS):
-        sums = points.groupBy(key, *by, floor_div(F.col("at"), block).alias("block")).agg(
-            F.count("value").alias("samples"), F.sum("value").alias("total"), F.max("value").alias("largest"))
-        wanted = spans.select("id", key, F.explode(_blocks(block, BLOCKS[i + 1] if i + 1 < len(BLOCKS) else None)).alias("block"))
-        found.append(wanted.join(sums, [key, "block"]).select("id", key, *by, "samples", "total", "largest"))
+    # Points are dealt out once, by key and smallest block. Both what sums them up and what meets
+    # them one by one take the same rows and columns, so that they read the same shuffle.
+    smallest = floor_div(F.col("at"), size)
+    dealt = points.select(key, *by, "at", "value").where(F.col(key).isNotNull() & smallest.isNotNull()).repartition(
+        key, smallest).withColumn("block", smallest)
+
+    held = F.concat(*[_sized(b, F.array(floor_div(F.col("block"), b // size))) for b in BLOCKS])
+    sums = dealt.groupBy(key, *by, "block").agg(*_sums()).select(
+        key, *by, "samples", "total", "largest", F.inline(held)).groupBy(key, *by, "size", "block").agg(*_added())
+    wanted = spans.select("id", key, F.inline(F.concat(*[
+        _sized(b, _blocks(b, larger)) for b, larger in zip(BLOCKS, (*BLOCKS[1:], None))])))
+    whole = wanted.join(sums, [key, "size", "block"]).select("id", key, *by, "samples", "total", "largest")
+
     # The blocks at both ends, or the one that holds the whole interval, are met point by point.
     low, high = floor_div(F.col("low"), size), floor_div(F.col("high") - 1, size)
     ends = F.array_distinct(F.filter(F.array(
         F.when(F.col("low") % size != 0, low), F.when(F.col("high") % size != 0, high)), lambda x: x.isNotNull()))
     edges = spans.select("id", key, "low", "high", F.explode(ends).alias("block"))
-    single = points.select(key, *by, "at", "value", floor_div(F.col("at"), size).alias("block"))
-    found.append(edges.join(single, [key, "block"]).where("at >= low AND at < high").groupBy("id", key, *by).agg(
-        F.count("value").alias("samples"), F.sum("value").alias("total"), F.max("value").alias("largest")))
-    every = found[0]
-    for part in found[1:]:
-        every = every.unionByName(part)
-    return every.groupBy("id", key, *by).agg(
-        F.sum("samples").alias("samples"), F.sum("total").alias("total"), F.max("largest").alias("largest"))
+    single = edges.join(dealt, [key, "block"]).where("at >= low AND at < high").groupBy("id", key, *by).agg(*_sums())
+    return whole.unionByName(single).groupBy("id", key, *by).agg(*_added())

@@ -47,3 +47,10 @@ def test_heavy_hitters_run_python_once_over_the_input(spark, sf001):
     # the returned plan only merges the checkpointed summaries.
     plan = plan_of(payments.heavy_merchants(spark, sf001))
     assert "MapInPandas" not in plan and "ExistingRDD" in plan
+
+
+def test_samples_are_read_once_for_all_sizes_of_block(spark, sf001):
+    report = runs.run_group_utilization(spark, sf001)
+    report.collect()
+    final, _, _ = plan_of(report).partition("== Initial Plan ==")
+    assert sum("FileScan" in line and "metric_samples" in line for line in final.splitlines()) == 1

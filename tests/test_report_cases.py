@@ -96,3 +96,18 @@ def test_points_in_overlapping_intervals(spark, scale):
         spark.createDataFrame(spans, "id int, g string, low long, high long"),
         spark.createDataFrame(points, "g string, m string, at long, value double"), "g", ["m"]).collect()
     assert {(r.id, r.m): (r.samples, r.total, r.largest) for r in got} == want and len(got) == len(want)
+
+
+def test_points_and_intervals_with_nulls(spark):
+    """No key, moment or end matches nothing; a point without a value is no sample; repeated points count each time."""
+    minute = 60_000_000
+    points = [("g", "m", minute, 1.0), ("g", "m", minute, 1.0), ("g", "m", 3 * minute + 1, None), ("g", None, minute, 5.0),
+              (None, "m", minute, 7.0), ("g", "m", None, 9.0)]
+    spans = [("whole", "g", 0, 4 * minute), ("end", "g", 3 * minute, 3 * minute + 1), ("no key", None, 0, 4 * minute),
+             ("no end", "g", 0, None), (None, "g", 0, 2 * minute)]
+    got = intervals.summarize_points(
+        spark.createDataFrame(spans, "id string, g string, low long, high long"),
+        spark.createDataFrame(points, "g string, m string, at long, value double"), "g", ["m"]).collect()
+    assert sorted(map(str, map(tuple, got))) == sorted(map(str, [
+        ("whole", "g", "m", 2, 2.0, 1.0), ("whole", "g", None, 1, 5.0, 5.0), ("end", "g", "m", 0, None, None),
+        (None, "g", "m", 2, 2.0, 1.0), (None, "g", None, 1, 5.0, 5.0)]))
