@@ -46,10 +46,10 @@ def merge_into_lake(spark: SparkSession, changes: DataFrame, root: str, database
         sink = SinkSpec(kind="lake", root=root, database=database, table=table)
         if partition_by:
             keys = deciding.select(key)
-            updated = merge.upsert(target.join(keys, key, "left_semi").select(*target.columns), deciding, key,
-                                   set_columns, order_by)
-            replace_rows(spark, root, database, table, lambda rows: (
-                rows.join(keys, key, "left_semi"), rows.join(keys, key, "left_anti")), updated, partition_by)
+            replace_rows(
+                spark, root, database, table,
+                lambda rows: (rows.join(keys, key, "left_semi"), rows.join(keys, key, "left_anti")),
+                lambda held: merge.upsert(held, deciding, key, set_columns, order_by), partition_by)
             written = sink_count(spark, sink)
         else:
             written = counted_write(merge.upsert(target, deciding, key, set_columns, order_by), sink)

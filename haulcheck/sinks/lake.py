@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from haulcheck import fs
+from haulcheck.session import checkpoint_root
 from haulcheck.sources.lake import (DATA, LakeVersion, lake_path, lake_table_exists, lake_version, read_folders,
                                     version_file, version_numbers)
 
@@ -97,7 +98,8 @@ def write_lake_table(df: DataFrame, root: str, database: str, table: str, mode:
 
 
 def replace_rows(spark: SparkSession, root: str, database: str, table: str,
-                 split: Callable[[DataFrame], tuple[DataFrame, DataFrame]], new_rows: DataFrame,
+                 split: Callable[[DataFrame], tuple[DataFrame, DataFrame]],
+                 new_rows: DataFrame | Callable[[DataFrame], DataFrame],
                  partition_by: tuple[str, ...] | Mapping[str, Column] = ()) -> int:
     """Publish the table with ``new_rows`` in place of the rows that ``split`` sets apart.
 
@@ -105,10 +107,14 @@ def replace_rows(spark: SparkSession, root: str, database: str, table: str,
     are written again; all others are part of the new version as they are. A table dealt out
     otherwise than by ``partition_by`` is written again whole, once. Returns the version.
 
+    ``new_rows`` may be a function that makes them from the rows to go. Those are then read once
+    and written down, for their folders and for the function.
+
     Raises :class:`ConcurrentWriteError` if another job has published in the meantime.
     """
     path, by = lake_path(root, database, table), _columns(partition_by)
     old = lake_version(spark, path)
+    going = None
     if old is None:
         touched, rows = set(), spark.read.parquet(path)
     else:
@@ -116,9 +122,15 @@ def replace_rows(spark: SparkSession, root: str, database: str, table: str,
         if old.partition_by == tuple(by) and old.folders:
             file = f"file_{uuid.uuid4().hex}"
             located = read_folders(spark, path, old, old.folders).select("*", F.col("_metadata.file_path").alias(file))
-            touched = _folders_of(split(located)[0], file)
+            going = split(located)[0]
+            if callable(new_rows):
+                checkpoint_root(spark)
+                going = going.checkpoint()
+            touched = _folders_of(going, file)
         rows = read_folders(spark, path, old, tuple(f for f in old.folders if f in touched)).select(*old.schema.names)
     columns = rows.columns
+    if callable(new_rows):
+        new_rows = new_rows((split(rows)[0] if going is None else going).select(*columns))
     added = stage_rows(split(rows)[1].select(*columns).unionByName(new_rows.select(*columns)), path, by)
 
     def make(newest: LakeVersion | None) -> LakeVersion:

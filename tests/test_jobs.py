@@ -212,6 +212,27 @@ def test_merge_into_lake_replaces_in_place_and_survives_a_failed_write(spark, ru
     assert statuses == {"m1": "success", "m2": "failed"}
 
 
+def test_merge_into_a_table_in_folders_reads_the_rows_to_update_once(spark, run_dir, monkeypatch):
+    from haulcheck.functions.time import floor_div
+    from haulcheck.jobs.merge import merge_into_lake
+    from haulcheck.operators import merge
+    by = {"key_range": floor_div(F.col("id"), 10)}
+    held = spark.createDataFrame([(1, "a", "x"), (1, "b", "y"), (2, None, "x"), (15, "a", "x"), (None, "a", "x"), (None, "a", "x")],
+                                 "id long, status string, note string")
+    changes = spark.createDataFrame([(1, "new", 1), (1, "newer", 2), (2, "new", 1), (3, "new", 1), (40, None, 1)],
+                                    "id long, status string, at int")
+    updated = []
+    upsert = merge.upsert
+    monkeypatch.setattr(merge, "upsert", lambda target, *a: (updated.append(target), upsert(target, *a))[1])
+    for table, partition_by in (("whole", ()), ("folders", by)):
+        write_lake_table(held, run_dir, "db", table, partition_by=partition_by)
+        merge_into_lake(spark, changes, run_dir, "db", table, "id", ["status"], ["at"], f"{run_dir}/audit", table,
+                        partition_by=partition_by)
+    whole, folders = (sorted(map(str, read_lake_table(spark, run_dir, "db", t).collect())) for t in ("whole", "folders"))
+    assert whole == folders and len(folders) == 8
+    assert "FileScan" not in updated[-1]._jdf.queryExecution().executedPlan().toString()
+
+
 def test_partitioned_lake_write_prunes_on_read(spark, run_dir):
     df = spark.range(20).select(F.col("id"), (F.col("id") % 4).alias("part"))
     write_lake_table(df, run_dir, "db", "parts", partition_by=("part",))
