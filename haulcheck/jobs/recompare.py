@@ -68,17 +68,24 @@ def compare_again(spark: SparkSession, root: str, source: str, target: str, repo
         before = [lake_version(spark, p, n) for p, n in zip(places, (last.source, last.target))]
         known = read_lake_table(spark, root, database, table, last.report).where(
             "outcome_now <> 'equal'").select(F.col(key), "key_range", F.col("outcome_now").alias("outcome_before"))
-    changed = set().union(*(changed_ranges(b, n, name) for b, n in zip(before, now)))
+    in_source, in_target = (changed_ranges(b, n, name) for b, n in zip(before, now))
+    changed = in_source | in_target
 
     labels = compare_rows(*(_rows(spark, p, v, name, changed) for p, v in zip(places, now)), [key]).select(
-        key, F.coalesce(expression.cast("string"), F.lit(_NULL_RANGE)).alias("key_range"), F.col("outcome").alias("outcome_now"))
+        key, F.coalesce(expression.cast("string"), F.lit(_NULL_RANGE)).alias("key_range"),
+        F.col("outcome").alias("outcome_now"), "source_rows", "target_rows")
     if known is None:
         found = labels.where("outcome_now <> 'equal'").withColumn("outcome_before", F.lit(None).cast("string"))
     else:
-        moved = F.col("key_range").isin(*changed) if changed else F.lit(False)
+        moved = _in(changed)
+        # A key without a difference then was equal, so in both tables, if it was there at all. A
+        # table whose range hasn't changed tells by the rows it has now; only where both have
+        # changed are the keys of then read.
+        kept = (~_in(in_source) & (F.col("source_rows") > 0)) | (~_in(in_target) & (F.col("target_rows") > 0))
+        both = in_source & in_target
+        held = _rows(spark, places[0], before[0], name, both).select(key) if both else None
         found = known.where(~moved).withColumn("outcome_now", F.col("outcome_before")).unionByName(
-            _compared(labels, known.where(moved), [
-                _rows(spark, p, v, name, changed).select(key) for p, v in zip(places, before)], key))
+            _compared(labels.withColumn("kept", kept), known.where(moved), held, key))
     path = write_lake_table(found.select(key, "key_range", "outcome_before", "outcome_now"), root, database, table)
     number = lake_version(spark, path).number
     # The note comes last: without it, the next comparison starts from the one before.
@@ -87,15 +94,25 @@ def compare_again(spark: SparkSession, root: str, source: str, target: str, repo
     return read_lake_table(spark, root, database, table, number).select(key, "outcome_before", "outcome_now")
 
 
-def _compared(labels: DataFrame, known: DataFrame, held: list[DataFrame], key: str) -> DataFrame:
-    """Labels of then and now in ranges that changed; ``held`` has the keys of both tables then."""
+def _in(ranges: set[str]) -> Column:
+    return F.col("key_range").isin(*ranges) if ranges else F.lit(False)
+
+
+def _compared(labels: DataFrame, known: DataFrame, held: DataFrame | None, key: str) -> DataFrame:
+    """Labels of then and now in ranges that changed.
+
+    ``known`` has the differences of then. Other keys were equal then if ``kept`` is true in
+    ``labels`` or ``held`` has them.
+    """
     then = known.select(F.col(key).alias("then_key"), F.col("key_range").alias("then_range"), "outcome_before")
     both = labels.join(then, F.col(key).eqNullSafe(F.col("then_key"))
-                       & (F.col("key_range") == F.col("then_range")), "full_outer").select(
+                       & (F.col("key_range") == F.col("then_range")), "full_outer").where(
+        "outcome_before IS NOT NULL OR outcome_now <> 'equal'").select(
         F.when(F.col("key_range").isNotNull(), F.col(key)).otherwise(F.col("then_key")).alias(key),
-        F.coalesce("key_range", "then_range").alias("key_range"), "outcome_before", "outcome_now").where(
-        "outcome_before IS NOT NULL OR outcome_now <> 'equal'")
-    # A key without a difference then was equal, if it was there at all.
-    old = held[0].unionByName(held[1]).select(F.col(key).alias("old_key")).distinct().withColumn("old", F.lit("equal"))
+        F.coalesce("key_range", "then_range").alias("key_range"),
+        F.coalesce("outcome_before", F.when(F.col("kept"), "equal")).alias("outcome_before"), "outcome_now")
+    if held is None:
+        return both
+    old = held.select(F.col(key).alias("old_key")).distinct().withColumn("old", F.lit("equal"))
     return both.join(old, F.col(key).eqNullSafe(F.col("old_key")), "left").select(
         key, "key_range", F.coalesce("outcome_before", "old").alias("outcome_before"), "outcome_now")
